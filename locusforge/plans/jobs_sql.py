@@ -343,3 +343,55 @@ pv AS (
 SELECT locus_id, variant_id, t_dentist_s, score,
        CASE WHEN score > 4 AND R2 > 0.6 THEN 1 ELSE 0 END AS dentist_outlier
 FROM (SELECT *, {oracle_nlog10p_sql('t_dentist_s')} AS score FROM pv)"""
+
+LIFTOVER_VARIANTS_SQL = """
+WITH pts AS (
+  SELECT DISTINCT chrom, pos FROM (SELECT chrom, pos FROM study_loci
+                                   UNION ALL SELECT chrom, pos FROM panel_variants)
+  WHERE chrom IS NOT NULL AND pos IS NOT NULL
+)
+SELECT p.chrom, p.pos, c.dst_chrom,
+       CASE WHEN c.strand = '-' THEN c.dst_start + (c.src_end - 1 - (p.pos - 1)) + 1
+            ELSE c.dst_start + (p.pos - 1 - c.src_start) + 1 END AS dst_pos,
+       CASE WHEN c.chain_id IS NULL THEN NULL ELSE c.strand = '-' END AS reversed
+FROM pts p LEFT JOIN liftover_chain c
+  ON c.src_chrom = p.chrom AND p.pos - 1 >= c.src_start AND p.pos - 1 < c.src_end"""
+
+SYMMETRIZE_LD_SQL = """
+SELECT i, j, r FROM ld_store
+UNION ALL SELECT j AS i, i AS j, r FROM ld_store WHERE i < j"""
+
+STORE_MEMBERS_CTE = """
+store_vars AS (
+  SELECT i.idx, c.src_chrom AS chrom,
+         CASE WHEN c.strand = '-' THEN c.src_end - 1 - (i.position - 1 - c.dst_start)
+              ELSE c.src_start + (i.position - 1 - c.dst_start) END + 1 AS pos,
+         CASE WHEN c.strand = '-' THEN reverse(translate(upper(i.alleles[1]), 'ACGTacgt', 'TGCAtgca'))
+              ELSE upper(i.alleles[1]) END AS ref,
+         CASE WHEN c.strand = '-' THEN reverse(translate(upper(i.alleles[2]), 'ACGTacgt', 'TGCAtgca'))
+              ELSE upper(i.alleles[2]) END AS alt
+  FROM ld_index i JOIN liftover_chain c
+    ON c.dst_chrom = regexp_replace(i.contig, '^chr', '', 'i')
+   AND i.position - 1 >= c.dst_start AND i.position - 1 < c.dst_start + (c.src_end - c.src_start)
+),
+members AS (
+  SELECT l.locus_id, v.idx, v.chrom || '_' || v.pos || '_' || v.ref || '_' || v.alt AS variant_id
+  FROM store_vars v JOIN loci l ON v.chrom = l.chrom AND v.pos BETWEEN l.start AND l."end"
+)"""
+
+SLICE_LD_STORE_SQL = _with(LOCI_CTE, STORE_MEMBERS_CTE) + """,
+pairs AS (
+  SELECT a.locus_id, a.variant_id AS id_a, b.variant_id AS id_b, s.r
+  FROM ld_store s JOIN members a ON a.idx = s.i JOIN members b ON b.idx = s.j AND b.locus_id = a.locus_id
+  WHERE s.i < s.j
+)
+SELECT * FROM pairs
+UNION ALL SELECT locus_id, id_b, id_a, r FROM pairs
+UNION ALL SELECT locus_id, variant_id, variant_id, 1.0 FROM members"""
+
+COMMON_VARIANTS_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, STORE_MEMBERS_CTE) + """
+SELECT l.locus_id, s.variant_id
+FROM sumstats s JOIN loci l
+  ON s.study_id = l.study_id AND s.chrom = l.chrom AND s.pos BETWEEN l.start AND l."end"
+INTERSECT
+SELECT locus_id, variant_id FROM members"""

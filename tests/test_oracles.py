@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import _norm, assert_frames_match, run_sql, to_pandas
-from locusforge.plans import jobs, jobs_sql
+from locusforge.plans import jobs, jobs_sql, ld_store_jobs
 
 CASES = [
     ("standardize_sumstats", None, None),
@@ -32,16 +32,24 @@ CASES = [
     ("outlier_counts", ["locus_id"], None),
     ("dentist_per_variant", ["locus_id", "variant_id"], None),
     ("ld_matrix", ["locus_id", "id_a", "id_b"], None),
+    ("liftover_variants", ["chrom", "pos"], None),
+    ("symmetrize_ld", ["i", "j"], None),
+    ("slice_ld_store", ["locus_id", "id_a", "id_b"], None),
+    ("common_variants", ["locus_id", "variant_id"], None),
 ]
 
 
+def _job(name: str):
+    return getattr(jobs, name, None) or getattr(ld_store_jobs, name)
+
+
 def _sql(name: str) -> str:
     return getattr(jobs_sql, f"{name.upper()}_SQL")
 
 
 @pytest.mark.parametrize("name,key,cols", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf01, name, key, cols):
-    got = to_pandas(getattr(jobs, name)(spark, sf01))
+    got = to_pandas(_job(name)(spark, sf01))
     want = run_sql(sf01, _sql(name))
     if key is None:
         # No key: compare as multisets of rows.
