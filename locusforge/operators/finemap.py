@@ -89,8 +89,8 @@ def _locus_arrays(table: pa.Table):
     return locus, ids, idx, z, R, n
 
 
-def _problem(z, R, n) -> str | None:
-    if n is None or n <= 1:
+def _problem(z, R, n, needs_n: bool = True) -> str | None:
+    if needs_n and (n is None or n <= 1):
         return "skipped: no sample size"
     if len(z) == 0:
         return "skipped: no variants"
@@ -127,16 +127,16 @@ def _arrow_type(dt):
     return pa.float64()
 
 
-def _guarded(schema: T.StructType, body):
+def _guarded(schema: T.StructType, body, needs_n: bool = True):
     """Wrap a per-locus body so that a bad locus yields a status row and never stops the job."""
     def run(table: pa.Table) -> pa.Table:
         locus = table.column("locus_id")[0].as_py() if table.num_rows else None
         try:
             locus, ids, idx, z, R, n = _locus_arrays(table)
-            problem = _problem(z, R, n)
+            problem = _problem(z, R, n, needs_n)
             if problem:
                 return _status_table(schema, locus, problem)
-            return body(locus, ids, idx, z, R, float(n))
+            return body(locus, ids, idx, z, R, float(n) if n is not None else None)
         except Exception as exc:  # a failed locus is reported, the others go on
             msg = f"failed: {type(exc).__name__}: {exc}"
             tb = traceback.format_exc(limit=1).strip().splitlines()[-1:]
@@ -413,3 +413,59 @@ def finemap_study_summary(results: DataFrame, loci: DataFrame) -> DataFrame:
                       F.coalesce("n_sets", F.lit(0)).cast("bigint").alias("n_sets"),
                       F.col("median_set_size").cast("bigint"),
                       F.col("n_high_pip").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------------------------
+# CARMA model search
+
+CARMA_SCHEMA = T.StructType([
+    T.StructField("locus_id", T.StringType()),
+    T.StructField("variant_id", T.StringType()),
+    T.StructField("idx", T.IntegerType()),
+    T.StructField("pip", T.DoubleType()),
+    T.StructField("cs", T.IntegerType()),
+    T.StructField("cm", T.BooleanType()),
+    T.StructField("outlier", T.BooleanType()),
+    T.StructField("n_models", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def _carma_body(outliers: bool, seed: int, lam: float):
+    from locusforge.operators.kernels import carma as C
+
+    def body(locus, ids, idx, z, R, n):
+        fit = C.carma(z, R, seed_key=locus, seed=seed, lam=lam, outliers=outliers)
+        p = len(ids)
+        return pa.table({
+            "locus_id": pa.array([locus] * p, type=pa.string()),
+            "variant_id": pa.array(ids, type=pa.string()),
+            "idx": pa.array(idx, type=pa.int32()),
+            "pip": pa.array(fit["pip"], type=pa.float64()),
+            "cs": pa.array(fit["cs"], type=pa.int32()),
+            "cm": pa.array(fit["cm"], type=pa.bool_()),
+            "outlier": pa.array(fit["outlier"], type=pa.bool_()),
+            "n_models": pa.array(np.full(p, fit["n_models"], dtype=np.int32), type=pa.int32()),
+            "status": pa.array(["fitted"] * p, type=pa.string()),
+        })
+    return body
+
+
+def carma_fits(inputs: DataFrame, outliers: bool = True, seed: int = 1,
+               lam: float = 1.0) -> DataFrame:
+    """Per-variant CARMA results of every locus (one status row for a locus it cannot fit).
+
+    The search needs z and LD only, so a locus without a sample size is still fitted.
+    """
+    body = _guarded(CARMA_SCHEMA, _carma_body(outliers, seed, lam), needs_n=False)
+    return _per_locus(inputs, body, CARMA_SCHEMA)
+
+
+def carma_results(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """Attach PIP, CS (0 when in no set), CM (in the best credible model) and CARMA_Outlier
+    to summary rows, by locus and variant."""
+    f = fits.where(F.col("variant_id").isNotNull()).select(
+        "locus_id", "variant_id", F.col("pip").alias("PIP"), F.col("cs").alias("CS"),
+        F.col("cm").cast("int").alias("CM"), F.col("outlier").cast("int").alias("CARMA_Outlier"))
+    out = rows.join(f, ["locus_id", "variant_id"], "left")
+    return out.withColumn("CS", F.coalesce(F.col("CS"), F.lit(0)))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -310,3 +310,107 @@ def attach_lead_ld(lv: DataFrame, lead: DataFrame) -> DataFrame:
     """Every locus variant with its lead LD; NULL where the lead LD table has no row."""
     return lv.join(lead.select("locus_id", "variant_id", "r_lead", "R2"),
                    ["locus_id", "variant_id"], "left")
+
+
+# ---------------------------------------------------------------------------------------------
+# Banded pairwise LD among a variant subset
+
+PAIR_R2_SCHEMA = T.StructType([
+    T.StructField("id_a", T.StringType()),
+    T.StructField("id_b", T.StringType()),
+    T.StructField("pos_a", T.LongType()),
+    T.StructField("pos_b", T.LongType()),
+    T.StructField("R2", T.DoubleType()),
+])
+
+
+def _band_block(span: int, min_r2: float):
+    """Arrow UDF body for one (chrom, block_a, block_b) group of the banded pair search."""
+    def run(table: pa.Table) -> pa.Table:
+        ba = table.column("ba")[0].as_py()
+        bb = table.column("bb")[0].as_py()
+        blk = table.column("blk").to_numpy()
+        ids = np.array(table.column("variant_id").to_pylist(), dtype=object)
+        pos = table.column("pos").to_numpy()
+        x = dosage_matrix(table.column("dosages"))
+        sa = np.flatnonzero(blk == ba)
+        sb = sa if ba == bb else np.flatnonzero(blk == bb)
+        r = pearson_block(x[sa], x[sb])
+        ia, ib = np.meshgrid(np.arange(len(sa)), np.arange(len(sb)), indexing="ij")
+        ia, ib = ia.ravel(), ib.ravel()
+        ga, gb = sa[ia], sb[ib]
+        keep = np.abs(pos[ga] - pos[gb]) <= span
+        if ba == bb:
+            keep &= ids[ga] < ids[gb]
+        r2 = r.ravel() ** 2
+        keep &= ~np.isnan(r2)
+        keep &= r2 >= min_r2
+        ga, gb, r2 = ga[keep], gb[keep], r2[keep]
+        swap = ids[ga] > ids[gb]
+        lo = np.where(swap, gb, ga)
+        hi = np.where(swap, ga, gb)
+        return pa.table({
+            "id_a": pa.array(ids[lo].tolist(), type=pa.string()),
+            "id_b": pa.array(ids[hi].tolist(), type=pa.string()),
+            "pos_a": pa.array(pos[lo], type=pa.int64()),
+            "pos_b": pa.array(pos[hi], type=pa.int64()),
+            "R2": pa.array(r2, type=pa.float64()),
+        })
+    return run
+
+
+def pairwise_ld(variants: DataFrame, kb: int = 1000, min_r2: float = 0.2,
+                max_variants: int | None = 99999, blocks_per_window: int = 2) -> DataFrame:
+    """R2 of every unordered pair (id_a < id_b) of ``variants`` on one chromosome within
+    ``kb`` kilobases, kept when R2 >= ``min_r2``; pairs with NULL r are dropped.
+
+    ``variants`` holds (variant_id, chrom, pos, dosages) with alt-coded dosages. Positions are
+    cut into blocks of kb*1000 / ``blocks_per_window`` bases; a pair within the window lies in
+    two blocks at most ``blocks_per_window`` apart, so each block pair is one grouped Arrow call
+    and no task ever holds more than two blocks. ``max_variants`` keeps, for each variant, its
+    nearest partners by distance then id; the ranking only runs when a position count shows
+    that some variant could have more partners than that.
+    """
+    span = kb * 1000
+    width = max(span // blocks_per_window, 1)
+    m = -(-span // width)
+    base = variants.select("variant_id", "chrom", "pos", "dosages").withColumn(
+        "blk", F.floor(F.col("pos") / width).cast("bigint"))
+    as_a = base.withColumn("_d", F.explode(F.sequence(F.lit(0), F.lit(m)))).select(
+        "*", F.col("blk").alias("ba"), (F.col("blk") + F.col("_d")).alias("bb"))
+    as_b = base.withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(m)))).select(
+        "*", (F.col("blk") - F.col("_d")).alias("ba"), F.col("blk").alias("bb"))
+    tiles = as_a.unionByName(as_b).drop("_d")
+    pairs = tiles.groupBy("chrom", "ba", "bb").applyInArrow(_band_block(span, min_r2),
+                                                            PAIR_R2_SCHEMA)
+    if max_variants is not None and _most_partners(base, m) > max_variants:
+        ends = (pairs.select(F.col("id_a").alias("v"), F.col("id_b").alias("o"),
+                             F.abs(F.col("pos_a") - F.col("pos_b")).alias("dist"))
+                .unionByName(pairs.select(F.col("id_b").alias("v"), F.col("id_a").alias("o"),
+                                          F.abs(F.col("pos_a") - F.col("pos_b")).alias("dist"))))
+        w = Window.partitionBy("v").orderBy("dist", "o")
+        ranked = ends.withColumn("_rank", F.row_number().over(w)).where(
+            F.col("_rank") <= max_variants)
+        kept = ranked.select(F.least("v", "o").alias("id_a"), F.greatest("v", "o").alias("id_b"))
+        pairs = pairs.join(kept.distinct(), ["id_a", "id_b"], "left_semi")
+    return pairs.select("id_a", "id_b", "R2")
+
+
+def _most_partners(base: DataFrame, reach: int) -> int:
+    """An upper bound on any variant's number of partners, from counts of the ``reach`` blocks
+    on either side of its own."""
+    counts = base.groupBy("chrom", "blk").agg(F.count("*").alias("c"))
+    near = counts.withColumn("_d", F.explode(F.sequence(F.lit(-reach), F.lit(reach)))).select(
+        "chrom", (F.col("blk") + F.col("_d")).alias("blk"), "c")
+    bound = near.groupBy("chrom", "blk").agg(F.sum("c").alias("n")).agg(F.max("n")).first()[0]
+    return int(bound or 0)
+
+
+def filter_lead_pairs(pairs: DataFrame, loci: DataFrame) -> DataFrame:
+    """Pairs with a locus's lead on either side; ``variant_id`` names the other side."""
+    lead = maybe_broadcast(loci.select("locus_id", "lead_id"), row_bytes=96)
+    a = pairs.join(lead, pairs["id_a"] == lead["lead_id"]).select(
+        "locus_id", F.col("id_b").alias("variant_id"), "R2")
+    b = pairs.join(lead, pairs["id_b"] == lead["lead_id"]).select(
+        "locus_id", F.col("id_a").alias("variant_id"), "R2")
+    return a.unionByName(b)

@@ -54,7 +54,7 @@ def standardize_sumstats(raw: DataFrame) -> DataFrame:
         "ID", "rsid", "chromosome", "position", "allele1", "allele2", "maf", "p", "beta", "se", "z")
 
 
-def _keyed(raw: DataFrame) -> DataFrame:
+def _keyed(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     chrom = strip_chr(F.col("hm_chrom"))
     ref = clean_allele(F.col("hm_other_allele"))
     alt = clean_allele(F.col("hm_effect_allele"))
@@ -73,6 +73,7 @@ def _keyed(raw: DataFrame) -> DataFrame:
         "release",
         "loaded_at",
         F.col("hm_chrom").isNull().alias("_no_chrom"),
+        *(carry or []),
     )
 
 
@@ -91,7 +92,7 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             tagged.where(F.col("reason").isNotNull()))
 
 
-def latest_per_key(keyed: DataFrame) -> DataFrame:
+def latest_per_key(keyed: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Keep one row per (study_id, variant_id).
 
     The winner has the greatest (release, loaded_at); exact copies collapse; remaining ties keep
@@ -111,19 +112,23 @@ def latest_per_key(keyed: DataFrame) -> DataFrame:
             .agg(F.max(F.struct(order.alias("o"),
                                 *[F.col(c) for c in ["rsid", "chrom", "pos", "ref", "alt",
                                                      "maf", "p", "beta", "se",
-                                                     "release", "loaded_at"]])).alias("w")))
+                                                     "release", "loaded_at",
+                                                     *(carry or [])]])).alias("w")))
     return best.select("study_id", "variant_id", "w.*").drop("o")
 
 
-def ingest_sumstats(raw: DataFrame, keep_lineage_columns: bool = False) -> DataFrame:
+def ingest_sumstats(raw: DataFrame, keep_lineage_columns: bool = False,
+                    carry: list[str] | None = None) -> DataFrame:
     """Canonical sumstats from raw harmonised rows: clean, key, de-duplicate, add z.
 
-    Rows that cannot be keyed (see :func:`split_quarantine`) are left out.
+    Rows that cannot be keyed (see :func:`split_quarantine`) are left out. ``carry`` names
+    further raw columns kept from each key's winning row.
     """
     good, _ = split_quarantine(raw)
-    dedup = latest_per_key(_keyed(good))
+    dedup = latest_per_key(_keyed(good, carry), carry)
     out = dedup.withColumn("z", z_score(F.col("beta"), F.col("se")))
-    cols = SUMSTATS_COLUMNS + (["release", "loaded_at"] if keep_lineage_columns else [])
+    cols = (SUMSTATS_COLUMNS + (["release", "loaded_at"] if keep_lineage_columns else [])
+            + list(carry or []))
     return out.select(*cols)
 
 
@@ -143,16 +148,11 @@ def ingest_counts(raw: DataFrame, canonical: DataFrame) -> dict:
     }
 
 
-def z_from_variance(sumstats: DataFrame, varbeta: Column | None = None) -> DataFrame:
-    """z = beta / sqrt(varbeta) for inputs that carry a sampling variance.
-
-    ``varbeta`` defaults to se^2 of the canonical table. NULL when beta or varbeta is NULL or
-    varbeta <= 0.
-    """
-    vb = varbeta if varbeta is not None else F.col("se") * F.col("se")
-    df = sumstats.withColumn("varbeta", vb)
+def z_from_variance(df: DataFrame) -> DataFrame:
+    """z = beta / sqrt(varbeta) for inputs that carry a sampling variance ``varbeta`` instead
+    of a standard error; NULL when beta or varbeta is NULL or varbeta <= 0."""
     z = F.when(F.col("varbeta") > 0, F.col("beta") / F.sqrt(F.col("varbeta")))
-    return df.select("study_id", "variant_id", "varbeta", z.alias("z"))
+    return df.withColumn("z", z)
 
 
 def filter_region(sumstats: DataFrame, chrom: str, start: int, end: int,

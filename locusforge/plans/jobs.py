@@ -36,10 +36,6 @@ def ingest_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["table"]
 
 
-def z_from_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ss_ops.z_from_variance(Workflow(spark, data_dir).sumstats)
-
-
 def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
     chrom, start, end = DEFAULT_REGION
     df = ss_ops.filter_region(Workflow(spark, data_dir).sumstats, chrom, start, end)

@@ -172,11 +172,6 @@ SELECT hm_variant_id AS ID, hm_rsid AS rsid, hm_chrom AS chromosome, hm_pos AS p
             THEN beta / standard_error END AS z
 FROM gwas_sumstats WHERE hm_chrom IS NOT NULL"""
 
-Z_FROM_VARIANCE_SQL = _with(CANONICAL_SUMSTATS_CTE) + """
-SELECT study_id, variant_id, se * se AS varbeta,
-       CASE WHEN se * se > 0 THEN beta / sqrt(se * se) END AS z
-FROM sumstats"""
-
 FILTER_REGION_SQL = _with(CANONICAL_SUMSTATS_CTE) + """
 SELECT study_id, variant_id, pos, z FROM sumstats
 WHERE chrom = '1' AND pos BETWEEN 10000000 AND 10250000"""

@@ -10,7 +10,6 @@ from locusforge.plans import jobs, jobs_sql, ld_store_jobs
 CASES = [
     ("standardize_sumstats", None, None),
     ("ingest_sumstats", ["study_id", "variant_id"], None),
-    ("z_from_variance", ["study_id", "variant_id"], None),
     ("filter_region", ["study_id", "variant_id"], None),
     ("with_nlog10p", ["study_id", "variant_id"], None),
     ("lead_by_pvalue", ["study_id"], None),
