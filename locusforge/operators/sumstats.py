@@ -54,7 +54,7 @@ def standardize_sumstats(raw: DataFrame) -> DataFrame:
         "ID", "rsid", "chromosome", "position", "allele1", "allele2", "maf", "p", "beta", "se", "z")
 
 
-def _keyed(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def key_sumstats(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     chrom = strip_chr(F.col("hm_chrom"))
     ref = clean_allele(F.col("hm_other_allele"))
     alt = clean_allele(F.col("hm_effect_allele"))
@@ -125,7 +125,7 @@ def ingest_sumstats(raw: DataFrame, keep_lineage_columns: bool = False,
     further raw columns kept from each key's winning row.
     """
     good, _ = split_quarantine(raw)
-    dedup = latest_per_key(_keyed(good, carry), carry)
+    dedup = latest_per_key(key_sumstats(good, carry), carry)
     out = dedup.withColumn("z", z_score(F.col("beta"), F.col("se")))
     cols = (SUMSTATS_COLUMNS + (["release", "loaded_at"] if keep_lineage_columns else [])
             + list(carry or []))

@@ -390,3 +390,55 @@ FROM sumstats s JOIN loci l
   ON s.study_id = l.study_id AND s.chrom = l.chrom AND s.pos BETWEEN l.start AND l."end"
 INTERSECT
 SELECT locus_id, variant_id FROM members"""
+
+# Banded pairwise LD among the locus variants, and its lead pairs.
+PAIR_SUBSET_CTE = f"""
+subset AS (
+  SELECT p.variant_id, p.chrom, p.pos, p.dosages FROM panel p
+  WHERE p.variant_id IN (SELECT variant_id FROM locus_variants)
+),
+pairs AS (
+  SELECT a.variant_id AS id_a, b.variant_id AS id_b, r * r AS R2
+  FROM subset a JOIN subset b
+    ON a.chrom = b.chrom AND a.variant_id < b.variant_id AND abs(a.pos - b.pos) <= 1000000,
+       LATERAL (SELECT {_pearson('a.dosages', 'b.dosages')} AS r)
+  WHERE r IS NOT NULL
+)"""
+
+PAIRWISE_LD_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                        PAIR_SUBSET_CTE) + """
+SELECT id_a, id_b, R2 FROM pairs WHERE R2 >= 0.2"""
+
+FILTER_LEAD_PAIRS_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                              PAIR_SUBSET_CTE) + """
+SELECT l.locus_id, p.id_b AS variant_id, p.R2 FROM pairs p JOIN loci l ON p.id_a = l.lead_id
+UNION ALL
+SELECT l.locus_id, p.id_a AS variant_id, p.R2 FROM pairs p JOIN loci l ON p.id_b = l.lead_id"""
+
+# Planted-fault scenarios.
+FLIP_RANKED_VARIANT_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE,
+                                LOCUS_VARIANTS_CTE) + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY locus_id ORDER BY abs(z) DESC, idx) AS rn
+  FROM locus_variants WHERE z IS NOT NULL
+),
+second AS (SELECT locus_id, abs(z) AS a2 FROM ranked WHERE rn = 2)
+SELECT 'flip1' AS scenario, locus_id, variant_id,
+       CASE WHEN rn = 1 THEN -z ELSE z END AS z, rn = 1 AS ExpectedOutlier
+FROM ranked
+UNION ALL
+SELECT 'flip2', r.locus_id, r.variant_id,
+       CASE WHEN abs(r.z) = s.a2 THEN -r.z ELSE r.z END, coalesce(abs(r.z) = s.a2, false)
+FROM ranked r LEFT JOIN second s USING (locus_id)"""
+
+DUPLICATE_LEAD_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE) + """,
+lead AS (
+  SELECT v.locus_id, v.variant_id AS lead_id, abs(v.z) AS az, v.z
+  FROM locus_variants v JOIN loci l ON l.locus_id = v.locus_id AND l.lead_id = v.variant_id
+),
+sizes AS (SELECT locus_id, count(*)::INTEGER AS n FROM locus_variants GROUP BY locus_id)
+SELECT v.locus_id, v.variant_id, v.idx, v.z, coalesce(abs(v.z) = d.az, false) AS DuplicatedLead
+FROM locus_variants v JOIN lead d USING (locus_id)
+UNION ALL
+SELECT d.locus_id, d.lead_id || '_dup', s.n, d.z, coalesce(d.az = d.az, false)
+FROM lead d JOIN sizes s USING (locus_id)"""

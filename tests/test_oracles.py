@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import _norm, assert_frames_match, run_sql, to_pandas
-from locusforge.plans import jobs, jobs_sql, ld_store_jobs
+from locusforge.plans import jobs, jobs_sql, ld_store_jobs, sensitivity_jobs
 
 CASES = [
     ("standardize_sumstats", None, None),
@@ -35,11 +35,18 @@ CASES = [
     ("symmetrize_ld", ["i", "j"], None),
     ("slice_ld_store", ["locus_id", "id_a", "id_b"], None),
     ("common_variants", ["locus_id", "variant_id"], None),
+    ("pairwise_ld", ["id_a", "id_b"], None),
+    ("filter_lead_pairs", ["locus_id", "variant_id"], None),
+    ("flip_ranked_variant", ["scenario", "locus_id", "variant_id"], None),
+    ("duplicate_lead", ["locus_id", "variant_id"], None),
 ]
 
 
 def _job(name: str):
-    return getattr(jobs, name, None) or getattr(ld_store_jobs, name)
+    for module in (jobs, ld_store_jobs, sensitivity_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 def _sql(name: str) -> str:
