@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusforge.operators.kernels import susie as K
+from locusforge.operators.qc import lower_median_by
 
 EFFECTS_SCHEMA = T.StructType([
     T.StructField("locus_id", T.StringType()),
@@ -392,11 +393,6 @@ def credible_set_report(rss: DataFrame, lv: DataFrame, dentist_flags: DataFrame)
                     F.coalesce("dentist_outlier", F.lit(0)).cast("int").alias("dentist_outlier")))
 
 
-def lower_median(col: str):
-    arr = F.array_sort(F.collect_list(col))
-    return F.element_at(arr, ((F.size(arr) + 1) / 2).cast("int"))
-
-
 def finemap_study_summary(results: DataFrame, loci: DataFrame) -> DataFrame:
     """Per study with fitted loci: loci fitted, credible sets, lower median set size and the
     number of variants with prob >= 0.5."""
@@ -406,8 +402,8 @@ def finemap_study_summary(results: DataFrame, loci: DataFrame) -> DataFrame:
         F.count_if(F.col("prob") >= 0.5).alias("n_high_pip"))
     sizes = (r.where(F.col("cs") >= 1).groupBy("study_id", "locus_id", "cs")
              .agg(F.count("*").alias("size")))
-    sets = sizes.groupBy("study_id").agg(F.count("*").alias("n_sets"),
-                                         lower_median("size").alias("median_set_size"))
+    sets = sizes.groupBy("study_id").agg(F.count("*").alias("n_sets")).join(
+        lower_median_by(sizes, ["study_id"], "size", "median_set_size"), "study_id", "left")
     out = per_locus.join(sets, "study_id", "left")
     return out.select("study_id", F.col("n_loci").cast("bigint"),
                       F.coalesce("n_sets", F.lit(0)).cast("bigint").alias("n_sets"),

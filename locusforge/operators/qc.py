@@ -161,10 +161,20 @@ def shape_report(loci: DataFrame, extracted: DataFrame, lv: DataFrame, ld_ids: D
         F.coalesce("lead_matched", F.lit(False)).alias("lead_matched"))
 
 
-def lower_median(col: str):
-    """Lower median of an integer column: the element at position ceil(n/2) of the sorted list."""
-    arr = F.array_sort(F.collect_list(col))
-    return F.element_at(arr, ((F.size(arr) + 1) / 2).cast("int"))
+def lower_median_by(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
+    """Lower median of an integer column per group: the value at sorted position ceil(n/2).
+
+    Values are first counted per (group, value), so the window that finds the median runs over
+    a histogram whose size is the number of distinct values, not the number of rows.
+    """
+    hist = (df.where(F.col(value).isNotNull()).groupBy(*group, value)
+            .agg(F.count("*").alias("_c")))
+    w = Window.partitionBy(*group)
+    hist = (hist.withColumn("_cum", F.sum("_c").over(
+                w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("_n", F.sum("_c").over(w)))
+    return (hist.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
+            .groupBy(*group).agg(F.min(value).alias(out)))
 
 
 def study_qc_summary(loci: DataFrame, shape: DataFrame, finite: DataFrame,
@@ -177,9 +187,12 @@ def study_qc_summary(loci: DataFrame, shape: DataFrame, finite: DataFrame,
           .join(counts.select("locus_id", "n_outliers"), "locus_id", "left"))
     nonfinite = F.coalesce(F.col("z_has_null") | F.col("z_has_inf") | F.col("ld_has_null")
                            | F.col("ld_has_inf"), F.lit(False))
-    return df.groupBy("study_id").agg(
+    counts = df.groupBy("study_id").agg(
         F.count("*").alias("n_loci"),
         F.count_if(~F.coalesce(F.col("lead_matched"), F.lit(False))).alias("n_no_lead"),
         F.count_if(nonfinite).alias("n_nonfinite"),
-        F.coalesce(F.sum("n_outliers"), F.lit(0)).cast("bigint").alias("n_outliers"),
-        lower_median("n_matched").cast("bigint").alias("median_matched"))
+        F.coalesce(F.sum("n_outliers"), F.lit(0)).cast("bigint").alias("n_outliers"))
+    median = lower_median_by(df, ["study_id"], "n_matched", "median_matched")
+    return counts.join(median, "study_id", "left").select(
+        "study_id", "n_loci", "n_no_lead", "n_nonfinite", "n_outliers",
+        F.col("median_matched").cast("bigint").alias("median_matched"))

@@ -442,3 +442,124 @@ FROM locus_variants v JOIN lead d USING (locus_id)
 UNION ALL
 SELECT d.locus_id, d.lead_id || '_dup', s.n, d.z, coalesce(d.az = d.az, false)
 FROM lead d JOIN sizes s USING (locus_id)"""
+
+# DENTIST-S in the locus-mean modes other than the production one: the lead row is scored.
+MEAN_MODE_CTE = """
+mm AS (
+  SELECT locus_id, variant_id, R2,
+    CASE WHEN z IS NULL OR r_mean IS NULL OR z_lead IS NULL THEN NULL
+         WHEN abs(1 - r_mean * r_mean) < 1e-12 THEN
+              CASE WHEN abs((z - r_mean * z_lead) ^ 2) < 1e-12 THEN NULL ELSE 'inf'::DOUBLE END
+         ELSE (z - r_mean * z_lead) ^ 2 / (1 - r_mean * r_mean) END AS t_dentist_s
+  FROM ctx
+)"""
+
+# 1 - exp(-t) without cancellation for small t.
+_ONE_MINUS_EXP = ("CASE WHEN t_dentist_s < 1e-5 THEN t_dentist_s * (1 - t_dentist_s / 2 "
+                  "+ t_dentist_s * t_dentist_s / 6) ELSE 1 - exp(-t_dentist_s) END")
+
+DENTIST_EXP_SCORE_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                              LEAD_LD_CTE, QC_CTE, MEAN_MODE_CTE) + f"""
+SELECT locus_id, variant_id, t_dentist_s, score,
+       CASE WHEN score > 1 AND R2 > 0.6 THEN 1 ELSE 0 END AS dentist_outlier
+FROM (SELECT *, CASE WHEN t_dentist_s IS NULL THEN NULL
+                     WHEN t_dentist_s = 0 THEN 'inf'::DOUBLE
+                     WHEN isinf(t_dentist_s) THEN 0.0
+                     ELSE -log10({_ONE_MINUS_EXP}) + 0.0 END AS score FROM mm)"""
+
+DENTIST_R_BATCH_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                            LEAD_LD_CTE, QC_CTE, MEAN_MODE_CTE) + f"""
+SELECT locus_id, variant_id, t_dentist_s, score,
+       CASE WHEN score > 1e-4 AND R2 > 0.6 THEN 1 ELSE 0 END AS dentist_outlier
+FROM (SELECT *, -pow(10, -{oracle_nlog10p_sql('t_dentist_s')}) AS score FROM mm)"""
+
+DENTIST_LEGACY_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                           LEAD_LD_CTE, QC_CTE, MEAN_MODE_CTE) + """
+SELECT locus_id, variant_id, t_dentist_s, NULL::DOUBLE AS score,
+       CASE WHEN t_dentist_s < 1e-4 AND R2 > 0.6 THEN 1 ELSE 0 END AS dentist_outlier
+FROM mm"""
+
+# One effect, fixed prior variance 0.2, no LD: normalised Bayes factors per locus.
+SINGLE_EFFECT_PIP_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE,
+                              LOCUS_VARIANTS_CTE) + """,
+se1 AS (
+  SELECT v.locus_id, v.variant_id,
+         l.n_sample * v.z * v.z / (2.0 * (l.n_sample + 5.0)) - 0.5 * ln((l.n_sample + 5.0) * 0.2)
+           AS lbf
+  FROM locus_variants v JOIN loci l USING (locus_id)
+  WHERE v.z IS NOT NULL AND l.n_sample IS NOT NULL
+),
+se2 AS (
+  SELECT *, lbf - ln(count(*) OVER (PARTITION BY locus_id)) AS lp FROM se1
+),
+se3 AS (
+  SELECT *, exp(lp - max(lp) OVER (PARTITION BY locus_id)) AS e FROM se2
+)
+SELECT locus_id, variant_id, lbf, e / sum(e) OVER (PARTITION BY locus_id) AS pip FROM se3"""
+
+# Per-locus counts at each stage.
+SHAPE_CTE = f"""
+mem AS (
+  SELECT v.locus_id, v.variant_id, p.dosages FROM locus_variants v JOIN panel p USING (variant_id)
+),
+ld AS (
+  SELECT a.locus_id, a.variant_id AS id_a, b.variant_id AS id_b,
+         CASE WHEN a.variant_id = b.variant_id AND r IS NOT NULL THEN 1.0 ELSE r END AS r
+  FROM mem a JOIN mem b ON a.locus_id = b.locus_id,
+       LATERAL (SELECT {_pearson('a.dosages', 'b.dosages')} AS r)
+),
+shape AS (
+  SELECT l.locus_id, l.study_id,
+    (SELECT count(*) FROM sumstats s WHERE s.study_id = l.study_id AND s.chrom = l.chrom
+       AND s.pos BETWEEN l.start AND l."end") AS n_sumstats,
+    (SELECT count(*) FROM panel p WHERE p.chrom = l.chrom AND p.pos BETWEEN l.start AND l."end")
+       AS n_panel,
+    (SELECT count(*) FROM locus_variants v WHERE v.locus_id = l.locus_id) AS n_matched,
+    (SELECT count(DISTINCT id_a) FROM ld WHERE ld.locus_id = l.locus_id) AS n_ld,
+    coalesce((SELECT bool_or(v.variant_id = l.lead_id) FROM locus_variants v
+              WHERE v.locus_id = l.locus_id), false) AS lead_matched
+  FROM loci l
+),
+finite AS (
+  SELECT v.locus_id,
+         bool_or(v.z IS NULL) AS z_has_null,
+         bool_or(coalesce(isinf(v.z), false)) AS z_has_inf,
+         coalesce((SELECT bool_or(r IS NULL) FROM ld WHERE ld.locus_id = v.locus_id), false)
+           AS ld_has_null,
+         coalesce((SELECT bool_or(coalesce(isinf(r), false)) FROM ld
+                   WHERE ld.locus_id = v.locus_id), false) AS ld_has_inf
+  FROM locus_variants v GROUP BY v.locus_id
+)"""
+
+SHAPE_REPORT_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                         SHAPE_CTE) + """
+SELECT locus_id, n_sumstats, n_panel, n_matched, n_ld, n_ld = n_matched AS agree, lead_matched
+FROM shape"""
+
+FINITE_REPORT_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                          SHAPE_CTE) + """
+SELECT * FROM finite"""
+
+STUDY_QC_SUMMARY_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                             SHAPE_CTE, LEAD_LD_CTE, QC_CTE) + """,
+outl AS (
+  SELECT locus_id, count(*) FILTER (WHERE nlog10p_dentist_s > 1e-4 AND R2 > 0.6) AS n_out
+  FROM qc GROUP BY locus_id
+),
+per_locus AS (
+  SELECT s.study_id, s.locus_id, s.n_matched, s.lead_matched,
+         coalesce(f.z_has_null OR f.z_has_inf OR f.ld_has_null OR f.ld_has_inf, false) AS nonfinite,
+         o.n_out
+  FROM shape s LEFT JOIN finite f USING (locus_id) LEFT JOIN outl o USING (locus_id)
+)
+SELECT study_id, count(*) AS n_loci, count(*) FILTER (WHERE NOT lead_matched) AS n_no_lead,
+       count(*) FILTER (WHERE nonfinite) AS n_nonfinite, coalesce(sum(n_out), 0)::BIGINT AS n_outliers,
+       quantile_disc(n_matched, 0.5) AS median_matched
+FROM per_locus GROUP BY study_id"""
+
+# The QC table as written to per-locus files and read back.
+WRITE_LOCUS_TABLES_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE,
+                               LEAD_LD_CTE, QC_CTE) + """
+SELECT locus_id, variant_id, idx + 1 AS file_line, t_dentist_s,
+       CASE WHEN nlog10p_dentist_s > 1e-4 AND R2 > 0.6 THEN 1 ELSE 0 END AS dentist_outlier
+FROM qc"""

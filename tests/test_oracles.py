@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import _norm, assert_frames_match, run_sql, to_pandas
-from locusforge.plans import jobs, jobs_sql, ld_store_jobs, sensitivity_jobs
+from locusforge.plans import (finemap_jobs, io_jobs, jobs, jobs_sql, ld_store_jobs,
+                              sensitivity_jobs)
 
 CASES = [
     ("standardize_sumstats", None, None),
@@ -39,11 +40,19 @@ CASES = [
     ("filter_lead_pairs", ["locus_id", "variant_id"], None),
     ("flip_ranked_variant", ["scenario", "locus_id", "variant_id"], None),
     ("duplicate_lead", ["locus_id", "variant_id"], None),
+    ("dentist_exp_score", ["locus_id", "variant_id"], None),
+    ("dentist_r_batch", ["locus_id", "variant_id"], None),
+    ("dentist_legacy", ["locus_id", "variant_id"], None),
+    ("single_effect_pip", ["locus_id", "variant_id"], None),
+    ("shape_report", ["locus_id"], None),
+    ("finite_report", ["locus_id"], None),
+    ("study_qc_summary", ["study_id"], None),
+    ("write_locus_tables", ["locus_id", "variant_id"], None),
 ]
 
 
 def _job(name: str):
-    for module in (jobs, ld_store_jobs, sensitivity_jobs):
+    for module in (jobs, ld_store_jobs, sensitivity_jobs, finemap_jobs, io_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
