@@ -203,44 +203,39 @@ def pair_r_batches(batches, x_col: str, y_col: str, out_col: str):
 
 
 def locus_members(lv: DataFrame, panel: DataFrame) -> DataFrame:
-    """(locus_id, idx, variant_id, dosages): each locus variant with its alt-coded dosages."""
-    return lv.select("locus_id", "idx", "variant_id").join(
-        panel.select("variant_id", "dosages"), "variant_id", "inner")
-
-
-def _tile_pairs(members: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
-    """Copy each member to every tile pair of its locus; return the frame and block count."""
-    sizes = members.groupBy("locus_id").agg(F.max("idx").alias("_maxidx"))
-    sizes = sizes.withColumn("_k", (F.floor(F.col("_maxidx") / tile_size) + 1).cast("int"))
-    n_blocks = sizes.agg(F.sum(F.col("_k") * (F.col("_k") + 1) / 2)).first()[0] or 0
-    sizes = maybe_broadcast(sizes.select("locus_id", "_k"), row_bytes=64)
-    df = members.join(sizes, "locus_id").withColumn(
-        "tile", (F.floor(F.col("idx") / tile_size)).cast("int"))
+    """(locus_id, idx, variant_id, _size, dosages): each locus variant with its alt-coded
+    dosages and the number of variants of its locus (a window over the locus, which shares
+    the partitioning that numbered the variants)."""
+    sized = lv.select("locus_id", "idx", "variant_id",
+                      F.count("*").over(Window.partitionBy("locus_id")).alias("_size"))
+    return sized.join(panel.select("variant_id", "dosages"), "variant_id", "inner")
+
+
+def _tile_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """Copy each member to every tile pair (ta <= tb) of its locus that involves its tile."""
+    df = members.withColumn("_k", (F.floor((F.col("_size") - 1) / tile_size) + 1).cast("int"))
+    df = df.withColumn("tile", (F.floor(F.col("idx") / tile_size)).cast("int"))
     df = df.withColumn("_u", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
-    df = df.select("locus_id", F.least("tile", "_u").alias("ta"),
-                   F.greatest("tile", "_u").alias("tb"), "tile", "idx", "variant_id", "dosages")
-    return df, int(n_blocks)
+    return df.select("locus_id", F.least("tile", "_u").alias("ta"),
+                     F.greatest("tile", "_u").alias("tb"), "tile", "idx", "variant_id", "dosages")
 
 
-def _spread(df: DataFrame, keys: list[str], n_groups: int) -> DataFrame:
-    """Hash-partition compute-heavy groups over a fixed number of tasks, which adaptive
-    execution will not coalesce (small bytes, large CPU per group)."""
-    spark = df.sparkSession
-    cap = max(int(spark.sparkContext.defaultParallelism) * 4, 1)
-    n = max(1, min(n_groups, cap))
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition compute-heavy groups over a fixed number of tasks (the shuffle partition
+    count), which adaptive execution will not coalesce: their bytes are small but each group
+    costs much CPU."""
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     return df.repartition(n, *keys)
 
 
 def ld_matrix(members: DataFrame, tile_size: int = DEFAULT_TILE) -> DataFrame:
     """Long LD: (locus_id, id_a, id_b, r) for every ordered pair of a locus, diagonal included."""
-    pairs, n_blocks = _tile_pairs(members, tile_size)
-    pairs = _spread(pairs, ["locus_id", "ta", "tb"], n_blocks)
+    pairs = spread(_tile_pairs(members, tile_size), ["locus_id", "ta", "tb"])
     return pairs.groupBy("locus_id", "ta", "tb").applyInArrow(ld_pairs_block, LD_PAIRS_SCHEMA)
 
 
 def ld_segments(members: DataFrame, tile_size: int = DEFAULT_TILE) -> DataFrame:
-    pairs, n_blocks = _tile_pairs(members, tile_size)
-    pairs = _spread(pairs, ["locus_id", "ta", "tb"], n_blocks)
+    pairs = spread(_tile_pairs(members, tile_size), ["locus_id", "ta", "tb"])
     return pairs.groupBy("locus_id", "ta", "tb").applyInArrow(ld_segments_block, SEGMENT_SCHEMA)
 
 

@@ -418,18 +418,18 @@ SELECT l.locus_id, p.id_a AS variant_id, p.R2 FROM pairs p JOIN loci l ON p.id_b
 # Planted-fault scenarios.
 FLIP_RANKED_VARIANT_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE,
                                 LOCUS_VARIANTS_CTE) + """,
-ranked AS (
+by_abs_z AS (
   SELECT *, row_number() OVER (PARTITION BY locus_id ORDER BY abs(z) DESC, idx) AS rn
   FROM locus_variants WHERE z IS NOT NULL
 ),
-second AS (SELECT locus_id, abs(z) AS a2 FROM ranked WHERE rn = 2)
+second AS (SELECT locus_id, abs(z) AS a2 FROM by_abs_z WHERE rn = 2)
 SELECT 'flip1' AS scenario, locus_id, variant_id,
        CASE WHEN rn = 1 THEN -z ELSE z END AS z, rn = 1 AS ExpectedOutlier
-FROM ranked
+FROM by_abs_z
 UNION ALL
 SELECT 'flip2', r.locus_id, r.variant_id,
        CASE WHEN abs(r.z) = s.a2 THEN -r.z ELSE r.z END, coalesce(abs(r.z) = s.a2, false)
-FROM ranked r LEFT JOIN second s USING (locus_id)"""
+FROM by_abs_z r LEFT JOIN second s USING (locus_id)"""
 
 DUPLICATE_LEAD_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE) + """,
 lead AS (

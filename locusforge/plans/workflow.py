@@ -4,12 +4,18 @@
 variant sets, so that each job composes them without re-deriving definitions. Nothing here
 collects data; the only driver-side values are small scalars such as the number of panel
 people.
+
+The loci and the per-locus variant table are read by many stages of one job (range joins, LD
+tiles, QC windows, fit inputs, reports), so they are persisted (memory, spilling to disk) and
+computed once; both are bounded by the number of loci times the window, never by the whole
+summary-statistics table, which is scanned and aggregated once per job.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from locusforge.operators import ld as ld_ops
@@ -41,7 +47,8 @@ class Workflow:
 
     @cached_property
     def loci(self) -> DataFrame:
-        return loci_ops.ingest_locus_list(self.tables.study_loci, self.tables.studies, self.window)
+        return loci_ops.ingest_locus_list(self.tables.study_loci, self.tables.studies,
+                                          self.window).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def n_people(self) -> int:
@@ -59,7 +66,8 @@ class Workflow:
 
     @cached_property
     def locus_variants(self) -> DataFrame:
-        return loci_ops.locus_variants(self.loci, self.sumstats, self.panel, self.min_maf)
+        return loci_ops.locus_variants(self.loci, self.sumstats, self.panel,
+                                       self.min_maf).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def members(self) -> DataFrame:

@@ -46,10 +46,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: writes to the shared folder and cuts the lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder and
+    reading it back.
+
+    The plan runs once (an RDD checkpoint would run it twice unless cached), the written table
+    survives the loss of any executor, and later stages read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    schema = df.schema
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
