@@ -235,6 +235,23 @@ def fit_input(ld_rows: DataFrame, lv: DataFrame, loci: DataFrame) -> DataFrame:
             .select("locus_id", "idx", "variant_id", "z", "r", "n_sample"))
 
 
+def tolerant_inputs(ld_rows: DataFrame, lv: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Leave out variants whose z is NULL or infinite and read undefined LD (fewer than two
+    shared calls, or no variance among them) as 0: (LD rows, locus variants) over the kept
+    variants, renumbered 0.. in the old order, each row array gathered to the kept columns."""
+    ok = lv.where(F.col("z").isNotNull() & (F.abs(F.col("z")) != float("inf")))
+    ok = ok.withColumn("_new", (F.row_number().over(
+        Window.partitionBy("locus_id").orderBy("idx")) - 1).cast("int"))
+    kept = ok.groupBy("locus_id").agg(F.array_sort(F.collect_list("idx")).alias("_kept"))
+    rows = (ld_rows.join(ok.select("locus_id", "idx", "_new"), ["locus_id", "idx"])
+            .join(kept, "locus_id")
+            .select("locus_id", F.col("_new").alias("idx"), "variant_id",
+                    F.transform("_kept", lambda j, k: F.coalesce(
+                        F.get(F.col("r"), j),
+                        F.when(k == F.col("_new"), F.lit(1.0)).otherwise(F.lit(0.0)))).alias("r")))
+    return rows, ok.withColumn("idx", F.col("_new")).drop("_new")
+
+
 def _per_locus(inputs: DataFrame, func, schema: T.StructType, n_tasks: int | None = None) -> DataFrame:
     spark = inputs.sparkSession
     n_tasks = n_tasks or max(int(spark.sparkContext.defaultParallelism) * 2, 1)

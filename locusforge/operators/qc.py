@@ -98,6 +98,30 @@ def qc_table(ctx: DataFrame, mode: str = "pipeline") -> DataFrame:
                      "dentist_outlier")
 
 
+def lead_ld_flags(qc: DataFrame) -> DataFrame:
+    """Per locus of a QC table: NULL or infinite z, and NULL or infinite lead LD."""
+    def inf(c):
+        return F.coalesce(F.abs(F.col(c)) == float("inf"), F.lit(False))
+    return qc.groupBy("locus_id").agg(
+        F.bool_or(F.col("z").isNull()).alias("z_has_null"), F.bool_or(inf("z")).alias("z_has_inf"),
+        F.bool_or(F.col("r_lead").isNull()).alias("lead_ld_has_null"),
+        F.bool_or(inf("r_lead")).alias("lead_ld_has_inf"))
+
+
+def lead_status(loci: DataFrame, lv: DataFrame) -> DataFrame:
+    """Per locus: 'qc' when its lead is one of its matched variants, else a skip reason."""
+    matched = lv.join(loci.select("locus_id", F.col("lead_id").alias("variant_id")),
+                      ["locus_id", "variant_id"], "left_semi").select("locus_id").distinct()
+    has_rows = lv.select("locus_id").distinct()
+    return (loci.select("locus_id", "study_id")
+            .join(matched.withColumn("_lead", F.lit(True)), "locus_id", "left")
+            .join(has_rows.withColumn("_rows", F.lit(True)), "locus_id", "left")
+            .select("locus_id", "study_id",
+                    F.when(F.col("_lead"), F.lit("qc"))
+                    .when(F.col("_rows").isNull(), F.lit("skipped: no matched variants"))
+                    .otherwise(F.lit("skipped: lead not matched")).alias("status")))
+
+
 def outlier_counts(qc: DataFrame) -> DataFrame:
     """Per locus: variants, variants with a statistic, and outliers."""
     return qc.groupBy("locus_id").agg(

@@ -169,6 +169,19 @@ def filter_region(sumstats: DataFrame, chrom: str, start: int, end: int,
     return sumstats.where(cond)
 
 
+def prefilter_region(raw: DataFrame, chrom: str, start: int, end: int,
+                     study_id: str | None = None) -> DataFrame:
+    """Raw harmonised rows that can only land in the region: ``hm_pos`` between the ends and
+    the chromosome with or without 'chr'. Every raw row of a canonical key shares its chrom and
+    pos, so ingesting only these rows gives exactly the region's canonical rows, and the
+    position and study predicates reach the Parquet scan (row groups outside are skipped)."""
+    c = chrom[3:] if chrom.lower().startswith("chr") else chrom
+    cond = F.col("hm_pos").between(start, end) & (strip_chr(F.col("hm_chrom")) == c)
+    if study_id is not None:
+        cond = cond & (F.col("study_id") == study_id)
+    return raw.where(cond)
+
+
 def p_value_exponent(p: Column) -> Column:
     """floor(log10(p)) as int; the smallest int for p = 0; NULL for NULL or negative p."""
     return (F.when(p == 0, F.lit(-2147483648))

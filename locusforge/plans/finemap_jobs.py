@@ -8,13 +8,16 @@ stage that was running.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locusforge.operators import finemap as fm
 from locusforge.operators import qc as qc_ops
 from locusforge.plans.workflow import Workflow
-from locusforge.session import checkpoint, scratch_path
+from locusforge.session import checkpoint, path_exists, scratch_path
 
 L_EFFECTS = 10
 COVERAGE = 0.9
@@ -22,21 +25,44 @@ PURITY = 0.1
 
 
 class Finemap:
-    """The fit half of the panel workflow, with checkpointed fan-out points."""
+    """The fit half of the panel workflow, with checkpointed fan-out points.
+
+    With ``tolerant`` the variants whose z is missing or infinite are left out of each locus
+    (with their LD row and column, and the rest renumbered) and undefined LD is read as 0
+    before anything is fitted, so a locus with a few gaps is still fine-mapped; without it such
+    a locus is reported as failed, as the production job does.
+    """
 
-    def __init__(self, wf: Workflow):
+    def __init__(self, wf: Workflow, tolerant: bool = False):
         self.wf = wf
+        self.tolerant = tolerant
         self._rows = None
+        self._lv = None
         self._fits = {}
 
+    def _prepare(self) -> None:
+        rows = self.wf.ld_rows()
+        lv = self.wf.locus_variants
+        if self.tolerant:
+            rows, lv = fm.tolerant_inputs(rows, lv)
+        self._rows = checkpoint(rows, "ld-rows")
+        self._lv = lv
+
     @property
     def rows(self) -> DataFrame:
         if self._rows is None:
-            self._rows = checkpoint(self.wf.ld_rows())
+            self._prepare()
         return self._rows
 
+    @property
+    def lv(self) -> DataFrame:
+        """The locus variants the fits see (renumbered when ``tolerant``)."""
+        if self._lv is None:
+            self._prepare()
+        return self._lv
+
     def inputs(self, loci: DataFrame | None = None) -> DataFrame:
-        inp = fm.fit_input(self.rows, self.wf.locus_variants, self.wf.loci)
+        inp = fm.fit_input(self.rows, self.lv, self.wf.loci)
         if loci is not None:
             inp = inp.join(loci.select("locus_id"), "locus_id", "left_semi")
         return inp
@@ -101,7 +127,7 @@ def wide_results(spark: SparkSession, data_dir: str) -> DataFrame:
     fmp = Finemap(Workflow(spark, data_dir))
     eff = _effects(fmp.fits())
     _, _, dd = fmp.sets(eff)
-    return fm.wide_results(fmp.wf.locus_variants, eff, dd, L_EFFECTS)
+    return fm.wide_results(fmp.lv, eff, dd, L_EFFECTS)
 
 
 def annotate_with_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,38 +155,60 @@ RESULT_COLUMNS = ["locus_id", "variant_id", "prob", "post_mean", "cs", "sigmasq"
                   "converged"]
 
 
-def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str) -> dict:
-    """Panel LD, DENTIST-S QC and SuSiE-inf for every locus, written under ``out_path``.
+def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str,
+                           outlier_method: str | None = "DENTIST",
+                           tolerant: bool = False) -> dict:
+    """Panel LD, outlier QC and SuSiE-inf for every locus, written under ``out_path``.
 
     Writes ``qc`` (partitioned by locus), ``results`` (the wide table, partitioned by locus) and
     ``status`` (one row per locus per run). Loci already written as fitted are not refitted on
     a rerun; the result folder is appended to per locus, so a stop between loci loses nothing.
+    ``outlier_method`` picks the QC: "DENTIST" (DENTIST-S as the production job runs it),
+    "CARMA" (outliers of the CARMA search), anything else skips it. Outliers are reported and
+    kept in the fit either way. ``tolerant`` leaves out variants with a missing z and reads
+    undefined LD as 0 (see :class:`Finemap`) instead of failing their locus.
     """
-    import os
-
     wf = Workflow(spark, data_dir)
-    fmp = Finemap(wf)
-    qc = qc_ops.qc_table(wf.lead_context, "pipeline")
-    qc_schema = qc.schema
-    qc.write.mode("overwrite").partitionBy("locus_id").parquet(f"{out_path}/qc")
-
-    status_path = f"{out_path}/status"
+    fmp = Finemap(wf, tolerant=tolerant)
+    method = (outlier_method or "").upper()
+    qc = None
+    if method == "DENTIST":
+        qc = qc_ops.qc_table(wf.lead_context, "pipeline")
+    elif method == "CARMA":
+        qc = fm.carma_fits(fmp.inputs()).where(F.col("variant_id").isNotNull()).select(
+            "locus_id", "variant_id", "idx", F.col("outlier").cast("int").alias("carma_outlier"))
+    if qc is not None:
+        qc_schema = qc.schema
+        qc.write.mode("overwrite").partitionBy("locus_id").parquet(f"{out_path}/qc")
+
+    # Each run writes its results and then its status under its own run folder; a run counts
+    # only once its status exists, so a stop between the two writes leaves nothing half-done,
+    # and loci already fitted by a counted run are not refitted.
+    run = "r" + uuid.uuid4().hex[:12]
+    status_root = f"{out_path}/status"
     todo = wf.loci
-    done = None
-    if os.path.exists(status_path.replace("file:", "")):
-        done = spark.read.parquet(status_path).where(F.col("status") == "fitted")
+    if path_exists(spark, status_root):
+        done = spark.read.parquet(status_root).where(F.col("status") == "fitted")
         todo = todo.join(done.select("locus_id"), "locus_id", "left_anti")
     fits = fmp.fits("moments", loci=todo)
     eff = _effects(fits)
     _, _, dd = fmp.sets(eff)
-    wide = fm.wide_results(wf.locus_variants, eff, dd, L_EFFECTS)
+    wide = fm.wide_results(fmp.lv, eff, dd, L_EFFECTS)
     wide_schema = wide.schema
-    wide.write.mode("append").partitionBy("locus_id").parquet(f"{out_path}/results")
-    status = fm.fit_status(todo, fits)
-    status.write.mode("append").parquet(status_path)
-    return {"results": spark.read.schema(wide_schema).parquet(f"{out_path}/results"),
-            "status": spark.read.parquet(status_path),
-            "qc": spark.read.schema(qc_schema).parquet(f"{out_path}/qc")}
+    wide.write.mode("overwrite").partitionBy("locus_id").parquet(
+        f"{out_path}/results/run={run}")
+    fm.fit_status(todo, fits).write.mode("overwrite").parquet(f"{status_root}/run={run}")
+    run_field = T.StructField("run", T.StringType())
+    status = spark.read.schema(T.StructType([
+        T.StructField("locus_id", T.StringType()), T.StructField("study_id", T.StringType()),
+        T.StructField("status", T.StringType()), run_field])).parquet(status_root)
+    results = (spark.read.schema(T.StructType(wide_schema.fields + [run_field]))
+               .parquet(f"{out_path}/results")
+               .join(status.select("run").distinct(), "run", "left_semi")
+               .select(*wide_schema.fieldNames()))
+    return {"results": results, "status": status,
+            "qc": spark.read.schema(qc_schema).parquet(f"{out_path}/qc") if qc is not None
+            else None}
 
 
 def finemap_from_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +216,15 @@ def finemap_from_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["results"].select(*RESULT_COLUMNS)
 
 
+def finemap_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel job in tolerant mode: variants whose z is missing are left out of each locus
+    and undefined pairwise LD is read as 0 before the fit, so that loci with a few gaps are
+    fine-mapped rather than failed."""
+    out = run_finemap_from_panel(spark, data_dir, scratch_path(spark, "finemap-tolerant"),
+                                 tolerant=True)
+    return out["results"].select(*RESULT_COLUMNS)
+
+
 def finemap_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wf = Workflow(spark, data_dir)
     res = finemap_from_panel(spark, data_dir)
@@ -196,15 +253,30 @@ def credible_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                   fmp.wf.locus_variants, flags)
 
 
-def finemap_loci_susie_rss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-locus SuSiE-RSS reports, written one folder per locus, with a status per locus."""
+REPORT_FILE_TYPES = {"CredibleSet": "int", "report_rank": "int", "position": "int",
+                     "z_vector": "string", "PIP": "double", "ID": "string", "PValue": "double",
+                     "Z": "double", "dentist_outlier": "int"}
+
+
+def run_finemap_loci_susie_rss(spark: SparkSession, data_dir: str, out_path: str) -> dict:
+    """SuSiE-RSS for every locus with the credible-set report written as one gzip TSV per
+    locus (sets in order, members by falling z) and one status row per locus; a locus that
+    fails gets its status and the others go on."""
+    from locusforge.sources import sinks
+    from locusforge.sources import text as tx
+
     fmp, fits = _rss(spark, data_dir)
     flags = qc_ops.dentist(fmp.wf.lead_context, "r_batch")
     report = fm.credible_set_report(fits.where(F.col("variant_id").isNotNull()),
                                     fmp.wf.locus_variants, flags)
-    out = scratch_path(spark, "susie-rss-reports")
-    schema = report.schema
-    report.write.mode("overwrite").partitionBy("locus_id").parquet(f"{out}/reports")
-    fm.fit_status(fmp.wf.loci, fits).write.mode("overwrite").parquet(f"{out}/status")
-    return spark.read.schema(schema).parquet(f"{out}/reports").select(
-        "locus_id", "CredibleSet", "position", "PIP", "ID", "PValue", "Z", "dentist_outlier")
+    sinks.write_locus_tables(report, f"{out_path}/reports", order_by=["CredibleSet", "report_rank"],
+                             columns=list(REPORT_FILE_TYPES))
+    fm.fit_status(fmp.wf.loci, fits).write.mode("overwrite").parquet(f"{out_path}/status")
+    return {"reports": tx.read_locus_tables(spark, f"{out_path}/reports", REPORT_FILE_TYPES),
+            "status": spark.read.parquet(f"{out_path}/status")}
+
+
+def finemap_loci_susie_rss(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_finemap_loci_susie_rss(spark, data_dir, scratch_path(spark, "susie-rss-reports"))
+    return out["reports"].select("locus_id", "CredibleSet", "position", "PIP", "ID", "PValue",
+                                 "Z", "dentist_outlier")

@@ -18,6 +18,7 @@ from locusforge.operators import panel as panel_ops
 from locusforge.operators import qc as qc_ops
 from locusforge.operators import sumstats as ss_ops
 from locusforge.plans.workflow import Workflow
+from locusforge.session import scratch_path
 
 # Default region of the region-filter job: chromosome 1 around the studied loci.
 DEFAULT_REGION = ("chr1", 10_000_000, 10_250_000)
@@ -36,9 +37,12 @@ def ingest_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["table"]
 
 
-def filter_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    chrom, start, end = DEFAULT_REGION
-    df = ss_ops.filter_region(Workflow(spark, data_dir).sumstats, chrom, start, end)
+def filter_region(spark: SparkSession, data_dir: str, region: tuple = DEFAULT_REGION,
+                  study_id: str | None = None) -> DataFrame:
+    chrom, start, end = region
+    raw = ss_ops.prefilter_region(Workflow(spark, data_dir).tables.gwas_sumstats, chrom, start,
+                                  end, study_id)
+    df = ss_ops.filter_region(ss_ops.ingest_sumstats(raw), chrom, start, end, study_id)
     return df.select("study_id", "variant_id", "pos", "z")
 
 
@@ -149,8 +153,35 @@ def attach_lead_ld(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- QC ---------------------------------------------------------------------------------------
 
+def run_qc_loci_from_panel(spark: SparkSession, data_dir: str, out_path: str,
+                           mode: str = "pipeline") -> dict:
+    """Lead LD from the panel and DENTIST-S for every locus, with the job's reports.
+
+    Writes under ``out_path``: ``qc`` (the QC table, Parquet), ``files`` (one gzip TSV per locus
+    in idx order), ``flags`` (per locus: NULL or infinite z, and NULL or infinite lead LD, the
+    LD this job computes), ``status`` (per locus: 'qc' or 'skipped: lead not matched') and
+    ``outliers`` (counts per locus). Returns them read back.
+    """
+    from locusforge.sources import sinks
+
+    wf = Workflow(spark, data_dir)
+    table = qc_ops.qc_table(wf.lead_context, mode)
+    schema = table.schema
+    table.write.mode("overwrite").parquet(f"{out_path}/qc")
+    qc = spark.read.schema(schema).parquet(f"{out_path}/qc")
+    sinks.write_locus_tables(qc, f"{out_path}/files", order_by=["idx"])
+    qc_ops.lead_ld_flags(qc).write.mode("overwrite").parquet(f"{out_path}/flags")
+    qc_ops.lead_status(wf.loci, wf.locus_variants).write.mode("overwrite").parquet(
+        f"{out_path}/status")
+    qc_ops.outlier_counts(qc).write.mode("overwrite").parquet(f"{out_path}/outliers")
+    return {name: spark.read.parquet(f"{out_path}/{name}")
+            for name in ("qc", "flags", "status", "outliers")}
+
+
 def qc_loci_from_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc_ops.qc_table(Workflow(spark, data_dir).lead_context, "pipeline")
+    out = run_qc_loci_from_panel(spark, data_dir, scratch_path(spark, "qc-panel"))
+    return out["qc"].select("locus_id", "variant_id", "idx", "z", "r_lead", "R2", "r",
+                            "t_dentist_s", "nlog10p_dentist_s", "dentist_outlier")
 
 
 def _dentist_mode(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
@@ -175,7 +206,8 @@ def dentist_per_variant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc_ops.outlier_counts(qc_loci_from_panel(spark, data_dir))
+    return qc_ops.outlier_counts(qc_ops.qc_table(Workflow(spark, data_dir).lead_context,
+                                                 "pipeline"))
 
 
 def finite_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,13 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Hadoop's file system API (local, HDFS, S3...)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local folders can be listed from Python."""
     if path.startswith("file:"):
@@ -106,9 +113,12 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``locusforge`` importable in Python workers (once per application).
 
-    The package is zipped and added with ``addPyFile``, which distributes it through Spark's
-    own file server; jobs that run Arrow UDFs call this before planning them.
+    The package is zipped in memory, written into the shared folder through Hadoop's file
+    system API (so it works on HDFS or object stores, never a machine-local temp folder), and
+    added with ``addPyFile``, which distributes it to every executor; jobs that run Arrow UDFs
+    call this before planning them.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -116,17 +126,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_root = os.path.dirname(os.path.abspath(__file__))
-    base = shared_dir(spark)
-    folder = local_path(base) if is_local_path(base) else tempfile.mkdtemp(prefix="locusforge-py-")
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, f"locusforge-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, dirnames, files in os.walk(pkg_root):
             dirnames[:] = [d for d in dirnames if d != "__pycache__"]
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(dirpath, f)
-                    arc = os.path.join("locusforge", os.path.relpath(full, pkg_root))
-                    zf.write(full, arc)
+                    zf.write(full, os.path.join("locusforge", os.path.relpath(full, pkg_root)))
+    target = f"{shared_dir(spark)}/locusforge-{uuid.uuid4().hex[:8]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusforge.operators import sumstats as ss_ops
+from locusforge.session import path_exists
 from locusforge.sources.tables import GWAS_SUMSTATS
 
 LINEAGE = ["release", "loaded_at"]
@@ -36,12 +37,6 @@ TABLE_SCHEMA = T.StructType(
     + [T.StructField("release", T.IntegerType()), T.StructField("loaded_at", T.TimestampType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_table(spark: SparkSession, raw: DataFrame, table_path: str,
                 quarantine_path: str | None = None) -> None:
     """First load: the canonical table with lineage columns, partitioned by study_id."""
@@ -66,7 +61,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path
     ``staging_root`` must be unique to the stream (its checkpoint folder), so that a batch id
     names one delivery only."""
     staging = f"{staging_root}/batch={batch_id}"
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
         good, bad = ss_ops.split_quarantine(batch)
         if quarantine_path:
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")

@@ -108,25 +108,42 @@ def _close(a, b, rel: float, abs_: float) -> bool:
 
 def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str],
                         rel: float = 1e-9, abs_: float = 1e-9, columns: list[str] | None = None):
-    """Same key set, no repeated key, and equal values (floats within tolerance)."""
+    """Same key set, no repeated key, and equal values (floats within tolerance; NaN and NULL
+    are the same; infinities must be equal)."""
+    import numpy as np
+
     columns = columns or list(want.columns)
     assert set(columns) <= set(got.columns), f"missing columns {set(columns) - set(got.columns)}"
     g = got[columns].copy()
     w = want[columns].copy()
     assert not g.duplicated(subset=key).any(), "repeated key in result"
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
-    gi = {tuple(_norm(v) for v in row[key]): row for _, row in g.iterrows()}
+    for k in key:
+        g[k] = g[k].map(lambda v: repr(_norm(v)))
+        w[k] = w[k].map(lambda v: repr(_norm(v)))
+    m = g.merge(w, on=key, how="outer", suffixes=("_g", "_w"), indicator=True)
+    missing = m[m["_merge"] != "both"]
+    assert missing.empty, f"keys differ, first: {missing[key].head(5).values.tolist()}"
     bad = []
-    for _, row in w.iterrows():
-        k = tuple(_norm(v) for v in row[key])
-        assert k in gi, f"key {k} missing from result"
-        other = gi[k]
-        for c in columns:
-            if c in key:
-                continue
-            if not _close(_norm(other[c]), _norm(row[c]), rel, abs_):
-                bad.append((k, c, other[c], row[c]))
-    assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
+    for c in columns:
+        if c in key:
+            continue
+        a, b = m[f"{c}_g"], m[f"{c}_w"]
+        if a.dtype.kind in "fiub" and b.dtype.kind in "fiub":
+            x = a.to_numpy(dtype=float, na_value=np.nan)
+            y = b.to_numpy(dtype=float, na_value=np.nan)
+            both_nan = np.isnan(x) & np.isnan(y)
+            inf = np.isinf(x) | np.isinf(y)
+            close = np.isclose(x, y, rtol=rel, atol=abs_) & ~inf
+            ok = both_nan | close | (inf & (x == y))
+            idx = np.flatnonzero(~ok)
+        else:
+            idx = [i for i, (u, v) in enumerate(zip(a, b)) if not _close(_norm(u), _norm(v), rel, abs_)]
+        for i in list(idx)[:5]:
+            bad.append((m[key].iloc[i].tolist(), c, a.iloc[i], b.iloc[i]))
+        if len(idx):
+            bad.append(("count", c, len(idx)))
+    assert not bad, f"{len(bad)} mismatches, first: {bad[:6]}"
 
 
 def to_pandas(df) -> pd.DataFrame:
