@@ -265,27 +265,34 @@ def lead_ld(loci: DataFrame, panel: DataFrame, kb: int = 1000, max_variants: int
     """LD of each locus's lead with every panel variant within ``kb`` kilobases (lead included).
 
     No frequency filter. Keeps the ``max_variants`` nearest by distance then variant_id, and,
-    when ``min_r2`` > 0, only rows with R2 >= min_r2.
+    when ``min_r2`` > 0, only rows with R2 >= min_r2. The nearest-variant ranking runs on a
+    projection without dosages, and only when a count of panel variants per position block
+    shows that some window could hold more than ``max_variants``.
     """
+    span = kb * 1000
     leads = loci.select("locus_id", "lead_id").join(
-        panel.select(F.col("variant_id").alias("lead_id"), "chrom", F.col("pos").alias("lead_pos")),
-        "lead_id", "inner")
+        panel.select(F.col("variant_id").alias("lead_id"), "chrom", F.col("pos").alias("lead_pos"),
+                     F.col("dosages").alias("lead_dosages")), "lead_id", "inner")
     windows = leads.select("locus_id", "lead_id", "chrom", "lead_pos",
-                           (F.col("lead_pos") - kb * 1000).alias("start"),
-                           (F.col("lead_pos") + kb * 1000).alias("end"))
+                           (F.col("lead_pos") - span).alias("start"),
+                           (F.col("lead_pos") + span).alias("end"))
     pts = range_join(panel.select("variant_id", "chrom", "pos", "dosages"), windows,
                      window_cols=["locus_id", "lead_id", "lead_pos"])
     if max_variants is not None:
-        from pyspark.sql import Window
-        w = Window.partitionBy("locus_id").orderBy(F.abs(F.col("pos") - F.col("lead_pos")),
-                                                   "variant_id")
-        pts = pts.withColumn("_rank", F.row_number().over(w)).where(
-            F.col("_rank") <= max_variants).drop("_rank")
-    lead_dos = panel.select(F.col("variant_id").alias("lead_id"),
-                            F.col("dosages").alias("lead_dosages"))
-    lead_dos = lead_dos.join(loci.select("lead_id").distinct(), "lead_id", "left_semi")
-    pts = pts.join(lead_dos, "lead_id", "inner")
-    base = pts.select("locus_id", "variant_id", "lead_id", "dosages", "lead_dosages")
+        blocks = panel.select("chrom", F.floor(F.col("pos") / span).cast("bigint").alias("blk"))
+        if _most_partners(blocks, 1) > max_variants:
+            w = Window.partitionBy("locus_id").orderBy(
+                F.abs(F.col("pos") - F.col("lead_pos")), "variant_id")
+            nearest = (pts.select("locus_id", "variant_id", "pos", "lead_pos")
+                       .withColumn("_rank", F.row_number().over(w))
+                       .where(F.col("_rank") <= max_variants))
+            pts = pts.join(nearest.select("locus_id", "variant_id"), ["locus_id", "variant_id"],
+                           "left_semi")
+    n_people = panel.select(F.size("dosages")).first()
+    lead_dos = maybe_broadcast(leads.select("locus_id", "lead_dosages"),
+                               row_bytes=64 + (n_people[0] if n_people else 0))
+    base = pts.join(lead_dos, "locus_id").select("locus_id", "variant_id", "lead_id", "dosages",
+                                                  "lead_dosages")
     out_schema = T.StructType([base.schema["locus_id"], base.schema["variant_id"],
                                base.schema["lead_id"], T.StructField("r_lead", T.DoubleType())])
     r = base.mapInArrow(lambda it: pair_r_batches(it, "dosages", "lead_dosages", "r_lead"),
@@ -362,9 +369,10 @@ def pairwise_ld(variants: DataFrame, kb: int = 1000, min_r2: float = 0.2,
     ``variants`` holds (variant_id, chrom, pos, dosages) with alt-coded dosages. Positions are
     cut into blocks of kb*1000 / ``blocks_per_window`` bases; a pair within the window lies in
     two blocks at most ``blocks_per_window`` apart, so each block pair is one grouped Arrow call
-    and no task ever holds more than two blocks. ``max_variants`` keeps, for each variant, its
-    nearest partners by distance then id; the ranking only runs when a position count shows
-    that some variant could have more partners than that.
+    and no task ever holds more than two blocks. ``max_variants`` caps each variant's partners:
+    a pair stays when it is among the ``max_variants`` nearest (by distance, then id) of both
+    its variants. The ranking only runs when a position count shows that some variant could
+    have more partners than that.
     """
     span = kb * 1000
     width = max(span // blocks_per_window, 1)
@@ -386,8 +394,11 @@ def pairwise_ld(variants: DataFrame, kb: int = 1000, min_r2: float = 0.2,
         w = Window.partitionBy("v").orderBy("dist", "o")
         ranked = ends.withColumn("_rank", F.row_number().over(w)).where(
             F.col("_rank") <= max_variants)
-        kept = ranked.select(F.least("v", "o").alias("id_a"), F.greatest("v", "o").alias("id_b"))
-        pairs = pairs.join(kept.distinct(), ["id_a", "id_b"], "left_semi")
+        # A pair stays when it is among the nearest of both its variants, so no variant keeps
+        # more than max_variants partners.
+        kept = (ranked.select(F.least("v", "o").alias("id_a"), F.greatest("v", "o").alias("id_b"))
+                .groupBy("id_a", "id_b").count().where(F.col("count") == 2))
+        pairs = pairs.join(kept.select("id_a", "id_b"), ["id_a", "id_b"], "left_semi")
     return pairs.select("id_a", "id_b", "R2")
 
 

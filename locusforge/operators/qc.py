@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusforge.functions.stats import chi2_nlog10p, chi2_sf, dentist_t
+from locusforge.session import maybe_broadcast
 
 MODES = ("pipeline", "exp_score", "r_batch", "legacy", "per_variant")
 R2_THRESHOLD = 0.6
@@ -40,7 +41,8 @@ def with_lead_context(lv_ld: DataFrame, loci: DataFrame) -> DataFrame:
     lead itself is not a locus variant.
     """
     w = Window.partitionBy("locus_id")
-    df = lv_ld.join(F.broadcast(loci.select("locus_id", "lead_id")), "locus_id", "left")
+    df = lv_ld.join(maybe_broadcast(loci.select("locus_id", "lead_id"), row_bytes=96),
+                    "locus_id", "left")
     is_lead = F.col("variant_id") == F.col("lead_id")
     df = df.withColumn("is_lead", F.coalesce(is_lead, F.lit(False)))
     df = df.withColumn("lead_matched", F.max("is_lead").over(w))

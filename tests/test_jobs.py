@@ -39,3 +39,42 @@ def test_flip_scenarios_mark_exactly_the_flipped_rows(spark, sf001):
     per = df.groupBy("scenario", "locus_id").agg(F.count_if("ExpectedOutlier").alias("n"))
     assert per.where((F.col("scenario") == "flip1") & (F.col("n") != 1)).count() == 0
     assert per.where((F.col("scenario") == "flip2") & (F.col("n") < 1)).count() == 0
+
+
+def test_lead_ld_cap_keeps_the_nearest_variants(spark, sf001):
+    from locusforge.operators import ld as ld_ops
+    from locusforge.plans.workflow import Workflow
+
+    wf = Workflow(spark, sf001)
+    full = (ld_ops.lead_ld(wf.loci, wf.panel)
+            .join(wf.panel.select("variant_id", "pos"), "variant_id")
+            .join(wf.loci.select("locus_id", F.col("pos").alias("lead_pos")), "locus_id")
+            .toPandas())
+    capped = ld_ops.lead_ld(wf.loci, wf.panel, max_variants=7).toPandas()
+    assert len(capped) > 0
+    for locus, g in full.groupby("locus_id"):
+        g = g.assign(d=(g["pos"] - g["lead_pos"]).abs()).sort_values(["d", "variant_id"])
+        assert set(capped.loc[capped["locus_id"] == locus, "variant_id"]) == set(g["variant_id"][:7])
+
+
+def test_pairwise_ld_cap_against_brute_force(spark, sf001):
+    from locusforge.operators import ld as ld_ops
+    from locusforge.plans.workflow import Workflow
+
+    wf = Workflow(spark, sf001)
+    subset = wf.panel.join(wf.locus_variants.select("variant_id").distinct(), "variant_id",
+                           "left_semi").select("variant_id", "chrom", "pos", "dosages")
+    pos = dict(subset.select("variant_id", "pos").toPandas().values)
+    full = ld_ops.pairwise_ld(subset, kb=1000, min_r2=0.0, max_variants=None).toPandas()
+    k = 5
+    capped = ld_ops.pairwise_ld(subset, kb=1000, min_r2=0.0, max_variants=k).toPandas()
+    partners = {}
+    for a, b in zip(full["id_a"], full["id_b"]):
+        partners.setdefault(a, []).append(b)
+        partners.setdefault(b, []).append(a)
+    near = {v: set(sorted(ps, key=lambda o: (abs(pos[o] - pos[v]), o))[:k])
+            for v, ps in partners.items()}
+    want = {(a, b) for a, b in zip(full["id_a"], full["id_b"]) if b in near[a] and a in near[b]}
+    assert set(zip(capped["id_a"], capped["id_b"])) == want
+    per = capped["id_a"].value_counts().add(capped["id_b"].value_counts(), fill_value=0)
+    assert per.max() <= k
