@@ -563,3 +563,39 @@ WRITE_LOCUS_TABLES_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCU
 SELECT locus_id, variant_id, idx + 1 AS file_line, t_dentist_s,
        CASE WHEN nlog10p_dentist_s > 1e-4 AND R2 > 0.6 THEN 1 ELSE 0 END AS dentist_outlier
 FROM qc"""
+
+# Each locus's LD matrix as row arrays in idx order.
+LD_ROWS_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, PANEL_CTE, LOCUS_VARIANTS_CTE) + f""",
+mem AS (
+  SELECT v.locus_id, v.variant_id, v.idx, p.dosages FROM locus_variants v JOIN panel p USING (variant_id)
+),
+pairs AS (
+  SELECT a.locus_id, a.idx, a.variant_id, b.idx AS idx_b,
+         CASE WHEN a.variant_id = b.variant_id AND r IS NOT NULL THEN 1.0 ELSE r END AS r
+  FROM mem a JOIN mem b ON a.locus_id = b.locus_id,
+       LATERAL (SELECT {_pearson('a.dosages', 'b.dosages')} AS r)
+)
+SELECT locus_id, idx, variant_id, list(r ORDER BY idx_b) AS r
+FROM pairs GROUP BY locus_id, idx, variant_id"""
+
+# Store LD cut to the variants shared with the study's sumstats: p x p rows, absent pairs 0.
+SUBSET_LD_SQL = _with(CANONICAL_SUMSTATS_CTE, LOCI_CTE, STORE_MEMBERS_CTE) + """,
+shared AS (
+  SELECT l.locus_id, s.variant_id
+  FROM sumstats s JOIN loci l
+    ON s.study_id = l.study_id AND s.chrom = l.chrom AND s.pos BETWEEN l.start AND l."end"
+  INTERSECT
+  SELECT locus_id, variant_id FROM members
+),
+m AS (SELECT DISTINCT m.locus_id, m.variant_id, m.idx FROM members m
+      JOIN shared USING (locus_id, variant_id)),
+stored AS (
+  SELECT a.locus_id, a.variant_id AS id_a, b.variant_id AS id_b, s.r
+  FROM ld_store s JOIN m a ON a.idx = s.i JOIN m b ON b.idx = s.j AND b.locus_id = a.locus_id
+  WHERE s.i < s.j
+),
+both_orders AS (SELECT * FROM stored UNION ALL SELECT locus_id, id_b, id_a, r FROM stored)
+SELECT a.locus_id, a.variant_id AS id_a, b.variant_id AS id_b,
+       CASE WHEN a.variant_id = b.variant_id THEN 1.0 ELSE coalesce(o.r, 0.0) END AS r
+FROM shared a JOIN shared b ON a.locus_id = b.locus_id
+LEFT JOIN both_orders o ON o.locus_id = a.locus_id AND o.id_a = a.variant_id AND o.id_b = b.variant_id"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import _norm, assert_frames_match, run_sql, to_pandas
+from helpers import _norm, assert_frames_match, run_sql, to_pandas
 from locusforge.plans import (finemap_jobs, io_jobs, jobs, jobs_sql, ld_store_jobs,
                               sensitivity_jobs)
 
@@ -48,6 +48,8 @@ CASES = [
     ("finite_report", ["locus_id"], None),
     ("study_qc_summary", ["study_id"], None),
     ("write_locus_tables", ["locus_id", "variant_id"], None),
+    ("ld_rows", ["locus_id", "idx"], None),
+    ("subset_ld", ["locus_id", "id_a", "id_b"], None),
 ]
 
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match
+from helpers import assert_frames_match
 from locusforge.operators import sumstats as ss_ops
 from locusforge.sources.tables import read_table
 from locusforge.streaming import upsert
