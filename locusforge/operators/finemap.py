@@ -287,15 +287,25 @@ def fit_status(loci: DataFrame, fits: DataFrame) -> DataFrame:
             .withColumn("status", F.coalesce("status", F.lit("skipped: no variants"))))
 
 
-def single_effect_pip(lv: DataFrame, loci: DataFrame, ssq: float = 0.2) -> DataFrame:
-    """PIPs of one effect with fixed prior variance and no LD, normalised within each locus."""
+def single_effect_pip(lv: DataFrame, loci: DataFrame, ssq: float = 0.2,
+                      prior: str | None = None) -> DataFrame:
+    """PIPs of one effect with fixed prior variance and no LD, normalised within each locus.
+
+    ``prior`` names a column of prior weights (normalised within the locus); without it every
+    variant of a locus has prior 1/p.
+    """
     df = lv.where(F.col("z").isNotNull()).join(loci.select("locus_id", "n_sample"), "locus_id")
     df = df.where(F.col("n_sample").isNotNull())
     omega = F.col("n_sample") + 1.0 / ssq
     lbf = (F.col("n_sample") * F.col("z") * F.col("z")) / (2.0 * omega) - 0.5 * F.log(omega * ssq)
     w = Window.partitionBy("locus_id")
-    df = df.withColumn("lbf", lbf).withColumn("_p", F.count("*").over(w))
-    df = df.withColumn("_lp", F.col("lbf") - F.log(F.col("_p").cast("double")))
+    df = df.withColumn("lbf", lbf)
+    if prior is None:
+        df = df.withColumn("_p", F.count("*").over(w))
+        df = df.withColumn("_lp", F.col("lbf") - F.log(F.col("_p").cast("double")))
+    else:
+        log_prior = F.log(F.col(prior)) - F.log(F.sum(prior).over(w))
+        df = df.withColumn("_lp", F.col("lbf") + log_prior)
     df = df.withColumn("_m", F.max("_lp").over(w))
     df = df.withColumn("_e", F.exp(F.col("_lp") - F.col("_m")))
     return df.select("locus_id", "variant_id", "lbf",

@@ -412,6 +412,24 @@ def _most_partners(base: DataFrame, reach: int) -> int:
     return int(bound or 0)
 
 
+def pair_ld(pairs: DataFrame, panel: DataFrame) -> DataFrame:
+    """R2 (and signed r) for a named list of pairs (id_a, id_b) of panel variants, each pair
+    computed from the two dosage vectors in an Arrow batch; pairs with a variant missing from
+    the panel are dropped."""
+    dos = panel.select("variant_id", "dosages")
+    both = (pairs.select("id_a", "id_b").distinct()
+            .join(dos.select(F.col("variant_id").alias("id_a"), F.col("dosages").alias("da")),
+                  "id_a")
+            .join(dos.select(F.col("variant_id").alias("id_b"), F.col("dosages").alias("db")),
+                  "id_b"))
+    schema = T.StructType([T.StructField("id_b", T.StringType()),
+                           T.StructField("id_a", T.StringType()),
+                           T.StructField("r", T.DoubleType())])
+    r = both.select("id_b", "id_a", "da", "db").mapInArrow(
+        lambda it: pair_r_batches(it, "da", "db", "r"), schema)
+    return r.select("id_a", "id_b", "r", (F.col("r") * F.col("r")).alias("R2"))
+
+
 def filter_lead_pairs(pairs: DataFrame, loci: DataFrame) -> DataFrame:
     """Pairs with a locus's lead on either side; ``variant_id`` names the other side."""
     lead = maybe_broadcast(loci.select("locus_id", "lead_id"), row_bytes=96)

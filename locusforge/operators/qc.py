@@ -31,6 +31,9 @@ from locusforge.functions.stats import chi2_nlog10p, chi2_sf, dentist_t
 from locusforge.session import maybe_broadcast
 
 MODES = ("pipeline", "exp_score", "r_batch", "legacy", "per_variant")
+# Flag limit of each mode: on the score, except ``legacy``, which compares t itself.
+DEFAULT_LIMITS = {"pipeline": 1e-4, "exp_score": 1.0, "r_batch": 1e-4, "legacy": 1e-4,
+                  "per_variant": 4.0}
 R2_THRESHOLD = 0.6
 
 
@@ -52,10 +55,12 @@ def with_lead_context(lv_ld: DataFrame, loci: DataFrame) -> DataFrame:
     return df.withColumn("r_mean", F.avg("R2").over(w))
 
 
-def dentist(ctx: DataFrame, mode: str = "pipeline", r2_threshold: float = R2_THRESHOLD) -> DataFrame:
+def dentist(ctx: DataFrame, mode: str = "pipeline", r2_threshold: float = R2_THRESHOLD,
+            threshold: float | None = None) -> DataFrame:
     """DENTIST-S columns for one mode over :func:`with_lead_context` output.
 
     Adds ``r`` (the r the mode uses), ``t_dentist_s``, ``score`` and ``dentist_outlier``.
+    ``threshold`` replaces the mode's own limit (on the score, or on t in ``legacy``).
     """
     if mode not in MODES:
         raise ValueError(f"unknown DENTIST-S mode {mode!r}; expected one of {MODES}")
@@ -79,16 +84,11 @@ def dentist(ctx: DataFrame, mode: str = "pipeline", r2_threshold: float = R2_THR
         score = F.lit(None).cast("double")
     df = df.withColumn("score", score)
     r2_ok = F.col("R2") > r2_threshold
-    if mode == "pipeline":
-        hit = (F.col("score") > 1e-4) & r2_ok
-    elif mode == "per_variant":
-        hit = (F.col("score") > 4.0) & r2_ok
-    elif mode == "exp_score":
-        hit = (F.col("score") > 1.0) & r2_ok
-    elif mode == "r_batch":
-        hit = (F.col("score") > 1e-4) & r2_ok
+    limit = threshold if threshold is not None else DEFAULT_LIMITS[mode]
+    if mode == "legacy":
+        hit = (tc < limit) & r2_ok
     else:
-        hit = (tc < 1e-4) & r2_ok
+        hit = (F.col("score") > limit) & r2_ok
     return df.withColumn("dentist_outlier", F.when(hit, 1).otherwise(0).cast("int"))
 
 

@@ -78,3 +78,19 @@ def test_pairwise_ld_cap_against_brute_force(spark, sf001):
     assert set(zip(capped["id_a"], capped["id_b"])) == want
     per = capped["id_a"].value_counts().add(capped["id_b"].value_counts(), fill_value=0)
     assert per.max() <= k
+
+
+def test_named_pairs_agree_with_the_banded_search(spark, sf001):
+    from locusforge.operators import ld as ld_ops
+    from locusforge.plans.workflow import Workflow
+
+    wf = Workflow(spark, sf001)
+    subset = wf.panel.join(wf.locus_variants.select("variant_id").distinct(), "variant_id",
+                           "left_semi").select("variant_id", "chrom", "pos", "dosages")
+    banded = ld_ops.pairwise_ld(subset, min_r2=0.0).toPandas()
+    named = ld_ops.pair_ld(spark.createDataFrame(banded[["id_a", "id_b"]].head(200)),
+                           wf.panel).toPandas()
+    want = {(a, b): r2 for a, b, r2 in banded[["id_a", "id_b", "R2"]].head(200).values}
+    got = {(a, b): r2 for a, b, r2 in named[["id_a", "id_b", "R2"]].values}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
