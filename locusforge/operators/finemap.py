@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from locusforge.operators.kernels import susie as K
 from locusforge.operators.qc import lower_median_by
+from locusforge.session import ship_package
 
 EFFECTS_SCHEMA = T.StructType([
     T.StructField("locus_id", T.StringType()),
@@ -253,9 +254,15 @@ def tolerant_inputs(ld_rows: DataFrame, lv: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _per_locus(inputs: DataFrame, func, schema: T.StructType, n_tasks: int | None = None) -> DataFrame:
+    """One grouped Arrow call per locus over ``n_tasks`` tasks, range-partitioned on the locus
+    key: boundaries are drawn so that tasks get equal numbers of rows, and since a locus has one
+    row per variant, the largest loci land in tasks of their own instead of sharing one by hash
+    collision. Adaptive execution does not coalesce an explicit repartition."""
     spark = inputs.sparkSession
+    ship_package(spark)
     n_tasks = n_tasks or max(int(spark.sparkContext.defaultParallelism) * 2, 1)
-    return inputs.repartition(n_tasks, "locus_id").groupBy("locus_id").applyInArrow(func, schema)
+    return (inputs.repartitionByRange(n_tasks, "locus_id").groupBy("locus_id")
+            .applyInArrow(func, schema))
 
 
 def susie_inf_fits(inputs: DataFrame, L: int = 10, method: str = "moments", est_ssq: bool = True,

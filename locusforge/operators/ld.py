@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusforge.operators.loci import range_join
-from locusforge.session import maybe_broadcast
+from locusforge.session import maybe_broadcast, ship_package
 
 DEFAULT_TILE = 512
 
@@ -213,6 +213,7 @@ def locus_members(lv: DataFrame, panel: DataFrame) -> DataFrame:
 
 def _tile_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     """Copy each member to every tile pair (ta <= tb) of its locus that involves its tile."""
+    ship_package(members.sparkSession)
     df = members.withColumn("_k", (F.floor((F.col("_size") - 1) / tile_size) + 1).cast("int"))
     df = df.withColumn("tile", (F.floor(F.col("idx") / tile_size)).cast("int"))
     df = df.withColumn("_u", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
@@ -221,11 +222,11 @@ def _tile_pairs(members: DataFrame, tile_size: int) -> DataFrame:
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition compute-heavy groups over a fixed number of tasks (the shuffle partition
-    count), which adaptive execution will not coalesce: their bytes are small but each group
-    costs much CPU."""
+    """Range-partition compute-heavy groups over a fixed number of tasks (the shuffle partition
+    count): equal rows per task, so heavy groups do not share a task by hash collision, and
+    adaptive execution does not coalesce them (their bytes are small, their CPU cost large)."""
     n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    return df.repartition(n, *keys)
+    return df.repartitionByRange(n, *keys)
 
 
 def ld_matrix(members: DataFrame, tile_size: int = DEFAULT_TILE) -> DataFrame:
@@ -270,6 +271,7 @@ def lead_ld(loci: DataFrame, panel: DataFrame, kb: int = 1000, max_variants: int
     shows that some window could hold more than ``max_variants``.
     """
     span = kb * 1000
+    ship_package(loci.sparkSession)
     leads = loci.select("locus_id", "lead_id").join(
         panel.select(F.col("variant_id").alias("lead_id"), "chrom", F.col("pos").alias("lead_pos"),
                      F.col("dosages").alias("lead_dosages")), "lead_id", "inner")
@@ -375,6 +377,7 @@ def pairwise_ld(variants: DataFrame, kb: int = 1000, min_r2: float = 0.2,
     have more partners than that.
     """
     span = kb * 1000
+    ship_package(variants.sparkSession)
     width = max(span // blocks_per_window, 1)
     m = -(-span // width)
     base = variants.select("variant_id", "chrom", "pos", "dosages").withColumn(
@@ -416,6 +419,7 @@ def pair_ld(pairs: DataFrame, panel: DataFrame) -> DataFrame:
     """R2 (and signed r) for a named list of pairs (id_a, id_b) of panel variants, each pair
     computed from the two dosage vectors in an Arrow batch; pairs with a variant missing from
     the panel are dropped."""
+    ship_package(panel.sparkSession)
     dos = panel.select("variant_id", "dosages")
     both = (pairs.select("id_a", "id_b").distinct()
             .join(dos.select(F.col("variant_id").alias("id_a"), F.col("dosages").alias("da")),

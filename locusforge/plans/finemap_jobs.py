@@ -177,14 +177,14 @@ def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str,
     elif method == "CARMA":
         qc = fm.carma_fits(fmp.inputs()).where(F.col("variant_id").isNotNull()).select(
             "locus_id", "variant_id", "idx", F.col("outlier").cast("int").alias("carma_outlier"))
+    run = "r" + uuid.uuid4().hex[:12]
     if qc is not None:
         qc_schema = qc.schema
-        qc.write.mode("overwrite").partitionBy("locus_id").parquet(f"{out_path}/qc")
+        qc.write.mode("errorifexists").partitionBy("locus_id").parquet(f"{out_path}/qc/run={run}")
 
     # Each run writes its results and then its status under its own run folder; a run counts
     # only once its status exists, so a stop between the two writes leaves nothing half-done,
     # and loci already fitted by a counted run are not refitted.
-    run = "r" + uuid.uuid4().hex[:12]
     status_root = f"{out_path}/status"
     todo = wf.loci
     if path_exists(spark, status_root):
@@ -195,9 +195,9 @@ def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str,
     _, _, dd = fmp.sets(eff)
     wide = fm.wide_results(fmp.lv, eff, dd, L_EFFECTS)
     wide_schema = wide.schema
-    wide.write.mode("overwrite").partitionBy("locus_id").parquet(
+    wide.write.mode("errorifexists").partitionBy("locus_id").parquet(
         f"{out_path}/results/run={run}")
-    fm.fit_status(todo, fits).write.mode("overwrite").parquet(f"{status_root}/run={run}")
+    fm.fit_status(todo, fits).write.mode("errorifexists").parquet(f"{status_root}/run={run}")
     run_field = T.StructField("run", T.StringType())
     status = spark.read.schema(T.StructType([
         T.StructField("locus_id", T.StringType()), T.StructField("study_id", T.StringType()),
@@ -207,8 +207,8 @@ def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str,
                .join(status.select("run").distinct(), "run", "left_semi")
                .select(*wide_schema.fieldNames()))
     return {"results": results, "status": status,
-            "qc": spark.read.schema(qc_schema).parquet(f"{out_path}/qc") if qc is not None
-            else None}
+            "qc": spark.read.schema(qc_schema).parquet(f"{out_path}/qc/run={run}")
+            if qc is not None else None}
 
 
 def finemap_from_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +271,7 @@ def run_finemap_loci_susie_rss(spark: SparkSession, data_dir: str, out_path: str
                                     fmp.wf.locus_variants, flags)
     sinks.write_locus_tables(report, f"{out_path}/reports", order_by=["CredibleSet", "report_rank"],
                              columns=list(REPORT_FILE_TYPES))
-    fm.fit_status(fmp.wf.loci, fits).write.mode("overwrite").parquet(f"{out_path}/status")
+    fm.fit_status(fmp.wf.loci, fits).write.mode("errorifexists").parquet(f"{out_path}/status")
     return {"reports": tx.read_locus_tables(spark, f"{out_path}/reports", REPORT_FILE_TYPES),
             "status": spark.read.parquet(f"{out_path}/status")}
 

@@ -167,13 +167,13 @@ def run_qc_loci_from_panel(spark: SparkSession, data_dir: str, out_path: str,
     wf = Workflow(spark, data_dir)
     table = qc_ops.qc_table(wf.lead_context, mode)
     schema = table.schema
-    table.write.mode("overwrite").parquet(f"{out_path}/qc")
+    table.write.mode("errorifexists").parquet(f"{out_path}/qc")
     qc = spark.read.schema(schema).parquet(f"{out_path}/qc")
     sinks.write_locus_tables(qc, f"{out_path}/files", order_by=["idx"])
-    qc_ops.lead_ld_flags(qc).write.mode("overwrite").parquet(f"{out_path}/flags")
-    qc_ops.lead_status(wf.loci, wf.locus_variants).write.mode("overwrite").parquet(
+    qc_ops.lead_ld_flags(qc).write.mode("errorifexists").parquet(f"{out_path}/flags")
+    qc_ops.lead_status(wf.loci, wf.locus_variants).write.mode("errorifexists").parquet(
         f"{out_path}/status")
-    qc_ops.outlier_counts(qc).write.mode("overwrite").parquet(f"{out_path}/outliers")
+    qc_ops.outlier_counts(qc).write.mode("errorifexists").parquet(f"{out_path}/outliers")
     return {name: spark.read.parquet(f"{out_path}/{name}")
             for name in ("qc", "flags", "status", "outliers")}
 

@@ -105,6 +105,9 @@ def read_plink_panel(spark: SparkSession, prefix: str, fam_path: str | None = No
     in ``.fam`` order. A ``.bim`` ID of the form chrom:pos:ref:alt gives ref and alt; otherwise
     ref is A2 and alt is A1.
     """
+    from locusforge.session import ship_package
+
+    ship_package(spark)
     bim = read_bim(spark, f"{prefix}.bim")
     sizes = bim.groupBy("bed_path").agg(F.count("*").alias("n"))
     if fam_path:

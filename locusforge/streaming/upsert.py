@@ -1,24 +1,31 @@
-"""Upsert newly delivered summary statistics into the stored canonical table.
+"""Upsert newly delivered summary statistics into a stored canonical table, append-only.
 
 Deliveries land as Parquet files (raw harmonised layout) in an incoming folder. A Structured
-Streaming query picks up new files, and each micro-batch is merged into the canonical table by
-:func:`merge_batch`, so late corrections (a later release, or a later load of the same release)
-replace older rows of the same (study_id, variant_id).
-
-The stored table keeps ``release`` and ``loaded_at`` beside the canonical columns, so a merge
-applies exactly the tie rules of a full ingest; merging any split of the rows in any order gives
-the full ingest's table. The table is partitioned by study_id, and a batch rewrites only the
-studies it touches.
-
-Crash safety. A batch first writes its merged studies to ``staging/batch=<id>`` under the
-stream's checkpoint folder, then swaps those study partitions into the table.
-The streaming checkpoint replays an unfinished batch with the same id after a restart: if its
-staging copy is complete it is swapped in again, otherwise the merge is recomputed from the
-untouched table. Replaying a finished batch, or merging the same rows twice, changes nothing.
+Streaming query picks up new files, and each micro-batch is merged by :func:`merge_batch`.
+
+The table is a folder of deliveries, ``part=<delivery>/study_id=<study>/*.parquet``, each
+holding the per-key winners of one delivery together with ``release`` and ``loaded_at``.
+Reading the table (:func:`read_table`) takes, for every (study_id, variant_id), the winner over
+all deliveries by the same rule as a full ingest (greatest release, then loaded_at; exact copies
+are one row), so any split of the rows, merged in any order, reads back as the full ingest's
+table: late corrections replace older rows of the same key.
+
+Nothing is rewritten or deleted, which makes the merge safe to replay:
+
+* a batch whose delivery folder is complete (``_SUCCESS``) is skipped when replayed;
+* if a stop left an incomplete folder, the replay writes a fresh attempt folder; the rows of the
+  incomplete one are copies of delivered rows and collapse when read;
+* merging the same rows again under another batch changes nothing for the same reason.
+
+A table with many deliveries can be folded into one with :func:`compact`, written to a new
+folder. Rows without a chromosome never enter the table; they go to the quarantine folder.
 """
 
 from __future__ import annotations
 
+import uuid
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,48 +41,75 @@ TABLE_SCHEMA = T.StructType(
     + [T.StructField("pos", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in ["ref", "alt"]]
     + [T.StructField(c, T.DoubleType()) for c in ["maf", "p", "beta", "se", "z"]]
-    + [T.StructField("release", T.IntegerType()), T.StructField("loaded_at", T.TimestampType())])
+    + [T.StructField("release", T.IntegerType()), T.StructField("loaded_at", T.TimestampType()),
+       T.StructField("part", T.StringType())])
+
+
+def _complete(spark: SparkSession, prefix: str) -> bool:
+    """Whether some attempt folder ``<prefix>*`` holds a completion marker."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{prefix}*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def _write_once(spark: SparkSession, df: DataFrame, prefix: str,
+                partition_by: str | None = None) -> None:
+    """Write ``df`` under ``prefix`` unless a complete attempt exists; an incomplete one is left
+    as it is and a fresh attempt folder is written beside it."""
+    if _complete(spark, prefix):
+        return
+    target = prefix if not path_exists(spark, prefix) else f"{prefix}-{uuid.uuid4().hex[:8]}"
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(target)
+
+
+def _winners(good: DataFrame) -> DataFrame:
+    return ss_ops.latest_per_key(ss_ops.key_sumstats(good)).withColumn(
+        "z", ss_ops.z_score(F.col("beta"), F.col("se"))).select(*TABLE_COLUMNS)
+
+
+def _sorted(df: DataFrame) -> DataFrame:
+    """Range-partition by study and position so files are position-sorted within a study and
+    a hot study spreads over many writer tasks."""
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return df.repartitionByRange(n, "study_id", "chrom", "pos").sortWithinPartitions(
+        "study_id", "chrom", "pos")
 
 
 def write_table(spark: SparkSession, raw: DataFrame, table_path: str,
                 quarantine_path: str | None = None) -> None:
-    """First load: the canonical table with lineage columns, partitioned by study_id."""
+    """First load of a table: the winners of ``raw`` as its initial delivery."""
     good, bad = ss_ops.split_quarantine(raw)
-    table = ss_ops.ingest_sumstats(good, keep_lineage_columns=True)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    (table.repartitionByRange(n, "study_id", "chrom", "pos").sortWithinPartitions(
-        "study_id", "chrom", "pos").write.mode("overwrite").partitionBy("study_id")
-     .parquet(table_path))
+    _write_once(spark, _sorted(_winners(good)), f"{table_path}/part=initial", "study_id")
     if quarantine_path:
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/initial")
+        _write_once(spark, bad, f"{quarantine_path}/initial")
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
-                staging_root: str, quarantine_path: str | None = None) -> None:
-    """Merge one delivery of raw rows into the table at ``table_path`` (see module notes).
-
-    ``staging_root`` must be unique to the stream (its checkpoint folder), so that a batch id
-    names one delivery only."""
-    staging = f"{staging_root}/batch={batch_id}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        good, bad = ss_ops.split_quarantine(batch)
-        if quarantine_path:
-            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        incoming = ss_ops.latest_per_key(ss_ops.key_sumstats(good)).withColumn(
-            "z", ss_ops.z_score(F.col("beta"), F.col("se"))).select(*TABLE_COLUMNS)
-        touched = incoming.select("study_id").distinct()
-        current = read_table(spark, table_path).join(touched, "study_id", "left_semi")
-        both = current.unionByName(incoming)
-        merged = ss_ops.latest_per_key(both).withColumn(
-            "z", ss_ops.z_score(F.col("beta"), F.col("se"))).select(*TABLE_COLUMNS)
-        merged.write.mode("overwrite").partitionBy("study_id").parquet(staging)
-    staged = read_table(spark, staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("study_id").parquet(table_path))
+    """The canonical table: per key, the winner over every delivery (with lineage columns)."""
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(table_path).drop("part")
+    return ss_ops.latest_per_key(rows).withColumn(
+        "z", ss_ops.z_score(F.col("beta"), F.col("se"))).select(*TABLE_COLUMNS)
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, delivery: str, table_path: str,
+                quarantine_path: str | None = None) -> None:
+    """Merge one delivery of raw rows into the table at ``table_path``: its per-key winners
+    are added as delivery ``delivery`` (a name unique to this delivery); replays are skipped."""
+    good, bad = ss_ops.split_quarantine(batch)
+    if quarantine_path:
+        _write_once(spark, bad, f"{quarantine_path}/{delivery}")
+    _write_once(spark, _sorted(_winners(good)), f"{table_path}/part={delivery}", "study_id")
+
+
+def compact(spark: SparkSession, table_path: str, out_path: str) -> None:
+    """Fold every delivery of a table into one, written as a new table at ``out_path``."""
+    _write_once(spark, _sorted(read_table(spark, table_path)), f"{out_path}/part=initial",
+                "study_id")
 
 
 def run_upsert_stream(spark: SparkSession, incoming_path: str, table_path: str,
@@ -84,15 +118,17 @@ def run_upsert_stream(spark: SparkSession, incoming_path: str, table_path: str,
     """Merge every delivery file not yet merged, then stop (``availableNow``).
 
     ``checkpoint_path`` must be on the shared file system; it records which files each batch
-    holds, so a restart replays an unfinished batch with the same files and id.
+    holds, so a restart replays an unfinished batch with the same files and id. Deliveries are
+    named by the stream (a hash of its checkpoint folder) and the batch id.
     """
+    stream_key = f"s{zlib.crc32(checkpoint_path.rstrip('/').encode()):08x}"
     reader = spark.readStream.schema(GWAS_SUMSTATS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(incoming_path)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: merge_batch(
-                 spark, df, batch_id, table_path, f"{checkpoint_path}/staging", quarantine_path))
+                 spark, df, f"{stream_key}-b{batch_id:010d}", table_path, quarantine_path))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True)
              .start())

@@ -55,11 +55,30 @@ def test_replay_and_repeated_batches_change_nothing(spark, sf001):
     assert_frames_match(once, _full(spark, sf001), KEY)
 
 
-def test_a_batch_with_a_complete_staging_copy_is_swapped_in_as_staged(spark, sf001):
+def test_replayed_repeated_and_half_written_deliveries_change_nothing(spark, sf001):
     base = _stage(spark, sf001, "2025-06-01 00:00:00")
+    table = f"{base}/table"
     batch = spark.read.schema(read_table(spark, sf001, "gwas_sumstats").schema).parquet(
         f"{base}/incoming")
-    upsert.merge_batch(spark, batch, 0, f"{base}/table", f"{base}/staging")
-    # A replay of batch 0 after a stop reuses its staged merge, whatever it is handed.
-    upsert.merge_batch(spark, batch.where(F.lit(False)), 0, f"{base}/table", f"{base}/staging")
-    assert_frames_match(_table(spark, base), _full(spark, sf001), KEY)
+    upsert.merge_batch(spark, batch, "d1", table)
+    once = _table(spark, base)
+    assert_frames_match(once, _full(spark, sf001), KEY)
+    # A replay of d1 is skipped, whatever it is handed; the same rows as another delivery
+    # collapse with the first copy.
+    upsert.merge_batch(spark, batch.where(F.lit(False)), "d1", table)
+    upsert.merge_batch(spark, batch, "d2", table)
+    # A stop that left part of delivery d3 without its completion marker: the replay writes a
+    # fresh attempt beside it.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        upsert._winners(upsert.ss_ops.split_quarantine(batch)[0]).where(
+            F.col("study_id") < "STDY1005").write.partitionBy("study_id").parquet(f"{table}/part=d3")
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    upsert.merge_batch(spark, batch, "d3", table)
+    assert_frames_match(_table(spark, base), once, KEY)
+    upsert.compact(spark, table, f"{base}/compact")
+    compacted = upsert.read_table(spark, f"{base}/compact").select(
+        *ss_ops.SUMSTATS_COLUMNS).toPandas()
+    assert_frames_match(compacted, once, KEY)
