@@ -152,9 +152,11 @@ def _guarded(schema: T.StructType, body, needs_n: bool = True):
 
 def _susie_inf_body(L, method, est_ssq, est_sigmasq, est_tausq, maxiter, pip_tol):
     def body(locus, ids, idx, z, R, n):
-        fit = K.susie_inf(z, n, L=L, R=R, method=method, est_ssq=est_ssq,
+        # R is the LD matrix, or its eigenpairs as (V, n * eigenvalues).
+        spectral = dict(V=R[0], Dsq=R[1]) if isinstance(R, tuple) else dict(R=R)
+        fit = K.susie_inf(z, n, L=L, method=method, est_ssq=est_ssq,
                           est_sigmasq=est_sigmasq, est_tausq=est_tausq, maxiter=maxiter,
-                          PIP_tol=pip_tol)
+                          PIP_tol=pip_tol, **spectral)
         p = len(ids)
         eff = np.repeat(np.arange(1, L + 1, dtype=np.int32), p)
         rows = len(eff)
@@ -499,3 +501,52 @@ def carma_results(rows: DataFrame, fits: DataFrame) -> DataFrame:
         F.col("cm").cast("int").alias("CM"), F.col("outlier").cast("int").alias("CARMA_Outlier"))
     out = rows.join(f, ["locus_id", "variant_id"], "left")
     return out.withColumn("CS", F.coalesce(F.col("CS"), F.lit(0)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Fits from stored eigenpairs
+
+
+def _eigen_fit(L: int, method: str, maxiter: int, pip_tol: float):
+    def run(eig: pa.Table, zs: pa.Table) -> pa.Table:
+        locus = (zs.column("locus_id")[0].as_py() if zs.num_rows
+                 else eig.column("locus_id")[0].as_py())
+        try:
+            if eig.num_rows == 0 or zs.num_rows == 0:
+                return _status_table(EFFECTS_SCHEMA, locus, "skipped: no eigenpairs or no z")
+            zs = zs.take(pa.array(np.argsort(zs.column("idx").to_numpy(), kind="stable")))
+            eig = eig.take(pa.array(np.argsort(eig.column("k").to_numpy(), kind="stable")))
+            z = zs.column("z").to_numpy(zero_copy_only=False).astype(np.float64)
+            n = zs.column("n_sample")[0].as_py()
+            problem = _problem(z, np.zeros((1, 1)), n)
+            if problem:
+                return _status_table(EFFECTS_SCHEMA, locus, problem)
+            p = len(z)
+            vec = eig.column("vector").combine_chunks()
+            V = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, p).T
+            lam = eig.column("eigenvalue").to_numpy(zero_copy_only=False).astype(np.float64)
+            body = _susie_inf_body(L, method, True, True, True, maxiter, pip_tol)
+            ids = zs.column("variant_id").to_pylist()
+            idx = zs.column("idx").to_numpy().astype(np.int32)
+            return body(locus, ids, idx, z, (V, float(n) * lam), float(n))
+        except Exception as exc:  # a failed locus is reported, the others go on
+            return _status_table(EFFECTS_SCHEMA, locus, f"failed: {type(exc).__name__}: {exc}"[:500])
+    return run
+
+
+def susie_inf_from_eigen(eigen: DataFrame, lv: DataFrame, loci: DataFrame, L: int = 10,
+                         method: str = "moments", maxiter: int = 100,
+                         pip_tol: float = 1e-3) -> DataFrame:
+    """SuSiE-inf per locus from a stored eigenpair table (locus_id, k, eigenvalue, vector in idx
+    order) and the locus variants' z, without the LD matrix: the eigenpairs and z of a locus
+    meet in one cogrouped Arrow call."""
+    ship_package(eigen.sparkSession)
+    zs = lv.select("locus_id", "idx", "variant_id", "z").join(
+        loci.select("locus_id", "n_sample"), "locus_id", "left")
+    zs = zs.select(F.col("locus_id").alias("z_locus"), "locus_id", "idx", "variant_id", "z",
+                   "n_sample")
+    n = max(int(eigen.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return (eigen.select("locus_id", "k", "eigenvalue", "vector")
+            .repartitionByRange(n, "locus_id").groupBy("locus_id")
+            .cogroup(zs.repartitionByRange(n, "z_locus").groupBy("z_locus"))
+            .applyInArrow(_eigen_fit(L, method, maxiter, pip_tol), EFFECTS_SCHEMA))

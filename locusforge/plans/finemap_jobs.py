@@ -225,6 +225,33 @@ def finemap_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["results"].select(*RESULT_COLUMNS)
 
 
+def run_finemap_from_eigen(spark: SparkSession, data_dir: str, out_path: str,
+                           tolerant: bool = True) -> dict:
+    """Write every locus's LD eigenpairs once as a table under ``out_path``, then fit SuSiE-inf
+    from that table: refits (other priors, other variance methods) read the eigenpairs instead
+    of recomputing LD and decompositions."""
+    fmp = Finemap(Workflow(spark, data_dir), tolerant=tolerant)
+    eigen = fm.ld_eigen(fmp.inputs()).where(F.col("k").isNotNull())
+    schema = eigen.schema
+    eigen.write.mode("errorifexists").parquet(f"{out_path}/eigen")
+    stored = spark.read.schema(schema).parquet(f"{out_path}/eigen")
+    fits = checkpoint(fm.susie_inf_from_eigen(stored, fmp.lv, fmp.wf.loci, L=L_EFFECTS),
+                      "eigen-fits")
+    return {"eigen": stored, "fits": fits}
+
+
+def finemap_from_eigen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-variant combined results of SuSiE-inf fitted from the stored eigenpair table."""
+    out = run_finemap_from_eigen(spark, data_dir, scratch_path(spark, "finemap-eigen"))
+    eff = _effects(out["fits"])
+    per = fm.combine_effects(eff)
+    var = eff.groupBy("locus_id").agg(F.first("sigmasq").alias("sigmasq"),
+                                      F.first("tausq").alias("tausq"),
+                                      F.first("converged").alias("converged"))
+    return per.join(var, "locus_id").select("locus_id", "variant_id", "prob", "post_mean",
+                                            "sigmasq", "tausq", "converged")
+
+
 def finemap_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     wf = Workflow(spark, data_dir)
     res = finemap_from_panel(spark, data_dir)

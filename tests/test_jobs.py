@@ -94,3 +94,20 @@ def test_named_pairs_agree_with_the_banded_search(spark, sf001):
     got = {(a, b): r2 for a, b, r2 in named[["id_a", "id_b", "R2"]].values}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_fits_from_stored_eigenpairs_equal_fits_from_ld(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    from_eigen = finemap_jobs.run_finemap_from_eigen(spark, sf001, f"{out}/e")["fits"]
+    from locusforge.plans.workflow import Workflow
+
+    direct = finemap_jobs.Finemap(Workflow(spark, sf001), tolerant=True).fits()
+    a = from_eigen.where(F.col("effect").isNotNull()).select(
+        "locus_id", "effect", "variant_id", F.col("pip").alias("pa"))
+    b = direct.where(F.col("effect").isNotNull()).select(
+        "locus_id", "effect", "variant_id", F.col("pip").alias("pb"))
+    j = a.join(b, ["locus_id", "effect", "variant_id"], "full_outer")
+    assert j.count() == a.count() == b.count() > 0
+    assert j.where(F.abs(F.col("pa") - F.col("pb")) > 1e-6).count() == 0
