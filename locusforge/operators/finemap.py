@@ -256,15 +256,13 @@ def tolerant_inputs(ld_rows: DataFrame, lv: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _per_locus(inputs: DataFrame, func, schema: T.StructType, n_tasks: int | None = None) -> DataFrame:
-    """One grouped Arrow call per locus over ``n_tasks`` tasks, range-partitioned on the locus
-    key: boundaries are drawn so that tasks get equal numbers of rows, and since a locus has one
-    row per variant, the largest loci land in tasks of their own instead of sharing one by hash
-    collision. Adaptive execution does not coalesce an explicit repartition."""
+    """One grouped Arrow call per locus, hash-partitioned on the locus over ``n_tasks`` tasks
+    (four per core by default, so large loci rarely share a task and the scheduler evens out
+    the rest); adaptive execution does not coalesce an explicit repartition."""
     spark = inputs.sparkSession
     ship_package(spark)
-    n_tasks = n_tasks or max(int(spark.sparkContext.defaultParallelism) * 2, 1)
-    return (inputs.repartitionByRange(n_tasks, "locus_id").groupBy("locus_id")
-            .applyInArrow(func, schema))
+    n_tasks = n_tasks or max(int(spark.sparkContext.defaultParallelism) * 4, 1)
+    return inputs.repartition(n_tasks, "locus_id").groupBy("locus_id").applyInArrow(func, schema)
 
 
 def susie_inf_fits(inputs: DataFrame, L: int = 10, method: str = "moments", est_ssq: bool = True,
@@ -547,6 +545,6 @@ def susie_inf_from_eigen(eigen: DataFrame, lv: DataFrame, loci: DataFrame, L: in
                    "n_sample")
     n = max(int(eigen.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     return (eigen.select("locus_id", "k", "eigenvalue", "vector")
-            .repartitionByRange(n, "locus_id").groupBy("locus_id")
-            .cogroup(zs.repartitionByRange(n, "z_locus").groupBy("z_locus"))
+            .repartition(n, "locus_id").groupBy("locus_id")
+            .cogroup(zs.repartition(n, "z_locus").groupBy("z_locus"))
             .applyInArrow(_eigen_fit(L, method, maxiter, pip_tol), EFFECTS_SCHEMA))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusforge.operators.loci import range_join
-from locusforge.session import maybe_broadcast, ship_package
+from locusforge.session import DEFAULT_BROADCAST_BYTES, maybe_broadcast, ship_package
 
 DEFAULT_TILE = 512
 
@@ -222,11 +222,11 @@ def _tile_pairs(members: DataFrame, tile_size: int) -> DataFrame:
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range-partition compute-heavy groups over a fixed number of tasks (the shuffle partition
-    count): equal rows per task, so heavy groups do not share a task by hash collision, and
-    adaptive execution does not coalesce them (their bytes are small, their CPU cost large)."""
+    """Hash-partition compute-heavy groups over a fixed number of tasks (the shuffle partition
+    count), which adaptive execution will not coalesce: their bytes are small but each group
+    costs much CPU. Tile pairs are all of bounded size, so hashing balances them."""
     n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    return df.repartitionByRange(n, *keys)
+    return df.repartition(n, *keys)
 
 
 def ld_matrix(members: DataFrame, tile_size: int = DEFAULT_TILE) -> DataFrame:
@@ -290,9 +290,10 @@ def lead_ld(loci: DataFrame, panel: DataFrame, kb: int = 1000, max_variants: int
                        .where(F.col("_rank") <= max_variants))
             pts = pts.join(nearest.select("locus_id", "variant_id"), ["locus_id", "variant_id"],
                            "left_semi")
-    n_people = panel.select(F.size("dosages")).first()
-    lead_dos = maybe_broadcast(leads.select("locus_id", "lead_dosages"),
-                               row_bytes=64 + (n_people[0] if n_people else 0))
+    lead_dos = leads.select("locus_id", "lead_dosages")
+    n_leads, widest = lead_dos.agg(F.count("*"), F.max(F.size("lead_dosages"))).first()
+    if (n_leads or 0) * (64 + (widest or 0)) <= DEFAULT_BROADCAST_BYTES:
+        lead_dos = F.broadcast(lead_dos)
     base = pts.join(lead_dos, "locus_id").select("locus_id", "variant_id", "lead_id", "dosages",
                                                   "lead_dosages")
     out_schema = T.StructType([base.schema["locus_id"], base.schema["variant_id"],

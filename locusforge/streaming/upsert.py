@@ -73,11 +73,11 @@ def _winners(good: DataFrame) -> DataFrame:
 
 
 def _sorted(df: DataFrame) -> DataFrame:
-    """Range-partition by study and position so files are position-sorted within a study and
-    a hot study spreads over many writer tasks."""
+    """Spread rows over writer tasks by (study, chrom, 1 Mb bin) and sort each task by position,
+    so files are position-sorted within a study and a hot study uses many tasks."""
     n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    return df.repartitionByRange(n, "study_id", "chrom", "pos").sortWithinPartitions(
-        "study_id", "chrom", "pos")
+    return df.repartition(n, "study_id", "chrom", F.floor(F.col("pos") / 1_000_000)
+                          ).sortWithinPartitions("study_id", "chrom", "pos")
 
 
 def write_table(spark: SparkSession, raw: DataFrame, table_path: str,
