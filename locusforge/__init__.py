@@ -8,7 +8,7 @@ Subpackages:
     sources    readers and writers for the tables and text formats the workflow exchanges
     functions  column expressions (variant keys, chi-square tails, DENTIST-S statistics)
     operators  DataFrame -> DataFrame steps (ingest, range joins, LD, QC, credible sets, fits)
-    plans      whole jobs over a data folder, one function per published query
+    plans      whole jobs over a data folder, each (spark, data_dir) -> DataFrame
     streaming  incremental upsert of late summary-statistics deliveries
 """
 

@@ -1,7 +1,7 @@
-"""Jobs over a data folder: one function per published query, each ``(spark, data_dir)``.
+"""Jobs over a data folder: one function per job, each ``(spark, data_dir)``.
 
 Every job reads the whole input tables of ``data_dir`` and returns a DataFrame; jobs whose
-contract includes writing (ingest, per-locus files) write under the session's shared folder and
+purpose includes writing (ingest, per-locus files) write under the session's shared folder and
 return what they wrote, read back.
 """
 
