@@ -80,6 +80,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` (and its parents) if it is missing."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local folders can be listed from Python."""
     if path.startswith("file:"):
