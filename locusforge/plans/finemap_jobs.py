@@ -157,13 +157,14 @@ RESULT_COLUMNS = ["locus_id", "variant_id", "prob", "post_mean", "cs", "sigmasq"
 
 def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str,
                            outlier_method: str | None = "DENTIST",
-                           tolerant: bool = False) -> dict:
+                           tolerant: bool = False, dentist_mode: str = "pipeline") -> dict:
     """Panel LD, outlier QC and SuSiE-inf for every locus, written under ``out_path``.
 
     Writes ``qc`` (partitioned by locus), ``results`` (the wide table, partitioned by locus) and
     ``status`` (one row per locus per run). Loci already written as fitted are not refitted on
     a rerun; the result folder is appended to per locus, so a stop between loci loses nothing.
-    ``outlier_method`` picks the QC: "DENTIST" (DENTIST-S as the production job runs it),
+    ``outlier_method`` picks the QC: "DENTIST" (DENTIST-S in ``dentist_mode``: "pipeline" as
+    the production job runs it, "per_variant" for the statistic as the method defines it),
     "CARMA" (outliers of the CARMA search), anything else skips it. Outliers are reported and
     kept in the fit either way. ``tolerant`` leaves out variants with a missing z and reads
     undefined LD as 0 (see :class:`Finemap`) instead of failing their locus.
@@ -173,7 +174,7 @@ def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str,
     method = (outlier_method or "").upper()
     qc = None
     if method == "DENTIST":
-        qc = qc_ops.qc_table(wf.lead_context, "pipeline")
+        qc = qc_ops.qc_table(wf.lead_context, dentist_mode)
     elif method == "CARMA":
         qc = fm.carma_fits(fmp.inputs()).where(F.col("variant_id").isNotNull()).select(
             "locus_id", "variant_id", "idx", F.col("outlier").cast("int").alias("carma_outlier"))
