@@ -111,3 +111,18 @@ def test_fits_from_stored_eigenpairs_equal_fits_from_ld(spark, sf001):
     j = a.join(b, ["locus_id", "effect", "variant_id"], "full_outer")
     assert j.count() == a.count() == b.count() > 0
     assert j.where(F.abs(F.col("pa") - F.col("pb")) > 1e-6).count() == 0
+
+
+def test_ingest_counts_add_up_and_are_written(spark, sf001):
+    import tempfile
+
+    from locusforge.sources.sinks import write_sumstats_table
+    from locusforge.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sumstats"
+    res = write_sumstats_table(spark, read_table(spark, sf001, "gwas_sumstats"), out)
+    c = res["counts"]
+    assert c["read"] == c["kept"] + c["quarantined"] + c["collapsed"]
+    assert c["kept"] == res["table"].count() > 0
+    stored = dict(spark.read.parquet(f"{out}_counts").collect())
+    assert stored["read"] == c["read"] and stored["kept"] == c["kept"]
