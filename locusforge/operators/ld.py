@@ -129,7 +129,7 @@ def _block_inputs(table: pa.Table):
 def ld_pairs_block(table: pa.Table) -> pa.Table:
     """Arrow UDF: long (locus_id, id_a, id_b, r) rows of one tile pair, both orders."""
     locus = table.column("locus_id")[0].as_py()
-    ta, tb, idx, ids, sel_a, sel_b, r = _block_inputs(table)
+    ta, tb, _idx, ids, sel_a, sel_b, r = _block_inputs(table)
     ia, ib = ids[sel_a], ids[sel_b]
     na, nb = len(ia), len(ib)
     id_a = np.repeat(ia, nb)
