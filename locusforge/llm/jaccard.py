@@ -31,12 +31,11 @@ from pyspark.sql.window import Window
 from locusforge import session
 from locusforge.llm.hashing import (distinct_per_doc, doc_slices, mix, shingle_hashes, substring_hashes,
                                     text_buffers, token_bounds)
-from locusforge.llm.tables import connected_components, sum_over_tasks
+from locusforge.llm.tables import connected_components, filter_slots, key_filter, sum_over_tasks
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 SKETCH_BITS = 18
-FILTER_BITS = 20
 BLOCK_NODES = 256
 
 
@@ -197,9 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .groupBy("c", "x").agg(F.min("shingle").alias("shingle")).select("shingle"))
     lists = session.checkpoint(shared.join(kept, "shingle"), "lists")
 
-    wanted = spark.sparkContext.broadcast(sum_over_tasks(
-        lists.select("node").distinct(), 1 << FILTER_BITS,
-        lambda batch, total: np.add.at(total, buckets(mix(batch.column("node").to_numpy().view(np.uint64)), FILTER_BITS), 1)) > 0)
+    wanted = spark.sparkContext.broadcast(key_filter(lists, "node"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -208,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 shingles, owner = shingle_sets(part)
                 sizes = np.bincount(owner, minlength=part.num_rows)
                 keys = set_keys(shingles, owner, sizes)
-                mine = (sizes > 0) & wanted.value[buckets(mix(keys.view(np.uint64)), FILTER_BITS)]
+                mine = (sizes > 0) & wanted.value[filter_slots(keys)]
                 for i in np.flatnonzero(mine):
                     mine[i] = int(keys[i]) not in seen
                     seen.add(int(keys[i]))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusforge import session
+from locusforge.llm.hashing import mix
 
 BLOCK = 4096
 
@@ -69,11 +70,29 @@ def sum_over_tasks(rows: DataFrame, width: int,
     schema = "block int, sums array<double>"
     tasks = min(-(-width // BLOCK), 2 * rows.sparkSession.sparkContext.defaultParallelism)
     total = np.zeros(-(-width // BLOCK) * BLOCK)
-    for row in rows.mapInArrow(partial, schema).repartition(tasks, "block").mapInArrow(combine, schema).collect():
-        total[row.block * BLOCK:(row.block + 1) * BLOCK] = row.sums
+    summed = rows.mapInArrow(partial, schema).repartition(tasks, "block").mapInArrow(combine, schema).toArrow()
+    if len(summed):
+        total.reshape(-1, BLOCK)[summed["block"].to_numpy()] = \
+            summed["sums"].combine_chunks().flatten().to_numpy().reshape(-1, BLOCK)
     return total[:width]
 
 
+FILTER_BITS = 20
+
+
+def key_filter(keys: DataFrame, column: str) -> np.ndarray:
+    """A filter of fixed size that every key of a bigint column passes, and few others do while the
+    keys are fewer than its slots. It only spares work: what passes is joined with the keys."""
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        total += np.bincount(filter_slots(batch.column(0).to_numpy()), minlength=len(total))
+
+    return sum_over_tasks(keys.select(column).where(F.col(column).isNotNull()).distinct(), 1 << FILTER_BITS, add) > 0
+
+
+def filter_slots(keys: np.ndarray) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every node of ``links`` (columns a, b of one ordered type).
 
