@@ -32,6 +32,7 @@ from locusforge.llm.tables import filter_slots, key_filter
 LENGTH = 200
 GRAM = 32
 PLACE_BITS = 20
+SORTED = 1000  # contexts that are sorted together, more only for an anchor that has more
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
@@ -81,7 +82,7 @@ def anchored_contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
 def suffix_order(text: bytes, sums: list[int], starts: list[int], ends: list[int], group: list[int]) -> list[int]:
     """Suffixes [start, end) in lexicographic order within their groups."""
     mask = (1 << 64) - 1
-    inverse = powers(len(sums), BASE_INVERSE).tolist()
+    inverse = powers(len(sums), BASE_INVERSE)[starts].tolist()
 
     def compare(i: int, j: int) -> int:
         if group[i] != group[j]:
@@ -91,7 +92,7 @@ def suffix_order(text: bytes, sums: list[int], starts: list[int], ends: list[int
         same, high = 0, most
         while same < high:  # longest common extension
             mid = (same + high + 1) // 2
-            if ((sums[a + mid] - sums[a]) * inverse[a] - (sums[b + mid] - sums[b]) * inverse[b]) & mask:
+            if ((sums[a + mid] - sums[a]) * inverse[i] - (sums[b + mid] - sums[b]) * inverse[j]) & mask:
                 high = mid - 1
             else:
                 same = mid
@@ -193,8 +194,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             table = pa.concat_tables([rest, pa.Table.from_batches([batch]).cast(SUFFIXES)]).combine_chunks()
             anchors = table["anchor"].to_numpy()
             ready = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0  # the last may go on
+            at = 0
+            while at < ready:  # whole anchors, about SORTED contexts at a time
+                upto = int(np.searchsorted(anchors, anchors[min(at + SORTED, ready) - 1], "right"))
+                yield from spans(table.slice(at, upto - at))
+                at = upto
             rest = table.slice(ready)
-            yield from spans(table.slice(0, ready))
         yield from spans(rest)
 
     def spans(table: pa.Table) -> Iterator[pa.RecordBatch]:

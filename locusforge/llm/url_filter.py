@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from locusforge import session
+
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
          ("com/fr/", "allow"), ("com/de/", "block"))
 MAX_SIBLINGS = 50     # a segment with more sibling names than this is a wildcard
@@ -61,8 +63,8 @@ def judge(urls: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFr
     segment = lambda i: F.regexp_replace(F.regexp_extract("path", r"^(?:/[^/]*){%d}/([^/]*)" % i, 1), r"^.*[0-9].*$", "*")
     pages = pages.withColumns({"first": segment(0), "second": segment(1)})
 
-    counts = pages.groupBy("host", "first", "second").agg(
-        F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+    counts = session.checkpoint(pages.groupBy("host", "first", "second").agg(
+        F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked")), "paths")
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
 
     # Names with too many siblings are wildcards; the sibling count needs one row per name only.
