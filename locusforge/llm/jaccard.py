@@ -5,13 +5,14 @@ join is a T-occurrence search: a text's partners are those that occur in at leas
 lists of its shingles, where T is the overlap that the similarity asks for.
 
 1. A sketch of fixed size counts shingles over the corpus. Texts sort their shingles by it, rarest
-   first, and only the short lists that any partner must occur in (all but T - 1 shingles) become
-   rows. Equal sets are one node from here on.
-2. Each list sends its nodes to a head, and blocks of bounded size are searched by DivideSkip: a
-   heap merges the short lists of a block, and long ones are probed by binary search.
-3. Nodes that a list has in common but that are still in different components are searched
-   pairwise in blocks, so no link between components is missed, and groups of copies never become
-   all their pairs.
+   first, and only the short lists that any partner must occur in become rows. Equal sets are one
+   node from here on, and a node that shares too few of its short lists with others is dropped.
+2. Every node goes to the first node that one of its lists names, and blocks of bounded size are
+   searched by DivideSkip: a heap merges the short lists of a block, and long ones are probed by
+   binary search.
+3. Where a list still has nodes of several components, the smaller ones are searched against the
+   others, again block by block. So no link between components is missed, and groups of copies
+   never become all their pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from locusforge.llm.tables import connected_components, filter_slots, key_filter
 SHINGLE_WORDS = 5
 PERCENT = 75
 SKETCH_BITS = 18
+MORE = 10          # texts list a tenth more of their shingles than one common one would need
 BLOCK_NODES = 256
 
 
@@ -86,15 +88,32 @@ def occurring(lists: list[list[int]], least: int) -> dict[int, int]:
     return found
 
 
-def links_in_block(sets: list[np.ndarray], asks: list[bool]) -> list[tuple[int, int]]:
-    """Links that join the block's sets as far as they can be joined: every asking set is searched
-    against the others, but for those that earlier links already joined to all of them."""
-    sizes = [len(s) for s in sets]
-    shingles = np.concatenate(sets)
-    members = np.repeat(np.arange(len(sets)), sizes)
-    order = np.lexsort((members, shingles))
-    shingles, members = shingles[order], members[order]
-    root = list(range(len(sets)))
+class Index:
+    """Inverted lists of a block of sets: for each shingle, the numbers of the sets that hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = [len(s) for s in sets]
+        shingles, members = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.lexsort((members, shingles))
+        self.shingles, self.members = shingles[order], members[order]
+
+    def partners(self, own: np.ndarray, but: int = -1) -> list[int]:
+        """Sets other than ``but`` that are similar enough to ``own``."""
+        n = len(own)
+        fitting = [m for i, m in enumerate(self.sizes) if i != but and 100 * min(m, n) >= PERCENT * max(m, n)]
+        if not fitting:
+            return []
+        low, high = np.searchsorted(self.shingles, own), np.searchsorted(self.shingles, own, "right")
+        lists = [[m for m in self.members[a:b].tolist() if m != but]
+                 for a, b in zip(low.tolist(), high.tolist(), strict=True) if b > a]
+        found = occurring(lists, overlap_needed(n, min(fitting)))
+        return [i for i, common in found.items() if 100 * common >= PERCENT * (n + self.sizes[i] - common)]
+
+
+def links_within(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join a block's sets as far as they can be joined, without those that earlier
+    links make needless."""
+    index, root, parts, out = Index(sets), list(range(len(sets))), len(sets), []
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -102,44 +121,57 @@ def links_in_block(sets: list[np.ndarray], asks: list[bool]) -> list[tuple[int,
             i = root[i]
         return i
 
-    out, parts = [], len(sets)
     for i, own in enumerate(sets):
         if parts == 1:
             break
-        partners = [n for j, n in enumerate(sizes) if j != i and 100 * min(n, sizes[i]) >= PERCENT * max(n, sizes[i])]
-        if not asks[i] or not partners:
-            continue
-        low, high = np.searchsorted(shingles, own), np.searchsorted(shingles, own, "right")
-        lists = [[m for m in members[a:b].tolist() if m != i] for a, b in zip(low.tolist(), high.tolist(), strict=True)
-                 if b - a > 1]
-        for j, common in occurring(lists, overlap_needed(sizes[i], min(partners))).items():
-            if 100 * common >= PERCENT * (sizes[i] + sizes[j] - common) and find(i) != find(j):
+        for j in index.partners(own, but=i):
+            if find(i) != find(j):
                 root[find(j)] = find(i)
                 parts -= 1
                 out.append((i, j))
     return out
 
 
-def search_groups(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) within groups. ``groups`` has head, node and asks; a group's members are dealt
-    to blocks of about BLOCK_NODES, and the head joins every block."""
-    sized = groups.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
-    dealt = groups.join(sized, "head").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    heads = dealt.select("head", "block").distinct().select(
-        "head", "block", F.col("head").alias("node"), F.lit(True).alias("asks"))
-    rows = dealt.select("head", "block", "node", "asks").union(heads).join(sets, "node")
-
-    def search(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
-        order = np.lexsort((nodes, nodes != table["head"][0].as_py()))
+def links_across(asking: list[np.ndarray], members: list[np.ndarray]) -> list[tuple[int, int]]:
+    """One link of each asking set to the members, which are one component already."""
+    index = Index(members)
+    return [(i, found[0]) for i, own in enumerate(asking) if (found := index.partners(own))]
+
+
+def search(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) within blocks. ``groups`` has group, node and asks: where a group has nodes that
+    do not ask, those that do are searched against them, else all against each other. Each side is
+    dealt to blocks of about BLOCK_NODES, and every asking block meets every other one."""
+    count = lambda asks: F.ceil(F.count_if(F.col("asks") == asks) / BLOCK_NODES).cast("int")
+    sized = groups.groupBy("group").agg(count(True).alias("rows"), count(False).alias("columns"))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.greatest(n, F.lit(1))).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1))
+    dealt = groups.join(sized, "group")
+    # The node that names a group is in all its blocks, so that these link up.
+    rows = F.explode(F.when(F.col("node") == F.col("group"), F.sequence(F.lit(0), F.greatest("rows", F.lit(1)) - 1))
+                     .otherwise(F.array(own(F.col("rows")))))
+    dealt = dealt.where("asks").select("group", "node", "asks", "columns", rows.alias("row")).select(
+        "group", "node", "asks", "row", every("columns").alias("column")).union(
+        dealt.where("not asks").select("group", "node", "asks", every("rows").alias("row"), own(F.col("columns")).alias("column")))
+
+    def links(table: pa.Table) -> pa.Table:
+        nodes, first = np.unique(table["node"].to_numpy(), return_index=True)  # copies may repeat a set
+        asks = table["asks"].to_numpy()[first]
         shingles = table["shingles"].combine_chunks()
-        own = [shingles[int(i)].values.to_numpy().view(np.uint64) for i in order]
-        asks = table["asks"].to_numpy()[order].tolist()
-        found = links_in_block(own, asks)
-        return pa.table({"a": nodes[order][[i for i, _ in found]] if found else pa.array([], pa.int64()),
-                         "b": nodes[order][[j for _, j in found]] if found else pa.array([], pa.int64())})
-
-    return rows.groupBy("head", "block").applyInArrow(search, "a bigint, b bigint")
+        own = [shingles[int(i)].values.to_numpy().view(np.uint64) for i in first]
+        if asks.all():
+            left, right, found = nodes, nodes, links_within(own)
+        elif asks.any():
+            left, right = nodes[asks], nodes[~asks]
+            found = links_across([s for s, a in zip(own, asks) if a], [s for s, a in zip(own, asks) if not a])
+        else:
+            found = []
+        if not found:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        i, j = np.array(found).T
+        return pa.table({"a": left[i], "b": right[j]})
+
+    return dealt.join(sets, "node").groupBy("group", "row", "column").applyInArrow(links, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -174,7 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     if sizes[i] and k not in seen:
                         seen.add(k)
                         new[i] = True
-                short = sizes - -(-PERCENT * sizes // 100) + 1
+                short = sizes - -(-PERCENT * sizes // 100) + 1 + sizes // MORE
                 keep = new[owner] & (place < short[owner])
                 ends = np.append(0, np.cumsum(np.where(new, short, 0))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles[order][keep].view(np.int64)))
@@ -192,8 +224,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         texts.select(F.explode("rare").alias("shingle"), "node", F.col("n_shingles").alias("n"))
         .withColumns({"least": F.min("node").over(owners), "most": F.max("node").over(owners)})
         .where("least < most").select("shingle", "node", "n").distinct(), "lists")
+    # Two linked texts share a tenth of the smaller one's shingles, and one more, in these lists.
+    able = shared.groupBy("node").agg(F.count("*").alias("c"), F.first("n").alias("n")).where(
+        f"c > floor(floor({PERCENT} * n / 100) / {MORE})").select("node")
+    shared = session.checkpoint(shared.join(able, "node"), "lists")
     kept = (shared.groupBy("shingle").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("node")).alias("x"))
-            .groupBy("c", "x").agg(F.min("shingle").alias("shingle")).select("shingle"))
+            .where("c > 1").groupBy("c", "x").agg(F.min("shingle").alias("shingle")).select("shingle"))
     lists = session.checkpoint(shared.join(kept, "shingle"), "lists")
 
     wanted = spark.sparkContext.broadcast(key_filter(lists, "node"))
@@ -214,28 +250,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     [pa.array(keys[mine]), pa.ListArray.from_arrays(
                         pa.array(ends), pa.array(shingles[mine[owner]].view(np.int64)))], ["node", "shingles"])
 
-    sets = session.checkpoint(docs.select("text").mapInArrow(whole, "node bigint, shingles array<bigint>")
-                              .dropDuplicates(["node"]), "sets")
+    sets = session.checkpoint(docs.select("text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
 
-    # Every list's nodes meet at one of them.
+    # Every node meets the first node of its lists.
     heads = lists.groupBy("shingle").agg(F.min("node").alias("head"))
-    links = search_groups(lists.join(heads, "shingle").where("head <> node")
-                          .select("head", "node", F.lit(True).alias("asks")).distinct(), sets)
+    meeting = lists.join(heads, "shingle").groupBy("node").agg(F.min("head").alias("group"))
+    meeting = meeting.select("group", "node").union(meeting.select("group", F.col("group").alias("node"))).distinct()
+    links = search(meeting.withColumn("asks", F.lit(True)), sets)
     joined = session.checkpoint(connected_components(links), "components")
 
-    # Nodes of a list that are still apart: all of them but those of its largest component ask.
-    named = lists.join(joined, "node", "left").select(
-        "shingle", "node", "n", F.coalesce("component", "node").alias("component"))
-    largest = (named.groupBy("shingle", "component").agg(F.count("*").alias("c")).groupBy("shingle")
-               .agg(F.max(F.struct("c", "component")).alias("m"), F.count("*").alias("parts"))
+    # Lists with several components: each but the largest asks the others, of two others the one
+    # with the smaller number.
+    named = lists.join(joined, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
+    parts = named.groupBy("shingle", "component").agg(F.count("*").alias("c"))
+    largest = (parts.groupBy("shingle").agg(F.max(F.struct("c", "component")).alias("m"), F.count("*").alias("parts"))
                .where("parts > 1").select("shingle", F.col("m.component").alias("main")))
     apart = session.checkpoint(named.join(largest, "shingle"), "apart")
-    other = apart.where("component <> main").select(
-        "shingle", F.col("node").alias("head"), F.col("n").alias("m"), F.col("component").alias("own"))
-    pairs = (apart.join(other, "shingle").where(
-        f"component <> own and (component = main or node > head) and 100 * least(n, m) >= {PERCENT} * greatest(n, m)")
-        .select("head", "node", F.lit(False).alias("asks")).distinct())
-    more = search_groups(pairs, sets)
+    asking = apart.where("component <> main").select("shingle", "node", F.col("component").alias("own"))
+    asking = (apart.select("shingle", "main", F.col("component").alias("group")).distinct().join(asking, "shingle")
+              .where("group <> own and (group = main or group > own)").select("group", "node").distinct())
+    asked = apart.select(F.col("component").alias("group"), "node").distinct().join(
+        asking.select("group").distinct(), "group", "left_semi")
+    more = search(asking.withColumn("asks", F.lit(True)).union(asked.withColumn("asks", F.lit(False))), sets)
     final = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     # Components are named by nodes; their texts give them the smallest id.
