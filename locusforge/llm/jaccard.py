@@ -7,12 +7,12 @@ lists of its shingles, where T is the overlap that the similarity asks for.
 1. A sketch of fixed size counts shingles over the corpus. Texts sort their shingles by it, rarest
    first, and only the short lists that any partner must occur in become rows. Equal sets are one
    node from here on, and a node that shares too few of its short lists with others is dropped.
-2. Every node goes to the first node that one of its lists names, and blocks of bounded size are
-   searched by DivideSkip: a heap merges the short lists of a block, and long ones are probed by
-   binary search.
-3. Where a list still has nodes of several components, the smaller ones are searched against the
-   others, again block by block. So no link between components is missed, and groups of copies
-   never become all their pairs.
+2. Every node goes to that node of its lists which shares most of its own shingles, as an original
+   does with its edited copies, and blocks of bounded size are searched by DivideSkip: a heap
+   merges the short lists of a block, and long ones are probed by binary search.
+3. Where a list still has nodes of several components, all but the largest component's are searched
+   against that component and each other, again block by block. So no link between components is
+   missed, and groups of copies never become all their pairs.
 """
 
 from __future__ import annotations
@@ -110,10 +110,12 @@ class Index:
         return [i for i, common in found.items() if 100 * common >= PERCENT * (n + self.sizes[i] - common)]
 
 
-def links_within(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join a block's sets as far as they can be joined, without those that earlier
+def links_among(asking: dict[int, np.ndarray], others: dict[int, np.ndarray]) -> list[tuple[int, int]]:
+    """Links of the asking sets with the others, by their node numbers, without those that earlier
     links make needless."""
-    index, root, parts, out = Index(sets), list(range(len(sets))), len(sets), []
+    names = list(others)
+    index, root, out = Index(list(others.values())), {n: n for n in [*asking, *names]}, []
+    parts = len(root)
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -121,26 +123,20 @@ def links_within(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             i = root[i]
         return i
 
-    for i, own in enumerate(sets):
+    for node, own in asking.items():
         if parts == 1:
             break
-        for j in index.partners(own, but=i):
-            if find(i) != find(j):
-                root[find(j)] = find(i)
+        for j in index.partners(own, but=names.index(node) if node in others else -1):
+            if find(node) != find(names[j]):
+                root[find(names[j])] = find(node)
                 parts -= 1
-                out.append((i, j))
+                out.append((node, names[j]))
     return out
 
 
-def links_across(asking: list[np.ndarray], members: list[np.ndarray]) -> list[tuple[int, int]]:
-    """One link of each asking set to the members, which are one component already."""
-    index = Index(members)
-    return [(i, found[0]) for i, own in enumerate(asking) if (found := index.partners(own))]
-
-
 def search(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) within blocks. ``groups`` has group, node and asks: where a group has nodes that
-    do not ask, those that do are searched against them, else all against each other. Each side is
+    """Links (a, b) within blocks. ``groups`` has group, node and asks: where a group has rows that do
+    not ask, those that do are searched against them, else all against each other. Each side is
     dealt to blocks of about BLOCK_NODES, and every asking block meets every other one."""
     count = lambda asks: F.ceil(F.count_if(F.col("asks") == asks) / BLOCK_NODES).cast("int")
     sized = groups.groupBy("group").agg(count(True).alias("rows"), count(False).alias("columns"))
@@ -155,21 +151,13 @@ def search(groups: DataFrame, sets: DataFrame) -> DataFrame:
         dealt.where("not asks").select("group", "node", "asks", every("rows").alias("row"), own(F.col("columns")).alias("column")))
 
     def links(table: pa.Table) -> pa.Table:
-        nodes, first = np.unique(table["node"].to_numpy(), return_index=True)  # copies may repeat a set
-        asks = table["asks"].to_numpy()[first]
         shingles = table["shingles"].combine_chunks()
-        own = [shingles[int(i)].values.to_numpy().view(np.uint64) for i in first]
-        if asks.all():
-            left, right, found = nodes, nodes, links_within(own)
-        elif asks.any():
-            left, right = nodes[asks], nodes[~asks]
-            found = links_across([s for s, a in zip(own, asks) if a], [s for s, a in zip(own, asks) if not a])
-        else:
-            found = []
-        if not found:
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        i, j = np.array(found).T
-        return pa.table({"a": left[i], "b": right[j]})
+        sides: tuple[dict[int, np.ndarray], ...] = ({}, {})
+        for i, (node, asks) in enumerate(zip(table["node"].to_pylist(), table["asks"].to_pylist(), strict=True)):
+            sides[asks][node] = shingles[i].values.to_numpy().view(np.uint64)
+        others, asking = sides
+        found = links_among(asking, others or asking) if asking else []
+        return pa.table({"a": pa.array([i for i, _ in found], pa.int64()), "b": pa.array([j for _, j in found], pa.int64())})
 
     return dealt.join(sets, "node").groupBy("group", "row", "column").applyInArrow(links, "a bigint, b bigint")
 
@@ -226,7 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("least < most").select("shingle", "node", "n").distinct(), "lists")
     # Two linked texts share a tenth of the smaller one's shingles, and one more, in these lists.
     able = shared.groupBy("node").agg(F.count("*").alias("c"), F.first("n").alias("n")).where(
-        f"c > floor(floor({PERCENT} * n / 100) / {MORE})").select("node")
+        f"c > floor(floor({PERCENT} * n / 100) / {MORE})").select("node", (F.col("c") / F.col("n")).alias("share"))
     shared = session.checkpoint(shared.join(able, "node"), "lists")
     kept = (shared.groupBy("shingle").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("node")).alias("x"))
             .where("c > 1").groupBy("c", "x").agg(F.min("shingle").alias("shingle")).select("shingle"))
@@ -252,26 +240,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = session.checkpoint(docs.select("text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
 
-    # Every node meets the first node of its lists.
-    heads = lists.groupBy("shingle").agg(F.min("node").alias("head"))
-    meeting = lists.join(heads, "shingle").groupBy("node").agg(F.min("head").alias("group"))
-    meeting = meeting.select("group", "node").union(meeting.select("group", F.col("group").alias("node"))).distinct()
+    # Every node meets the one of its lists that shares the most.
+    heads = lists.groupBy("shingle").agg(F.max(F.struct("share", "node")).alias("head"))
+    meeting = lists.join(heads, "shingle").groupBy("node").agg(F.max("head").alias("head")).select(
+        F.col("head.node").alias("group"), "node")
+    meeting = meeting.union(meeting.select("group", F.col("group").alias("node"))).distinct()
     links = search(meeting.withColumn("asks", F.lit(True)), sets)
     joined = session.checkpoint(connected_components(links), "components")
 
-    # Lists with several components: each but the largest asks the others, of two others the one
-    # with the smaller number.
+    # Lists with several components: the nodes outside the largest ask it and each other.
     named = lists.join(joined, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
-    parts = named.groupBy("shingle", "component").agg(F.count("*").alias("c"))
-    largest = (parts.groupBy("shingle").agg(F.max(F.struct("c", "component")).alias("m"), F.count("*").alias("parts"))
-               .where("parts > 1").select("shingle", F.col("m.component").alias("main")))
-    apart = session.checkpoint(named.join(largest, "shingle"), "apart")
-    asking = apart.where("component <> main").select("shingle", "node", F.col("component").alias("own"))
-    asking = (apart.select("shingle", "main", F.col("component").alias("group")).distinct().join(asking, "shingle")
-              .where("group <> own and (group = main or group > own)").select("group", "node").distinct())
-    asked = apart.select(F.col("component").alias("group"), "node").distinct().join(
-        asking.select("group").distinct(), "group", "left_semi")
-    more = search(asking.withColumn("asks", F.lit(True)).union(asked.withColumn("asks", F.lit(False))), sets)
+    largest = (named.groupBy("shingle", "component").agg(F.count("*").alias("c")).groupBy("shingle")
+               .agg(F.max(F.struct("c", "component")).alias("m"), F.count("*").alias("parts"))
+               .where("parts > 1").select("shingle", F.col("m.component").alias("group")))
+    apart = session.checkpoint(named.join(largest, "shingle").select(
+        "group", "node", (F.col("component") != F.col("group")).alias("asks")).distinct(), "apart")
+    more = search(apart.where("asks").union(apart.withColumn("asks", F.lit(False))), sets)
     final = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     # Components are named by nodes; their texts give them the smallest id.
