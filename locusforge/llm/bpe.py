@@ -8,6 +8,7 @@ lists of the pairs that it makes. Pieces already merged are remembered within a
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 import heapq
 import json
@@ -64,6 +65,7 @@ class Codec:
                 raise ValueError(f"merge {rank} uses a token that no earlier merge makes")
             made.setdefault(new, rank)
             self.merges[a, b] = (rank, new)
+        self.pairs = [(*pair, new) for pair, (_, new) in self.merges.items()]
         self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) \
             if self.special else None
         self.pieces: dict[str, tuple[int, ...]] = {}
@@ -81,42 +83,46 @@ class Codec:
         n = len(tokens)
         after = list(range(1, n + 1))
         before = list(range(-1, n - 1))
-        merges = self.merges
-        places: dict[int, list[int]] = {}
-        pair_of: dict[int, tuple[int, int, int]] = {}
-        for i, pair in enumerate(zip(tokens, tokens[1:])):
-            if pair in merges:
-                rank, new = merges[pair]
-                if rank in places:
-                    places[rank].append(i)
+        merge_of = self.merges.get
+        places: dict[int, list[int]] = {}  # rank of a pair: its positions
+        for i, merge in enumerate(map(merge_of, zip(tokens, tokens[1:]))):
+            if merge:
+                if merge[0] in places:
+                    places[merge[0]].append(i)
                 else:
-                    places[rank] = [i]
-                    pair_of[rank] = (*pair, new)
+                    places[merge[0]] = [i]
         active = list(places)
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
-            a, b, new = pair_of[rank]
-            for i in sorted(places.pop(rank)):
+            a, b, new = self.pairs[rank]
+            at = places.pop(rank)
+            if len(at) > 1:
+                at.sort()
+            for i in at:
                 j = after[i]
                 if tokens[i] != a or j >= n or tokens[j] != b:
                     continue  # an earlier merge took one of the two
                 tokens[i], tokens[j] = new, -2
                 k = after[i] = after[j]
+                left = before[i]
                 if k < n:
                     before[k] = i
-                for left, right in ((before[i], i), (i, k)):
-                    if left < 0 or right >= n:
-                        continue
-                    pair = (tokens[left], tokens[right])
-                    if pair in merges:
-                        r, made = merges[pair]
-                        if r in places:
-                            places[r].append(left)
+                    merge = merge_of((new, tokens[k]))
+                    if merge:
+                        if merge[0] in places:
+                            places[merge[0]].append(i)
                         else:
-                            places[r] = [left]
-                            pair_of[r] = (*pair, made)
-                            heapq.heappush(active, r)
+                            places[merge[0]] = [i]
+                            heapq.heappush(active, merge[0])
+                if left >= 0:
+                    merge = merge_of((tokens[left], new))
+                    if merge:
+                        if merge[0] in places:
+                            places[merge[0]].append(left)
+                        else:
+                            places[merge[0]] = [left]
+                            heapq.heappush(active, merge[0])
         out, start = [], 0
         for end in ends:
             out.append(tuple([t for t in tokens[start:end] if t >= 0]))
@@ -201,8 +207,11 @@ def load_codec(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json"
 
 @functools.lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
-    """The codec of a Python worker, kept with its encoded pieces from one task to the next."""
-    return Codec(definition)
+    """The codec of a Python worker, kept with its encoded pieces from one task to the next. Its
+    many small tuples hold no cycles, so the garbage collector need not visit them."""
+    codec = Codec(definition)
+    gc.disable()
+    return codec
 
 
 def _per_text(docs: DataFrame, definition: str, schema: str, values) -> DataFrame:
