@@ -97,7 +97,7 @@ class LanguageModel:
         per_word = self.words(data, starts, ends, hashes)
         counts = np.bincount(docs, minlength=rows)
         sums = np.stack([np.bincount(docs, per_word[word, j], rows) for j in range(len(self.languages))], 1)
-        sums *= (np.minimum(counts, CERTAIN_WORDS) / np.maximum(counts, 1))[:, None]
+        sums = sums * (np.minimum(counts, CERTAIN_WORDS) / np.maximum(counts, 1))[:, None]
         best = sums.argmax(1)
         odds = np.exp(sums - sums.max(1, keepdims=True))
         score = np.where(has_letter, 1 / odds.sum(1), 0.0)

@@ -27,6 +27,7 @@ SIZES = (3, 5, 7)       # bytes of an n-gram; a word's first and last n-grams ar
 DIMENSIONS = 8
 TRAINING_TEXTS = 8000
 EPOCHS = 6
+LEAST_STEPS = 800       # few texts are passed more often
 LEAST_TEXTS = 8         # n-grams in fewer training texts teach nothing general
 SCALE = 30.0            # a mean over many words is small; the softmax reads it enlarged
 
@@ -101,8 +102,9 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, seed: int =
     rows = [(s[keep], w[keep]) for s, w in rows for keep in [vectors[s].any(1)]]
     held = rng.random(len(y)) < 0.2
     fit = np.flatnonzero(~held)
-    for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(fit), max(1, len(fit) // 32)):
+    batches = max(1, len(fit) // 32)
+    for _ in range(max(EPOCHS, LEAST_STEPS // batches)):
+        for batch in np.array_split(rng.permutation(fit), batches):
             slots = np.concatenate([rows[i][0] for i in batch])
             weights = SCALE * np.concatenate([rows[i][1] for i in batch])
             doc = np.repeat(np.arange(len(batch)), [len(rows[i][0]) for i in batch])
