@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from locusforge.operators.kernels import susie as K
+from locusforge.operators.kernels import susie_inf as inf
 from locusforge.operators.qc import lower_median_by
 from locusforge.session import ship_package
 
@@ -91,12 +92,12 @@ def _locus_arrays(table: pa.Table):
     return locus, ids, idx, z, R, n
 
 
-def _problem(z, R, n, needs_n: bool = True) -> str | None:
+def _problem(z, R, n, needs_n: bool = True, needs_z: bool = True) -> str | None:
     if needs_n and (n is None or n <= 1):
         return "skipped: no sample size"
     if len(z) == 0:
         return "skipped: no variants"
-    if not np.all(np.isfinite(z)):
+    if needs_z and not np.all(np.isfinite(z)):
         return "failed: non-finite z"
     if not np.all(np.isfinite(R)):
         return "failed: non-finite LD"
@@ -129,13 +130,13 @@ def _arrow_type(dt):
     return pa.float64()
 
 
-def _guarded(schema: T.StructType, body, needs_n: bool = True):
+def _guarded(schema: T.StructType, body, needs_n: bool = True, needs_z: bool = True):
     """Wrap a per-locus body so that a bad locus yields a status row and never stops the job."""
     def run(table: pa.Table) -> pa.Table:
         locus = table.column("locus_id")[0].as_py() if table.num_rows else None
         try:
             locus, ids, idx, z, R, n = _locus_arrays(table)
-            problem = _problem(z, R, n, needs_n)
+            problem = _problem(z, R, n, needs_n, needs_z)
             if problem:
                 return _status_table(schema, locus, problem)
             return body(locus, ids, idx, z, R, float(n) if n is not None else None)
@@ -150,13 +151,14 @@ def _guarded(schema: T.StructType, body, needs_n: bool = True):
 # Per-locus bodies
 
 
-def _susie_inf_body(L, method, est_ssq, est_sigmasq, est_tausq, maxiter, pip_tol):
+VARIANCES = {"moments": "moments", "MLE": "likelihood"}
+
+
+def _susie_inf_body(L, variances, maxiter, pip_tol):
     def body(locus, ids, idx, z, R, n):
         # R is the LD matrix, or its eigenpairs as (V, n * eigenvalues).
-        spectral = dict(V=R[0], Dsq=R[1]) if isinstance(R, tuple) else dict(R=R)
-        fit = K.susie_inf(z, n, L=L, method=method, est_ssq=est_ssq,
-                          est_sigmasq=est_sigmasq, est_tausq=est_tausq, maxiter=maxiter,
-                          PIP_tol=pip_tol, **spectral)
+        ld = inf.Spectrum(R[0], np.maximum(R[1], 0.0), n) if isinstance(R, tuple) else inf.Spectrum.of(R, n)
+        fit = inf.fit(ld, z, effects=L, variances=variances, most_rounds=maxiter, tolerance=pip_tol)
         p = len(ids)
         eff = np.repeat(np.arange(1, L + 1, dtype=np.int32), p)
         rows = len(eff)
@@ -165,16 +167,16 @@ def _susie_inf_body(L, method, est_ssq, est_sigmasq, est_tausq, maxiter, pip_tol
             "effect": pa.array(eff, type=pa.int32()),
             "variant_id": pa.array(ids * L, type=pa.string()),
             "idx": pa.array(np.tile(idx, L), type=pa.int32()),
-            "pip": pa.array(fit["PIP"].T.ravel(), type=pa.float64()),
-            "mu": pa.array(fit["mu"].T.ravel(), type=pa.float64()),
-            "omega": pa.array(fit["omega"].T.ravel(), type=pa.float64()),
-            "lbf": pa.array(fit["lbf_variable"].T.ravel(), type=pa.float64()),
-            "ssq": pa.array(np.repeat(fit["ssq"], p), type=pa.float64()),
-            "alpha_inf": pa.array(np.tile(fit["alpha"], L), type=pa.float64()),
-            "sigmasq": pa.array(np.full(rows, fit["sigmasq"]), type=pa.float64()),
-            "tausq": pa.array(np.full(rows, fit["tausq"]), type=pa.float64()),
-            "n_iter": pa.array(np.full(rows, fit["n_iter"], dtype=np.int32), type=pa.int32()),
-            "converged": pa.array(np.full(rows, fit["converged"]), type=pa.bool_()),
+            "pip": pa.array(fit.pip.ravel(), type=pa.float64()),
+            "mu": pa.array(fit.mean.ravel(), type=pa.float64()),
+            "omega": pa.array(fit.precision.ravel(), type=pa.float64()),
+            "lbf": pa.array(fit.log_bf.ravel(), type=pa.float64()),
+            "ssq": pa.array(np.repeat(fit.prior_variance, p), type=pa.float64()),
+            "alpha_inf": pa.array(np.tile(fit.background_mean, L), type=pa.float64()),
+            "sigmasq": pa.array(np.full(rows, fit.noise), type=pa.float64()),
+            "tausq": pa.array(np.full(rows, fit.background), type=pa.float64()),
+            "n_iter": pa.array(np.full(rows, fit.rounds, dtype=np.int32), type=pa.int32()),
+            "converged": pa.array(np.full(rows, fit.converged), type=pa.bool_()),
             "status": pa.array(["fitted"] * rows, type=pa.string()),
         })
     return body
@@ -265,11 +267,11 @@ def _per_locus(inputs: DataFrame, func, schema: T.StructType, n_tasks: int | Non
     return inputs.repartition(n_tasks, "locus_id").groupBy("locus_id").applyInArrow(func, schema)
 
 
-def susie_inf_fits(inputs: DataFrame, L: int = 10, method: str = "moments", est_ssq: bool = True,
-                   est_sigmasq: bool = True, est_tausq: bool = True, maxiter: int = 100,
+def susie_inf_fits(inputs: DataFrame, L: int = 10, method: str = "moments", maxiter: int = 100,
                    pip_tol: float = 1e-3) -> DataFrame:
-    """Long per-effect fit rows (plus one status row for a locus that could not be fitted)."""
-    body = _susie_inf_body(L, method, est_ssq, est_sigmasq, est_tausq, maxiter, pip_tol)
+    """Long per-effect fit rows (plus one status row for a locus that could not be fitted).
+    ``method`` is "moments" or "MLE"."""
+    body = _susie_inf_body(L, VARIANCES[method], maxiter, pip_tol)
     return _per_locus(inputs, _guarded(EFFECTS_SCHEMA, body), EFFECTS_SCHEMA)
 
 
@@ -280,11 +282,11 @@ def susie_rss_fits(inputs: DataFrame, L: int = 10, coverage: float = 0.95,
 
 
 def ld_eigen(inputs: DataFrame) -> DataFrame:
-    return _per_locus(inputs, _guarded(EIGEN_SCHEMA, _eigen_body), EIGEN_SCHEMA)
+    return _per_locus(inputs, _guarded(EIGEN_SCHEMA, _eigen_body, needs_n=False, needs_z=False), EIGEN_SCHEMA)
 
 
 def ld_shrinkage_test(inputs: DataFrame, tau: float = 0.04) -> DataFrame:
-    return _per_locus(inputs, _guarded(SHRINK_SCHEMA, _shrink_body(tau)), SHRINK_SCHEMA)
+    return _per_locus(inputs, _guarded(SHRINK_SCHEMA, _shrink_body(tau), needs_n=False), SHRINK_SCHEMA)
 
 
 def fit_status(loci: DataFrame, fits: DataFrame) -> DataFrame:
@@ -374,7 +376,8 @@ def combine_effects(effects: DataFrame) -> DataFrame:
         (F.sum(F.col("mu") * F.col("pip")) + F.first("alpha_inf")).alias("post_mean"))
 
 
-def wide_results(lv: DataFrame, effects: DataFrame, sets: DataFrame, L: int = 10) -> DataFrame:
+def wide_results(lv: DataFrame, effects: DataFrame, sets: DataFrame, L: int = 10,
+                 fitted_only: bool = True) -> DataFrame:
     """The wide per-locus table: input columns, prob, per-effect columns, posterior mean,
     variances and the largest set number holding the variant (-1 if none)."""
     e = effects.where(F.col("effect").isNotNull())
@@ -391,7 +394,7 @@ def wide_results(lv: DataFrame, effects: DataFrame, sets: DataFrame, L: int = 10
         F.first("converged").alias("converged"),
         *aggs)
     cs = sets.groupBy("locus_id", "variant_id").agg(F.max("cs").alias("cs"))
-    out = (lv.join(per, ["locus_id", "variant_id"], "inner")
+    out = (lv.join(per, ["locus_id", "variant_id"], "inner" if fitted_only else "left")
            .join(cs, ["locus_id", "variant_id"], "left")
            .withColumn("cs", F.coalesce(F.col("cs"), F.lit(-1)).cast("int")))
     return out
@@ -523,7 +526,7 @@ def _eigen_fit(L: int, method: str, maxiter: int, pip_tol: float):
             vec = eig.column("vector").combine_chunks()
             V = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, p).T
             lam = eig.column("eigenvalue").to_numpy(zero_copy_only=False).astype(np.float64)
-            body = _susie_inf_body(L, method, True, True, True, maxiter, pip_tol)
+            body = _susie_inf_body(L, VARIANCES[method], maxiter, pip_tol)
             ids = zs.column("variant_id").to_pylist()
             idx = zs.column("idx").to_numpy().astype(np.int32)
             return body(locus, ids, idx, z, (V, float(n) * lam), float(n))

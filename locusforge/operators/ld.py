@@ -261,7 +261,7 @@ def ld_rows_to_pairs(rows: DataFrame, lv: DataFrame) -> DataFrame:
                      F.explode(z).alias("_z")).select("locus_id", "id_a", "_z.id_b", "_z.r")
 
 
-def lead_ld(loci: DataFrame, panel: DataFrame, kb: int = 1000, max_variants: int = 99999,
+def lead_ld(loci: DataFrame, panel: DataFrame, kb: int = 1000, max_variants: int | None = None,
             min_r2: float = 0.0) -> DataFrame:
     """LD of each locus's lead with every panel variant within ``kb`` kilobases (lead included).
 
@@ -365,7 +365,7 @@ def _band_block(span: int, min_r2: float):
 
 
 def pairwise_ld(variants: DataFrame, kb: int = 1000, min_r2: float = 0.2,
-                max_variants: int | None = 99999, blocks_per_window: int = 2) -> DataFrame:
+                max_variants: int | None = None, blocks_per_window: int = 2) -> DataFrame:
     """R2 of every unordered pair (id_a < id_b) of ``variants`` on one chromosome within
     ``kb`` kilobases, kept when R2 >= ``min_r2``; pairs with NULL r are dropped.
 

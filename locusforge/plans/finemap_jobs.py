@@ -127,7 +127,7 @@ def wide_results(spark: SparkSession, data_dir: str) -> DataFrame:
     fmp = Finemap(Workflow(spark, data_dir))
     eff = _effects(fmp.fits())
     _, _, dd = fmp.sets(eff)
-    return fm.wide_results(fmp.lv, eff, dd, L_EFFECTS)
+    return fm.wide_results(fmp.lv, eff, dd, L_EFFECTS, fitted_only=False)
 
 
 def annotate_with_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark itself resolves it, so that tasks which open files by
+    name use the cluster's default file system and not their own disk."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p)
+    return full.toUri().getPath() if full.toUri().getScheme() == "file" else full.toString()
+
+
 def ensure_dir(spark: SparkSession, path: str) -> None:
     """Make the folder ``path`` (and its parents) if it is missing."""
     jvm = spark.sparkContext._jvm

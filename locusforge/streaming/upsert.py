@@ -45,13 +45,20 @@ TABLE_SCHEMA = T.StructType(
        T.StructField("part", T.StringType())])
 
 
-def _complete(spark: SparkSession, prefix: str) -> bool:
-    """Whether some attempt folder ``<prefix>*`` holds a completion marker."""
+ATTEMPT = ".attempt-"  # between a delivery's name and the mark of a repeated attempt
+
+
+def _finished(spark: SparkSession, folders: str) -> list[str]:
+    """The folders matching a pattern that hold a completion marker."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{prefix}*/_SUCCESS")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folders}/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+    return [f.getPath().getParent().toString() for f in fs.globStatus(pattern) or []]
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    """Whether this delivery, under its own name or as a repeated attempt, is complete."""
+    return bool(_finished(spark, folder) or _finished(spark, f"{folder}{ATTEMPT}*"))
 
 
 def _write_once(spark: SparkSession, df: DataFrame, prefix: str,
@@ -60,7 +67,7 @@ def _write_once(spark: SparkSession, df: DataFrame, prefix: str,
     as it is and a fresh attempt folder is written beside it."""
     if _complete(spark, prefix):
         return
-    target = prefix if not path_exists(spark, prefix) else f"{prefix}-{uuid.uuid4().hex[:8]}"
+    target = prefix if not path_exists(spark, prefix) else f"{prefix}{ATTEMPT}{uuid.uuid4().hex[:8]}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)
@@ -90,8 +97,12 @@ def write_table(spark: SparkSession, raw: DataFrame, table_path: str,
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The canonical table: per key, the winner over every delivery (with lineage columns)."""
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(table_path).drop("part")
+    """The canonical table: per key, the winner over every complete delivery (with lineage
+    columns). A delivery that is still being written, or was left half-written, is not read."""
+    done = _finished(spark, f"{table_path}/part=*")
+    if not done:
+        return spark.createDataFrame([], T.StructType([f for f in TABLE_SCHEMA if f.name != "part"]))
+    rows = spark.read.schema(TABLE_SCHEMA).option("basePath", table_path).parquet(*done).drop("part")
     return ss_ops.latest_per_key(rows).withColumn(
         "z", ss_ops.z_score(F.col("beta"), F.col("se"))).select(*TABLE_COLUMNS)
 

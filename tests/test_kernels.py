@@ -7,6 +7,7 @@ import math
 import numpy as np
 
 from locusforge.operators.kernels import susie as K
+from locusforge.operators.kernels import susie_inf as inf
 from locusforge.operators.kernels.optimize import minimize_bounded, minimize_box2
 from locusforge.operators.ld import pearson_block, pearson_rows
 
@@ -59,25 +60,64 @@ def test_pearson_block_matches_numpy_with_missing_calls():
 
 def test_susie_inf_effect_pips_sum_to_one_and_find_planted_signal():
     X, R, z, n = _locus()
-    fit = K.susie_inf(z, n, L=5, R=R)
-    assert np.allclose(fit["PIP"].sum(axis=0), 1.0)
-    prob = 1 - np.prod(1 - fit["PIP"], axis=1)
-    block = set(range(10, 20))
-    assert int(np.argmax(prob)) in block
-    assert fit["sigmasq"] > 0 and fit["tausq"] >= 0
+    fit = inf.fit(inf.Spectrum.of(R, n), z, effects=5)
+    assert np.allclose(fit.pip.sum(axis=1), 1.0)
+    assert int(np.argmax(1 - np.prod(1 - fit.pip, axis=0))) in range(10, 20)
+    assert fit.noise > 0 and fit.background >= 0
 
 
 def test_susie_inf_at_one_effect_with_fixed_variances_equals_single_effect_pip():
-    p = 25
-    rng = np.random.default_rng(3)
-    z = rng.normal(size=p)
+    z = np.random.default_rng(3).normal(size=25)
     z[4] = 6.0
-    n = 5000.0
-    fit = K.susie_inf(z, n, L=1, R=np.eye(p), est_ssq=False, est_sigmasq=False,
-                      est_tausq=False, maxiter=1)
-    lbf = K.single_effect_lbf(z, n, 0.2)
+    fit = inf.fit(inf.Spectrum.of(np.eye(25), 5000.0), z, effects=1, variances=None, estimate_prior=False, most_rounds=1)
+    lbf = K.single_effect_lbf(z, 5000.0, 0.2)
     w = np.exp(lbf - lbf.max())
-    assert np.allclose(fit["PIP"][:, 0], w / w.sum(), atol=1e-12)
+    assert np.allclose(fit.pip[0], w / w.sum(), atol=1e-12)
+
+
+def _people(n=60, p=8, seed=11):
+    """Made-up genotypes and a trait, scaled as z and LD assume: columns and trait of square n."""
+    rng = np.random.default_rng(seed)
+    X = rng.normal(size=(n, p)) @ (np.eye(p) + 0.4)
+    X *= np.sqrt(n) / np.linalg.norm(X, axis=0)
+    y = X @ rng.normal(0, 0.2, p) + X[:, 2] * 0.5 + rng.normal(size=n)
+    return X, y * np.sqrt(n) / np.linalg.norm(y)
+
+
+def test_susie_inf_one_effect_equals_marginal_likelihoods_of_the_data():
+    X, y = _people()
+    n, p = X.shape
+    fit = inf.fit(inf.Spectrum.of(X.T @ X / n, n), X.T @ y / np.sqrt(n), effects=1, variances=None,
+                  estimate_prior=False, noise=0.7, background=0.03, most_rounds=1)
+
+    def log_density(cov):
+        return -0.5 * (np.linalg.slogdet(cov)[1] + y @ np.linalg.solve(cov, y))
+
+    around = 0.03 * X @ X.T + 0.7 * np.eye(n)
+    bf = np.array([log_density(around + 0.2 * np.outer(x, x)) - log_density(around) for x in X.T])
+    assert np.allclose(fit.log_bf[0], bf, atol=1e-8)
+    assert np.allclose(fit.pip[0], np.exp(bf - bf.max()) / np.exp(bf - bf.max()).sum(), atol=1e-10)
+
+
+def test_susie_inf_variances_without_sparse_effects_match_the_data():
+    X, y = _people()
+    n, p = X.shape
+    ld, z = inf.Spectrum.of(X.T @ X / n, n), X.T @ y / np.sqrt(n)
+    null = dict(effects=1, estimate_prior=False, prior_variance=1e-12, most_rounds=3, tolerance=0)
+    gram = X.T @ X
+    expected = np.linalg.solve([[n, np.trace(gram)], [np.trace(gram), np.trace(gram @ gram)]],
+                               [y @ y, np.sum((X.T @ y) ** 2)])
+    assert (expected > 0).all()
+    fit = inf.fit(ld, z, variances="moments", **null)
+    assert np.allclose([fit.noise, fit.background], expected, rtol=1e-6)
+
+    def loss(noise, background):
+        cov = background * X @ X.T + noise * np.eye(n)
+        return 0.5 * (np.linalg.slogdet(cov)[1] + y @ np.linalg.solve(cov, y))
+
+    fit = inf.fit(ld, z, variances="likelihood", **null)
+    best = min(loss(a, b) for a in np.linspace(0.2, 1.2, 51) for b in np.linspace(1e-12, 1.2 / p, 51))
+    assert loss(fit.noise, fit.background) <= best + 1e-3
 
 
 def test_duplicated_variant_splits_probability():

@@ -82,3 +82,17 @@ def test_replayed_repeated_and_half_written_deliveries_change_nothing(spark, sf0
     compacted = upsert.read_table(spark, f"{base}/compact").select(
         *ss_ops.SUMSTATS_COLUMNS).toPandas()
     assert_frames_match(compacted, once, KEY)
+
+
+def test_a_delivery_whose_name_starts_another_is_merged_and_half_written_ones_are_not_read(spark, sf001):
+    raw = read_table(spark, sf001, "gwas_sumstats").where("hm_chrom is not null").limit(60).persist()
+    parts = [raw.where(F.pmod(F.xxhash64("hm_variant_id", "study_id"), F.lit(3)) == i) for i in range(3)]
+    base = tempfile.mkdtemp()
+    for name, rows in zip(["d10", "d1", "d"], parts):
+        upsert.merge_batch(spark, rows, name, f"{base}/table")
+    merged = upsert.read_table(spark, f"{base}/table")
+    assert merged.count() == upsert._winners(ss_ops.split_quarantine(raw)[0]).count()
+    merged.limit(5).drop("study_id").write.parquet(f"{base}/other")
+    unfinished = f"{base}/table/part=d2/study_id=made-up"
+    spark.read.parquet(f"{base}/other").write.parquet(unfinished)
+    assert upsert.read_table(spark, f"{base}/table").where("study_id = 'made-up'").count() == 0
