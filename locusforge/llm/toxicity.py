@@ -29,6 +29,7 @@ TRAINING_TEXTS = 8000
 EPOCHS = 6
 LEAST_STEPS = 800       # few texts are passed more often
 LEAST_TEXTS = 8         # n-grams in fewer training texts teach nothing general
+RATE = 0.4              # step of the n-gram vectors
 SCALE = 30.0            # a mean over many words is small; the softmax reads it enlarged
 
 
@@ -123,7 +124,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, seed: int =
             seen_v[distinct] += (slope ** 2).mean(1)
             seen_l += slope_l ** 2
             seen_b += slope_b ** 2
-            vectors[distinct] = own - 0.1 * slope / np.sqrt(seen_v[distinct])[:, None]
+            vectors[distinct] = own - RATE * slope / np.sqrt(seen_v[distinct])[:, None]
             layer -= 0.1 * slope_l / np.sqrt(seen_l)
             bias -= 0.1 * slope_b / np.sqrt(seen_b)
     contribution = SCALE * vectors @ (layer[:, 1] - layer[:, 0])

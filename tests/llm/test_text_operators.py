@@ -167,15 +167,15 @@ def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark):
 def test_classifiers_reach_high_accuracy_on_texts_kept_out(spark):
     # Made-up labels: bad texts are full of signs, toxic ones hold one of two words.
     rng = random.Random(16)
-    texts, labels = [], []
-    for i in range(400):
-        words = made_up(1000 + i, 40)
+    texts, labels, vocabulary = [], [], made_up(17, 200)
+    for i in range(1600):
+        words = rng.choices(vocabulary, k=40)
         label = i % 2
         texts.append((i, " ".join(words if label else [w + rng.choice(["$$$", "!!"]) for w in words]),
                       " ".join(words[:20] + [rng.choice(["scoundrel", "nitwit"])] * label + words[20:])))
         labels.append(label)
     table = spark.createDataFrame([(*t, y) for t, y in zip(texts, labels)], "doc_id long, text string, other string, label int")
-    train, test = table.where("doc_id < 300"), table.where("doc_id >= 300")
+    train, test = table.where("doc_id < 1300"), table.where("doc_id >= 1300")
     model = quality.fit(table, train)
     scored = quality.score(test, model).collect()
     assert np.mean([(r.quality_score >= 0.3) == r.label for r in scored]) > 0.95
