@@ -10,8 +10,9 @@ lists of its shingles, where T is the overlap that the similarity asks for.
 2. Every node goes to that node of its lists which shares most of its own shingles, as an original
    does with its edited copies, and blocks of bounded size are searched by DivideSkip: a heap
    merges the short lists of a block, and long ones are probed by binary search.
-3. Where a list still has nodes of several components, all but the largest component's are searched
-   against that component and each other, again block by block. So no link between components is
+3. Where a list still has nodes of several components that could link by their sizes and number of
+   common lists, all but the largest component's are searched against that component and each
+   other, again block by block. So no link between components is
    missed, and groups of copies never become all their pairs.
 """
 
@@ -135,9 +136,9 @@ def links_among(asking: dict[int, np.ndarray], others: dict[int, np.ndarray]) ->
 
 
 def search(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) within blocks. ``groups`` has group, node and asks: where a group has rows that do
-    not ask, those that do are searched against them, else all against each other. Each side is
-    dealt to blocks of about BLOCK_NODES, and every asking block meets every other one."""
+    """Links (a, b) within blocks. ``groups`` has group, node and asks: rows that ask are searched
+    against those that do not, and against the asking ones of their own block. Each side is dealt to
+    blocks of about BLOCK_NODES, and every asking block meets every other one."""
     count = lambda asks: F.ceil(F.count_if(F.col("asks") == asks) / BLOCK_NODES).cast("int")
     sized = groups.groupBy("group").agg(count(True).alias("rows"), count(False).alias("columns"))
     own = lambda n: F.pmod(F.xxhash64("node"), F.greatest(n, F.lit(1))).cast("int")
@@ -156,7 +157,7 @@ def search(groups: DataFrame, sets: DataFrame) -> DataFrame:
         for i, (node, asks) in enumerate(zip(table["node"].to_pylist(), table["asks"].to_pylist(), strict=True)):
             sides[asks][node] = shingles[i].values.to_numpy().view(np.uint64)
         others, asking = sides
-        found = links_among(asking, others or asking) if asking else []
+        found = links_among(asking, asking | others) if asking else []
         return pa.table({"a": pa.array([i for i, _ in found], pa.int64()), "b": pa.array([j for _, j in found], pa.int64())})
 
     return dealt.join(sets, "node").groupBy("group", "row", "column").applyInArrow(links, "a bigint, b bigint")
@@ -213,11 +214,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumns({"least": F.min("node").over(owners), "most": F.max("node").over(owners)})
         .where("least < most").select("shingle", "node", "n").distinct(), "lists")
     # Two linked texts share a tenth of the smaller one's shingles, and one more, in these lists.
-    able = shared.groupBy("node").agg(F.count("*").alias("c"), F.first("n").alias("n")).where(
-        f"c > floor(floor({PERCENT} * n / 100) / {MORE})").select("node", (F.col("c") / F.col("n")).alias("share"))
+    enough = f"c > floor(floor({PERCENT} * n / 100) / {MORE})"
+    able = shared.groupBy("node").agg(F.count("*").alias("c"), F.first("n").alias("n")).where(enough).select(
+        "node", (F.col("c") / F.col("n")).alias("share"))
     shared = session.checkpoint(shared.join(able, "node"), "lists")
     kept = (shared.groupBy("shingle").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("node")).alias("x"))
-            .where("c > 1").groupBy("c", "x").agg(F.min("shingle").alias("shingle")).select("shingle"))
+            .where("c > 1").groupBy("c", "x").agg(F.min("shingle").alias("shingle"), F.count("*").alias("stands_for"))
+            .select("shingle", "stands_for"))
     lists = session.checkpoint(shared.join(kept, "shingle"), "lists")
 
     wanted = spark.sparkContext.broadcast(key_filter(lists, "node"))
@@ -248,14 +251,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = search(meeting.withColumn("asks", F.lit(True)), sets)
     joined = session.checkpoint(connected_components(links), "components")
 
-    # Lists with several components: the nodes outside the largest ask it and each other.
-    named = lists.join(joined, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
+    # A link between components joins two nodes of like size that share enough lists, so only lists
+    # where a node meets one of another component within its size band or the next ones count for it.
+    band = F.floor(F.log("n") / (1.01 * math.log(100 / PERCENT)))
+    named = session.checkpoint(lists.join(joined, "node", "left").select(
+        "shingle", "node", "n", "stands_for", F.coalesce("component", "node").alias("component"), band.alias("band")), "named")
+    mixed = (named.withColumn("band", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))))
+             .groupBy("shingle", "band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least < most").select("shingle", "band"))
+    named = named.join(mixed, ["shingle", "band"])
+    able = named.groupBy("node").agg(F.sum("stands_for").alias("c"), F.first("n").alias("n")).where(enough).select("node")
+    named = named.join(able, "node").select("shingle", "node", "component")
+    # In lists that still have several components, the nodes outside the largest ask it and each other.
     largest = (named.groupBy("shingle", "component").agg(F.count("*").alias("c")).groupBy("shingle")
                .agg(F.max(F.struct("c", "component")).alias("m"), F.count("*").alias("parts"))
                .where("parts > 1").select("shingle", F.col("m.component").alias("group")))
     apart = session.checkpoint(named.join(largest, "shingle").select(
         "group", "node", (F.col("component") != F.col("group")).alias("asks")).distinct(), "apart")
-    more = search(apart.where("asks").union(apart.withColumn("asks", F.lit(False))), sets)
+    # Asking nodes that fill more than one block also stand on the other side, to meet each other.
+    asking = apart.where("asks")
+    many = asking.groupBy("group").count().where(F.col("count") > BLOCK_NODES)
+    more = search(apart.union(asking.join(many, "group", "left_semi").withColumn("asks", F.lit(False))), sets)
     final = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     # Components are named by nodes; their texts give them the smallest id.
