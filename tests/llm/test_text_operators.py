@@ -37,7 +37,9 @@ def odd_texts():
             "Two\twords", "one", " ".join(made_up(3, 20_000)), "é ß 中文 🙂 " * 30]
 
 
-def test_near_duplicates_equal_all_pairs(spark, odd_texts):
+@pytest.mark.parametrize("block", [2, 256])
+def test_near_duplicates_equal_all_pairs(spark, odd_texts, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", block)
     texts = odd_texts + [odd_texts[10] + " tail"] + [" ".join(made_up(9, 60)[:k]) for k in range(45, 60)]
     sets = []
     for t in texts:
