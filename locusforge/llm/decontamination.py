@@ -1,8 +1,9 @@
 """Benchmark decontamination: which training texts hold a test item, word for word or edited.
 
-Rare 4-word grams of the test items are seeds. Passages of training texts around such grams are
-joined to the items that share a seed, and a Smith-Waterman alignment over words scores each
-pair, so that reworded or shortened copies count by how much of the item they keep.
+All 4-word grams of the test items are seeds, as an edited copy may keep any of them. Passages of
+training texts around such grams are joined to the items that share a seed, and a Smith-Waterman
+alignment over words scores each pair, so that reworded or shortened copies count by how much of
+the item they keep.
 """
 
 from __future__ import annotations
@@ -13,15 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from locusforge import session
 from locusforge.llm.hashing import doc_slices, shingle_hashes, substring_hashes, text_buffers, token_bounds
 from locusforge.llm.tables import filter_slots, key_filter
 
 SEED_WORDS = 4
-SEED_SHARE = 0.5      # the rarest half of an item's grams are its seeds,
-LEAST_SEEDS = 16      # or all of them where these are few
 LEAST_SCORE = 0.5     # share of the best possible score from which a text counts as contaminated
 MATCH, MISMATCH, GAP = 2, -1, -1
 CELLS = 1 << 20       # cells of a row of alignments that are computed together
@@ -76,8 +74,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
     """Texts that hold at least half of a test item, by alignment score.
 
     Reads doc_id and text of ``docs``, item_id and text of ``benchmark``. Returns doc_id, item_id and
-    score (1 for an exact copy), one row for each pair. Items with equal words count as the one
-    with the smallest id. Null and empty texts and items match nothing; repeated rows count once.
+    score (1 for an exact copy), one row for each pair. A copy is found if it keeps four words of the
+    item in a row. Items with equal words count as the one with the smallest id. Null and empty texts
+    and items match nothing; repeated rows count once.
     """
     spark = docs.sparkSession
     session.ship_package(spark)
@@ -129,16 +128,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEA
         passages, f"doc_id {dict(docs.dtypes)['doc_id']}, passage array<bigint>, seeds array<bigint>")
         .withColumn("key", F.xxhash64("passage")), "passages")
 
-    # How often each gram occurs around the corpus decides which ones are seeds.
-    seen = near.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
-    often = seen.groupBy("seed").agg(F.count("*").alias("times"))
-    rank = Window.partitionBy("item_id").orderBy("times", "seed")
-    seeds = (grams.join(often, "seed")
-             .withColumns({"rank": F.row_number().over(rank), "all": F.count("*").over(Window.partitionBy("item_id"))})
-             .where((F.col("rank") <= LEAST_SEEDS) | (F.col("rank") <= SEED_SHARE * F.col("all"))).select("seed", "item_id"))
-
     # Equal passages are aligned once.
-    pairs = (seen.distinct().join(seeds, "seed").select("key", "item_id").distinct()
+    seen = near.select("key", F.explode(F.array_distinct("seeds")).alias("seed")).distinct()
+    pairs = (seen.join(grams, "seed").select("key", "item_id").distinct()
              .join(near.select("key", "passage").dropDuplicates(["key"]), "key")
              .join(items.select("item_id", F.col("words").alias("item")), "item_id"))
 

@@ -128,6 +128,15 @@ def test_benchmark_copies_are_found_and_other_texts_left_alone(spark, odd_texts)
     assert {r.doc_id: r.score for r in rows}[n + 1] == 1.0
 
 
+def test_an_edited_copy_is_found_beside_fuller_copies(spark):
+    item = made_up(18, 38)
+    edited = [f"changed{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = [" ".join(item), *(" ".join(edited + made_up(19 + i, 5)) for i in range(3))]
+    rows = decontamination.contaminated(docs_of(spark, texts), benchmark).collect()
+    assert {r.doc_id for r in rows} == {1, 2, 3, 4}
+
+
 def test_alignment_equals_the_textbook_table():
     rng = random.Random(14)
     for _ in range(50):
