@@ -1,8 +1,8 @@
 """Personal data in texts: exact format rules, widened by a boosted-tree model over candidates.
 
 Format rules find e-mail addresses, IP addresses, payment cards and phone numbers. Generators with
-high recall then propose further, overlapping spans (numbers without their country code, addresses
-written with "[at]" and "[dot]"), boosted trees score them by format and context, and spans above
+high recall then propose further, overlapping spans (numbers without their country code or beside
+other numbers, addresses written with "[at]" and "[dot]"), boosted trees score them by format and context, and spans above
 a calibrated threshold are added. Spans of the rules always stay.
 
 The trees learn from the table itself: spans of the rules, also rewritten in the looser forms, are
@@ -15,6 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,19 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
+DIGITS = re.compile(r"[0-9]+")
 
 NUMBERS = re.compile(r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 ADDRESSES = re.compile(
     r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\[at\]|\(at\)) ?[A-Za-z0-9-]{1,63}"
     r"(?: ?(?:\.|\[dot\]|\(dot\)) ?[A-Za-z0-9-]{2,63})+", re.IGNORECASE)
+# The look-ahead lets overlapping addresses match.
+LOOSE_IP = re.compile(
+    r"(?<![0-9])(?=([0-9]{1,3}"
+    r"(?:(?:\.| \. | ?(?:\[\.\]|\(\.\)|\[dot\]|\(dot\)) ?)[0-9]{1,3}){3})(?![0-9]))", re.IGNORECASE)
+YEAR = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")
+GROUP_BEFORE = re.compile(r"([0-9]+)[ ().-]{0,2}[+(]?$")
+GROUP_AFTER = re.compile(r"[ ().-]{0,2}[+(]?([0-9]{1,20})")
 CUES = {
     "email": re.compile(r"mail|contact|write|address|kontakt|correo|courriel", re.IGNORECASE),
     "ip": re.compile(r"\bip\b|host|server|login", re.IGNORECASE),
@@ -49,6 +58,7 @@ CUES = {
 }
 CONTEXT = 24
 SAMPLE_TEXTS = 4000
+WRONG_SPANS = 6  # counter-examples taken from around one span
 LEAST_PRECISION = 0.98
 
 
@@ -92,14 +102,24 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[Span]:
-    """Overlapping spans that might be personal data; a number is proposed as every kind whose
-    digit count it could have."""
+    """Overlapping spans that might be personal data. In a run of numbers, everything from the start
+    of one group of digits to the end of one is proposed as each kind whose digit count it has."""
     out: list[Span] = []
     if "@" in text or "[" in text or "(" in text:
         out += [("email", *m.span()) for m in ADDRESSES.finditer(text)]
+    if not DIGIT.search(text):
+        return out
+    out += [("ip", *m.span(1)) for m in LOOSE_IP.finditer(text) if all(int(n) <= 255 for n in DIGITS.findall(m[1]))]
     for m in NUMBERS.finditer(text):
-        n = len(DIGIT.findall(m[0]))
-        out += [("phone", *m.span())] * (7 <= n <= 15) + [("card", *m.span())] * (13 <= n <= 19)
+        groups = [g.span() for g in DIGITS.finditer(text, *m.span())]
+        for i, (start, _) in enumerate(groups):
+            start -= start > m.start() and text[start - 1] in "+("
+            n = 0
+            for low, end in islice(groups, i, i + 19):
+                n += end - low
+                if n > 19:
+                    break
+                out += [("phone", start, end)] * (7 <= n <= 15) + [("card", start, end)] * (13 <= n <= 19)
     return out
 
 
@@ -110,12 +130,14 @@ def features(text: str, span: Span) -> list[float]:
     groups = [len(g) for g in re.findall(r"[0-9]+", s)] or [0]
     before, after = text[max(0, start - CONTEXT):start], text[end:end + 2]
     letters = sum(map(str.isalpha, s))
+    left, right = GROUP_BEFORE.search(before), GROUP_AFTER.match(text, end)
     return [
         len(s), sum(groups), len(groups), max(groups), min(groups), groups[-1], groups[0], letters,
         s.count("."), s.count("-"), s.count(" "), s.count("("), s[0] == "+", "@" in s, "[" in s,
         passes_luhn("".join(DIGIT.findall(s)) or "1"),
         before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in "\"'=#$/:_-.,",
         after[:1] in "%$/:_-=" and after != "", sum(map(str.isdigit, before)), bool(CUES[kind].search(before)),
+        len(left[1]) if left else 0, len(right[1]) if right else 0, s.lstrip("(")[:1] == "0", bool(YEAR.search(s)),
     ]
 
 
@@ -128,20 +150,34 @@ def looser_forms(text: str, span: Span) -> Iterator[tuple[str, Span]]:
         forms = [s.replace("@", " [at] ").replace(".", " [dot] "), s.replace("@", "(at)")]
     elif kind == "phone":
         local = re.sub(r"^\+[0-9]+ ?", "", s)
-        forms = [local, re.sub(r"[ ()]+", "-", local).strip("-"), re.sub(r"[()]", "", local)]
+        digits = "".join(DIGIT.findall(local))
+        forms = [local, re.sub(r"[ ()]+", "-", local).strip("-"), re.sub(r"[()]", "", local),
+                 *(f"0{digits[:cut]} {digits[cut:end]}" for cut, end in ((2, 9), (3, 10), (4, 10))),
+                 f"+{digits[-2:]} {digits[:3]} {digits[3:]}"]
+    elif kind == "ip":
+        forms = [s.replace(".", dot) for dot in ("[.]", " [dot] ", "(.)", " . ")]
     elif kind == "card":
         digits = "".join(DIGIT.findall(s))
-        forms = [".".join(digits[i:i + 4] for i in range(0, len(digits), 4))]
+        forms = [sign.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for sign in ". -"]
     for form in forms:
         yield text[:start] + form + text[end:], (kind, start, start + len(form))
 
 
+def beside(text: str, span: Span, number: str, first: bool) -> tuple[str, Span]:
+    """The text with a number written right before or after the span."""
+    kind, start, end = span
+    if not first:
+        return f"{text[:end]} {number}{text[end:]}", span
+    return f"{text[:start]}{number} {text[start:]}", (kind, start + len(number) + 1, end + len(number) + 1)
+
+
 def ordinary_numbers(rng: np.random.Generator) -> str:
-    """A number that names nobody: a date, an amount, a measurement, a version or an order code."""
+    """A number that names nobody: a date, an amount, a measurement, a version, an order code or a list."""
     a, b, c = (int(v) for v in rng.integers(1, 28, 3))
     return [f"20{b:02d}-{a % 12 + 1:02d}-{c:02d}", f"{b}.{a % 12 + 1}.20{c:02d}", f"{a}.{b * 37}.{c * 411}",
             f"{a * 1000 + b}.{c:02d}00", f"{a * 7919 * b * c * 104729 + 10 ** 8}",
-            f"20{a:02d}-20{b:02d}", f"{a} {b} {c} {a + b} {b + c}"][int(rng.integers(7))]
+            f"20{a:02d}-20{b:02d}", f"{a} {b} {c} {a + b} {b + c}",
+            f"{a}. {a + 1}. {a + 2}. {a + 3}", f"20{b:02d}", f"{a}.{c * 3:02d}"][int(rng.integers(10))]
 
 
 @dataclass
@@ -152,8 +188,10 @@ class PiiModel:
 
     def added(self, text: str, taken: list[Span]) -> list[Span]:
         """Candidates above their threshold, best first, that overlap no span already taken."""
-        found = [c for c in candidates(text) if c[0] in self.trees
-                 and not any(c[1] < e and s < c[2] for _, s, e in taken)]
+        covered = bytearray(len(text))
+        for _, s, e in taken:
+            covered[s:e] = b"\1" * (e - s)
+        found = [c for c in candidates(text) if c[0] in self.trees and covered.find(1, c[1], c[2]) < 0]
         if not found:
             return []
         scored = []
@@ -164,7 +202,8 @@ class PiiModel:
             scored += [(-v, c) for v, c in zip(p.tolist(), own, strict=True) if v >= threshold]
         out: list[Span] = []
         for _, c in sorted(scored):
-            if not any(c[1] < e and s < c[2] for _, s, e in out):
+            if covered.find(1, c[1], c[2]) < 0:
+                covered[c[1]:c[2]] = b"\1" * (c[2] - c[1])
                 out.append(c)
         return out
 
@@ -173,17 +212,28 @@ def examples(text: str, rng: np.random.Generator) -> Iterator[tuple[str, int, li
     """Kind, label and features of what one text teaches."""
     known = rule_spans(text)
     for kind, start, end in known:
-        if kind == "ip":
-            continue
         lo = max(0, start - 2 * CONTEXT)
         near, span = text[lo:end + 2 * CONTEXT], (kind, start - lo, end - lo)
-        yield kind, 1, features(near, span)
-        for changed, s in looser_forms(near, span):
+        for changed, s in [(near, span), *looser_forms(near, span)]:
             yield kind, 1, features(changed, s)
+            if kind not in ("card", "phone"):
+                continue
+            # Beside another number the whole span is right, and no part of it or more than it.
+            other = ordinary_numbers(rng) if rng.random() < 0.5 else changed[s[1]:s[2]]
+            crowded, s = beside(changed, s, other, rng.random() < 0.5)
+            yield kind, 1, features(crowded, s)
+            wrong = [c for c in candidates(crowded) if c != s and c[1] < s[2] and s[1] < c[2]]
+            for i in rng.permutation(len(wrong))[:WRONG_SPANS]:
+                yield wrong[i][0], 0, features(crowded, wrong[i])
         number = ordinary_numbers(rng)
         changed = near[:span[1]] + number + near[span[2]:]
-        for k in ("phone", "card"):
+        for k in ("phone", "card", "ip"):
             yield k, 0, features(changed, (k, span[1], span[1] + len(number)))
+        numbers = " ".join(ordinary_numbers(rng) for _ in range(3))
+        changed = near[:span[1]] + numbers + near[span[2]:]
+        wrong = [c for c in candidates(changed) if span[1] <= c[1] and c[2] <= span[1] + len(numbers)]
+        for i in rng.permutation(len(wrong))[:WRONG_SPANS]:
+            yield wrong[i][0], 0, features(changed, wrong[i])
     for c in candidates(text):
         if not any(k == c[0] and c[1] < e and s < c[2] for k, s, e in known):
             yield c[0], 0, features(text, c)

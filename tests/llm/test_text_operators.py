@@ -163,6 +163,17 @@ def test_personal_data_keeps_the_format_rules_and_adds_looser_forms(spark):
     assert redacted[2] == "[ip].5 and 999.1.1.1" and redacted[5] is None
 
 
+def test_personal_data_beside_other_numbers_is_found(spark):
+    # All numbers and addresses are made up for the test.
+    people = [f"reach us: +1 (2{i % 10}7) 555-01{i % 90 + 10} from 10.0.{i % 250}.7 today" for i in range(300)]
+    texts = {"+49 170 1234567 2024-05-01": ["phone:0:15"], "030 1234567 030 7654321": ["phone:0:11", "phone:12:23"],
+             "host 10[.]0[.]3[.]7 is up": ["ip:5:19"], "2024-05-01 2024-06-01 12.50 13.75": [""]}
+    found = pii.find(docs_of(spark, list(texts)), pii.fit(docs_of(spark, people))).collect()
+    assert [r.spans.split(",") for r in sorted(found)] == list(texts.values())
+    long_run = " ".join(str(1000 + i) for i in range(5000))
+    assert len(pii.candidates(long_run)) < 10 * 5000
+
+
 def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark):
     # Two made-up languages with letters of their own.
     rng = random.Random(15)
