@@ -23,18 +23,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return quality.score(docs, model).where(F.col("quality_score") >= POSITIVE_FROM).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with a row_key that tells texts apart even where ids are missing or repeated. It
+    sorts by id, missing ones last."""
+    return docs.withColumn("row_key", F.struct(
+        F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content")))
+
+
+def by_row_key(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id. Repeated rows of it
-    count as one."""
-    groups = jaccard.near_duplicates(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id. Rows with the same id
+    and text count as one."""
+    keyed = with_row_key(docs)
+    groups = jaccard.near_duplicates(by_row_key(keyed))
+    others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(others, "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a benchmark item in them."""
-    leaks = decontamination.contaminated(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = decontamination.contaminated(by_row_key(keyed), read(spark, data_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from locusforge.llm import (bpe, decontamination, jaccard, language, pii, quality, repeats, topk, toxicity,
                             url_filter)
 
@@ -220,3 +221,14 @@ def test_urls_follow_the_longest_rule_and_every_url_gets_a_verdict(spark):
     assert (rows[0].host, rows[0].path) == ("www.example.org", "/es/1") and (rows[7].host, rows[8].path) == ("", "")
     assert (rows[10].host, rows[10].path) == ("x.org", "")
     assert all(r.verdict in ("allow", "block") for r in rows.values())
+
+
+def test_documents_without_an_id_of_their_own_are_kept_unless_they_are_copies(spark, tmp_path):
+    a, b, c, d, item = (" ".join(made_up(30 + i, 40)) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (8, a), (9, None), (None, item), (7, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, single.collect())) == Counter([(None, b), (7, c), (7, d), (8, a), (9, None), (7, item)])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(rows[:7])
