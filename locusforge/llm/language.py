@@ -1,8 +1,9 @@
 """Language identification by word frequencies, backing off to character n-grams.
 
 A word seen in training is scored by its log frequency in each language. An unseen word is scored
-by its longest character n-grams that were seen, down to single letters. Counts of all training
-texts are kept in hashed tables of a fixed size per language.
+by its longest character n-grams that were seen, down to single letters. Words are counted one by
+one, by their 64-bit hashes, so that an unseen word is known as such in any vocabulary; n-grams are
+counted in hashed tables of a fixed size per language.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from locusforge import session
 from locusforge.llm.hashing import doc_slices, substring_hashes, text_buffers, token_bounds
 from locusforge.llm.tables import sum_over_tasks
 
-WORD_BITS = 17
 GRAM_BITS = 15
 GRAM_SIZES = (4, 3, 2, 1)
-WIDTH = (1 << WORD_BITS) + len(GRAM_SIZES) * (1 << GRAM_BITS)  # counters of one language
+WIDTH = len(GRAM_SIZES) << GRAM_BITS  # n-gram counters of one language
 SMOOTHING = 0.5
 CERTAIN_WORDS = 20.0  # evidence counts as that of at most so many words
 
@@ -51,25 +52,28 @@ def gram_slots(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     word = np.repeat(np.arange(len(order)), counts)
     at = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts) + low[word]
     slots = substring_hashes(data, chars[at], chars[at + size]) >> np.uint64(64 - GRAM_BITS)
-    base = (1 << WORD_BITS) + GRAM_SIZES.index(size) * (1 << GRAM_BITS)
-    return slots.astype(np.int64) + base, order[word]
-
-
-def word_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return slots.astype(np.int64) + (GRAM_SIZES.index(size) << GRAM_BITS), order[word]
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    scores: np.ndarray  # log frequency by counter and language
-    seen: np.ndarray    # whether training met the counter
+    known: np.ndarray        # hash of a word for each language that has it, ascending
+    known_in: np.ndarray     # that language
+    known_score: np.ndarray  # and the word's log frequency in it
+    absent: np.ndarray       # log frequency in each language of a word that only others have
+    scores: np.ndarray       # log frequency by n-gram counter and language
+    seen: np.ndarray         # whether training met the counter
 
     def words(self, data, starts, ends, hashes) -> np.ndarray:
         """Log frequency of each word in each language."""
-        slots = word_slots(hashes)
-        out = self.scores[slots]
-        open_ = ~self.seen[slots]
+        low = np.searchsorted(self.known, hashes)
+        entries = np.searchsorted(self.known, hashes, "right") - low
+        of = np.repeat(np.arange(len(hashes)), entries)
+        at = np.arange(len(of)) - np.repeat(np.cumsum(entries) - entries, entries) + low[of]
+        out = np.tile(self.absent, (len(hashes), 1))
+        out[of, self.known_in[at]] = self.known_score[at]
+        open_ = entries == 0
         for size in GRAM_SIZES:
             left = np.flatnonzero(open_)
             if not len(left):
@@ -108,29 +112,47 @@ def fit(labelled: DataFrame) -> LanguageModel:
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     languages = sorted(r.lang for r in labelled.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], np.zeros((WIDTH, 0)), np.zeros(WIDTH, bool))
+        return LanguageModel([], *[np.zeros(0)] * 6)
     number = {name: i for i, name in enumerate(languages)}
 
-    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+    def by_language(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """For each slice and language: the language, and count, bounds and hashes of its words."""
         for part in doc_slices(batch):
             lang = np.array([number[x] for x in part.column("lang").to_pylist()])
             data, starts, ends, hashes, docs, word = distinct_words(part)
             for j in np.unique(lang):
                 n = np.bincount(word[lang[docs] == j], minlength=len(hashes))
                 own = np.flatnonzero(n)
-                counter = total[j * WIDTH:(j + 1) * WIDTH]
-                counter += np.bincount(word_slots(hashes[own]), n[own], WIDTH)
-                for size in GRAM_SIZES:
-                    grams, w = gram_slots(data, starts[own], ends[own], size)
-                    counter += np.bincount(grams, n[own][w], WIDTH)
+                yield j, n[own], data, starts[own], ends[own], hashes[own]
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for j, n, _, _, _, hashes in by_language(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(n), j, np.int32)), pa.array(n)],
+                    ["word", "lang", "n"])
+
+    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for j, n, data, starts, ends, _ in by_language(batch):
+            for size in GRAM_SIZES:
+                grams, w = gram_slots(data, starts, ends, size)
+                total[j * WIDTH:(j + 1) * WIDTH] += np.bincount(grams, n[w], WIDTH)
+
+    session.ship_package(labelled.sparkSession)
+    words = (labelled.mapInArrow(count_words, "word bigint, lang int, n bigint")
+             .groupBy("word", "lang").agg(F.sum("n").alias("n")).toArrow())
+    known, known_in, n = (words[c].to_numpy() for c in ("word", "lang", "n"))
+    order = np.argsort(known.view(np.uint64))
+    known, known_in, n = known.view(np.uint64)[order], known_in[order].astype(np.int16), n[order]
+    distinct = np.count_nonzero(np.diff(known)) + 1
+    totals = np.bincount(known_in, n, len(languages)) + SMOOTHING * distinct
 
     counts = sum_over_tasks(labelled, len(languages) * WIDTH, add).reshape(len(languages), WIDTH).T
-    scores = np.empty(counts.shape, np.float32)
-    edges = [0, 1 << WORD_BITS, *((1 << WORD_BITS) + (i + 1) * (1 << GRAM_BITS) for i in range(len(GRAM_SIZES)))]
-    for low, high in zip(edges, edges[1:]):
-        table = counts[low:high] + SMOOTHING
-        scores[low:high] = np.log(table / table.sum(0))
-    return LanguageModel(languages, scores, counts.sum(1) > 0)
+    tables = counts.reshape(len(GRAM_SIZES), -1, len(languages)) + SMOOTHING
+    scores = np.log(tables / tables.sum(1, keepdims=True)).reshape(counts.shape).astype(np.float32)
+    return LanguageModel(
+        languages, known, known_in, np.log((n + SMOOTHING) / totals[known_in]).astype(np.float32),
+        np.log(SMOOTHING / totals).astype(np.float32), scores, counts.sum(1) > 0)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

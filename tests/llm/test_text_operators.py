@@ -187,6 +187,18 @@ def test_languages_are_told_apart_and_letterless_texts_are_undetermined(spark):
     assert language.identify(docs_of(spark, ["abc"]), nothing).first().lang_pred == "und"
 
 
+def test_unseen_words_go_by_their_letters_in_a_large_vocabulary(spark):
+    # Two made-up languages with letters of their own and some 300,000 words each.
+    rng = random.Random(21)
+    letters = {"aa": "abcde", "oo": "oprst"}
+    word = lambda lang, size: "".join(rng.choices(letters[lang], k=size))
+    rows = [(" ".join(word(lang, 9) for _ in range(3000)), lang) for lang in letters for _ in range(100)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    langs = ["aa", "oo"] * 50
+    found = language.identify(docs_of(spark, [word(lang, 10) for lang in langs]), model).collect()
+    assert [r.lang_pred for r in sorted(found)] == langs
+
+
 def test_classifiers_reach_high_accuracy_on_texts_kept_out(spark):
     # Made-up labels: bad texts are full of signs, toxic ones hold one of two words.
     rng = random.Random(16)
