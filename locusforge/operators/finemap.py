@@ -1,9 +1,13 @@
 """Fine-mapping as Spark jobs: one grouped Arrow UDF call per locus, then set logic in SQL.
 
-A fit needs a whole locus (z and the p x p LD matrix) in one Python worker, so the fit input is
-hash-partitioned by locus into a fixed number of tasks (adaptive execution would otherwise
-coalesce these small-in-bytes, heavy-in-CPU groups into a few tasks). A locus's size is bounded
-by its window, so a group never grows with the data; scale comes from the number of loci.
+A fit needs a whole locus (z and the p x p LD matrix) in one Python worker. LD rows and variants
+are hash-partitioned by locus into a fixed number of tasks and meet there (adaptive execution would
+otherwise coalesce these small-in-bytes, heavy-in-CPU groups into a few tasks), so LD is shuffled
+once however many sets of z are fitted to it. A locus's size is bounded by its window, so a group
+never grows with the data; scale comes from the number of loci.
+
+Variants without a finite z are left out of a fit, and undefined LD (too few shared calls, or no
+variance among them) is read as 0, on the diagonal as 1, so a few gaps don't cost a whole locus.
 
 Everything after the fit - credible sets, purity, de-duplication, combined PIPs, the wide table
 and reports - is ordinary windows, aggregations and joins on the long ``effects`` table.
@@ -11,7 +15,7 @@ and reports - is ordinary windows, aggregations and joins on the long ``effects`
 
 from __future__ import annotations
 
-import traceback
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,7 @@ EFFECTS_SCHEMA = T.StructType([
     T.StructField("n_iter", T.IntegerType()),
     T.StructField("converged", T.BooleanType()),
     T.StructField("status", T.StringType()),
+    T.StructField("purity", T.DoubleType()),
 ])
 
 RSS_SCHEMA = T.StructType([
@@ -73,47 +78,18 @@ SHRINK_SCHEMA = T.StructType([
 # Assembling one locus inside a task
 
 
-def _locus_arrays(table: pa.Table):
-    """(locus, ids, idx, z, R, n) of one locus group, rows in idx order; R has NaN for NULL."""
-    order = np.argsort(table.column("idx").to_numpy(), kind="stable")
-    table = table.take(pa.array(order))
-    locus = table.column("locus_id")[0].as_py()
-    ids = table.column("variant_id").to_pylist()
-    idx = table.column("idx").to_numpy().astype(np.int32)
-    z = table.column("z").to_numpy(zero_copy_only=False).astype(np.float64)
-    n_col = table.column("n_sample")
-    n = n_col[0].as_py() if len(n_col) else None
-    r = table.column("r").combine_chunks()
-    p = len(ids)
-    lengths = np.diff(r.offsets.to_numpy())
-    if np.any(lengths != p):
+def _ld_array(ld: pa.Table) -> np.ndarray:
+    """The LD matrix of one locus from its row arrays; NULL entries are NaN."""
+    ld = ld.take(pa.array(np.argsort(ld.column("row").to_numpy(), kind="stable")))
+    r = ld.column("r").combine_chunks()
+    if np.any(np.diff(r.offsets.to_numpy()) != len(r)):
         raise ValueError("LD rows do not form a square matrix")
-    R = r.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(p, p)
-    return locus, ids, idx, z, R, n
-
-
-def _problem(z, R, n, needs_n: bool = True, needs_z: bool = True) -> str | None:
-    if needs_n and (n is None or n <= 1):
-        return "skipped: no sample size"
-    if len(z) == 0:
-        return "skipped: no variants"
-    if needs_z and not np.all(np.isfinite(z)):
-        return "failed: non-finite z"
-    if not np.all(np.isfinite(R)):
-        return "failed: non-finite LD"
-    return None
+    return r.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(r), len(r))
 
 
 def _status_table(schema: T.StructType, locus: str, status: str) -> pa.Table:
-    cols = {}
-    for f in schema.fields:
-        if f.name == "locus_id":
-            cols[f.name] = pa.array([locus], type=pa.string())
-        elif f.name == "status":
-            cols[f.name] = pa.array([status], type=pa.string())
-        else:
-            cols[f.name] = pa.nulls(1, type=_arrow_type(f.dataType))
-    return pa.table(cols)
+    known = {"locus_id": locus, "status": status}
+    return pa.table({f.name: pa.array([known.get(f.name)], type=_arrow_type(f.dataType)) for f in schema})
 
 
 def _arrow_type(dt):
@@ -130,20 +106,47 @@ def _arrow_type(dt):
     return pa.float64()
 
 
-def _guarded(schema: T.StructType, body, needs_n: bool = True, needs_z: bool = True):
-    """Wrap a per-locus body so that a bad locus yields a status row and never stops the job."""
-    def run(table: pa.Table) -> pa.Table:
-        locus = table.column("locus_id")[0].as_py() if table.num_rows else None
-        try:
-            locus, ids, idx, z, R, n = _locus_arrays(table)
-            problem = _problem(z, R, n, needs_n, needs_z)
-            if problem:
-                return _status_table(schema, locus, problem)
-            return body(locus, ids, idx, z, R, float(n) if n is not None else None)
-        except Exception as exc:  # a failed locus is reported, the others go on
-            msg = f"failed: {type(exc).__name__}: {exc}"
-            tb = traceback.format_exc(limit=1).strip().splitlines()[-1:]
-            return _status_table(schema, locus, (msg + " " + " ".join(tb))[:500])
+def _each_locus(schema: T.StructType, body: Callable, complete: bool, needs_n: bool, needs_z: bool):
+    """Run ``body(locus, ids, idx, z, R, n)`` for one locus, once per scenario of its variants. A
+    locus that can't be fitted gives a status row and never stops the job."""
+    def fit(locus: str, variants: pa.Table, matrix: np.ndarray) -> pa.Table:
+        variants = variants.take(pa.array(np.argsort(variants.column("idx").to_numpy(), kind="stable")))
+        z = variants.column("z").to_numpy(zero_copy_only=False).astype(np.float64)
+        n = variants.column("n_sample")[0].as_py()
+        if needs_n and (n is None or n <= 1):
+            return _status_table(schema, locus, "skipped: no sample size")
+        if complete and needs_z and not np.isfinite(z).all():
+            return _status_table(schema, locus, "failed: non-finite z")
+        kept = np.arange(len(z)) if complete else np.flatnonzero(np.isfinite(z))
+        if not len(kept):
+            return _status_table(schema, locus, "skipped: no variants with a z")
+        rows = variants.column("ld_row").to_numpy()[kept]
+        R = matrix[np.ix_(rows, rows)]
+        if complete and not np.isfinite(R).all():
+            return _status_table(schema, locus, "failed: non-finite LD")
+        undefined = ~np.isfinite(R)
+        R[undefined] = 0.0
+        R[np.diag_indices(len(R))] = np.where(undefined.diagonal(), 1.0, R.diagonal())
+        ids = variants.column("variant_id").to_pylist()
+        return body(locus, [ids[k] for k in kept], variants.column("idx").to_numpy()[kept].astype(np.int32),
+                    z[kept], R, None if n is None else float(n))
+
+    def run(variants: pa.Table, ld: pa.Table) -> pa.Table:
+        if not variants.num_rows:
+            return pa.table({f.name: pa.array([], type=_arrow_type(f.dataType)) for f in schema}
+                            | {"scenario": pa.array([], type=pa.string())})
+        locus = variants.column("locus_id")[0].as_py()
+        of_rows = np.array(variants.column("scenario").to_pylist(), dtype=object)
+        fitted = []
+        matrix = None
+        for scenario in sorted(set(of_rows)):
+            try:
+                matrix = _ld_array(ld) if matrix is None else matrix
+                out = fit(locus, variants.take(pa.array(np.flatnonzero(of_rows == scenario))), matrix)
+            except Exception as problem:  # reported in the status of the locus, so that the others go on
+                out = _status_table(schema, locus, f"failed: {type(problem).__name__}: {problem}"[:500])
+            fitted.append(out.append_column("scenario", pa.array([scenario] * len(out), type=pa.string())))
+        return pa.concat_tables(fitted)
     return run
 
 
@@ -154,12 +157,28 @@ def _guarded(schema: T.StructType, body, needs_n: bool = True, needs_z: bool = T
 VARIANCES = {"moments": "moments", "MLE": "likelihood"}
 
 
-def _susie_inf_body(L, variances, maxiter, pip_tol):
+def _least_ld(pip: np.ndarray, by_id: np.ndarray, strength: np.ndarray, coverage: float) -> float:
+    """Least |r| between two members of the shortest set of variants, by falling PIP, that reaches
+    ``coverage``; 1 for a single member. ``strength`` is |r| with infinity on the diagonal."""
+    order = np.lexsort((by_id, -pip))
+    size = min(len(pip), int(np.sum(np.cumsum(pip[order]) < coverage)) + 1)
+    members = order[:size]
+    if size == 1:
+        return 1.0
+    return float(min(strength[np.ix_(members[i:i + 512], members)].min() for i in range(0, size, 512)))
+
+
+def _susie_inf_body(L, variances, maxiter, pip_tol, coverage):
     def body(locus, ids, idx, z, R, n):
         # R is the LD matrix, or its eigenpairs as (V, n * eigenvalues).
         ld = inf.Spectrum(R[0], np.maximum(R[1], 0.0), n) if isinstance(R, tuple) else inf.Spectrum.of(R, n)
         fit = inf.fit(ld, z, effects=L, variances=variances, most_rounds=maxiter, tolerance=pip_tol)
         p = len(ids)
+        purity = np.full(L, np.nan)
+        if not isinstance(R, tuple):
+            strength, by_id = np.abs(R), np.argsort(np.argsort(np.array(ids, dtype=object)))
+            np.fill_diagonal(strength, np.inf)
+            purity = np.array([_least_ld(pip, by_id, strength, coverage) for pip in fit.pip])
         eff = np.repeat(np.arange(1, L + 1, dtype=np.int32), p)
         rows = len(eff)
         return pa.table({
@@ -178,6 +197,7 @@ def _susie_inf_body(L, variances, maxiter, pip_tol):
             "n_iter": pa.array(np.full(rows, fit.rounds, dtype=np.int32), type=pa.int32()),
             "converged": pa.array(np.full(rows, fit.converged), type=pa.bool_()),
             "status": pa.array(["fitted"] * rows, type=pa.string()),
+            "purity": pa.array(np.repeat(purity, p), type=pa.float64(), from_pandas=True),
         })
     return body
 
@@ -231,62 +251,61 @@ def _shrink_body(tau):
 # Spark operators
 
 
-def fit_input(ld_rows: DataFrame, lv: DataFrame, loci: DataFrame) -> DataFrame:
-    """(locus_id, idx, variant_id, z, r, n_sample): what a per-locus fit reads."""
-    z = lv.select("locus_id", "idx", "z")
-    n = loci.select("locus_id", "n_sample")
-    return (ld_rows.join(z, ["locus_id", "idx"], "inner")
-            .join(n, "locus_id", "left")
-            .select("locus_id", "idx", "variant_id", "z", "r", "n_sample"))
-
-
-def tolerant_inputs(ld_rows: DataFrame, lv: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Leave out variants whose z is NULL or infinite and read undefined LD (fewer than two
-    shared calls, or no variance among them) as 0: (LD rows, locus variants) over the kept
-    variants, renumbered 0.. in the old order, each row array gathered to the kept columns."""
-    ok = lv.where(F.col("z").isNotNull() & (F.abs(F.col("z")) != float("inf")))
-    ok = ok.withColumn("_new", (F.row_number().over(
-        Window.partitionBy("locus_id").orderBy("idx")) - 1).cast("int"))
-    kept = ok.groupBy("locus_id").agg(F.array_sort(F.collect_list("idx")).alias("_kept"))
-    rows = (ld_rows.join(ok.select("locus_id", "idx", "_new"), ["locus_id", "idx"])
-            .join(kept, "locus_id")
-            .select("locus_id", F.col("_new").alias("idx"), "variant_id",
-                    F.transform("_kept", lambda j, k: F.coalesce(
-                        F.get(F.col("r"), j),
-                        F.when(k == F.col("_new"), F.lit(1.0)).otherwise(F.lit(0.0)))).alias("r")))
-    return rows, ok.withColumn("idx", F.col("_new")).drop("_new")
-
-
-def _per_locus(inputs: DataFrame, func, schema: T.StructType, n_tasks: int | None = None) -> DataFrame:
-    """One grouped Arrow call per locus, hash-partitioned on the locus over ``n_tasks`` tasks
-    (four per core by default, so large loci rarely share a task and the scheduler evens out
-    the rest); adaptive execution does not coalesce an explicit repartition."""
-    spark = inputs.sparkSession
+def fit_variants(lv: DataFrame, loci: DataFrame) -> DataFrame:
+    """What a fit reads of each locus variant beside its LD: (locus_id, scenario, idx, ld_row,
+    variant_id, z, n_sample).
+
+    ``ld_row`` is the variant's row in the LD of its locus (its ``idx`` unless ``lv`` says otherwise,
+    so that a copied variant can share the row of its original). With a ``scenario`` column the
+    variants of each scenario are fitted apart, all to the same LD.
+    """
+    scenario = F.col("scenario") if "scenario" in lv.columns else F.lit("")
+    row = F.col("ld_row") if "ld_row" in lv.columns else F.col("idx")
+    return (lv.select("locus_id", scenario.alias("scenario"), "idx", row.alias("ld_row"), "variant_id", "z")
+            .join(loci.select("locus_id", "n_sample"), "locus_id", "left"))
+
+
+def _per_locus(ld_rows: DataFrame, variants: DataFrame, schema: T.StructType, body: Callable,
+               complete: bool = False, needs_n: bool = True, needs_z: bool = True) -> DataFrame:
+    """One Arrow call per locus over its LD rows and its variants, hash-partitioned over four tasks
+    per core, so that large loci rarely share a task and the scheduler evens out the rest. With
+    ``complete`` a locus with any gap is reported as failed. Adds ``scenario`` where ``variants``
+    name any."""
+    spark = variants.sparkSession
     ship_package(spark)
-    n_tasks = n_tasks or max(int(spark.sparkContext.defaultParallelism) * 4, 1)
-    return inputs.repartition(n_tasks, "locus_id").groupBy("locus_id").applyInArrow(func, schema)
+    tasks = max(int(spark.sparkContext.defaultParallelism) * 4, 1)
+    # Both sides may come from the same frame, so the LD side is keyed by a column of its own.
+    ld = ld_rows.select(F.col("locus_id").alias("ld_locus"), F.col("idx").alias("row"), "r")
+    out = T.StructType(schema.fields + [T.StructField("scenario", T.StringType())])
+    return (variants.repartition(tasks, "locus_id").groupBy("locus_id")
+            .cogroup(ld.repartition(tasks, "ld_locus").groupBy("ld_locus"))
+            .applyInArrow(_each_locus(schema, body, complete, needs_n, needs_z), out))
 
 
-def susie_inf_fits(inputs: DataFrame, L: int = 10, method: str = "moments", maxiter: int = 100,
-                   pip_tol: float = 1e-3) -> DataFrame:
+def susie_inf_fits(ld_rows: DataFrame, variants: DataFrame, L: int = 10, method: str = "moments",
+                   maxiter: int = 100, pip_tol: float = 1e-3, coverage: float = 0.9) -> DataFrame:
     """Long per-effect fit rows (plus one status row for a locus that could not be fitted).
-    ``method`` is "moments" or "MLE"."""
-    body = _susie_inf_body(L, VARIANCES[method], maxiter, pip_tol)
-    return _per_locus(inputs, _guarded(EFFECTS_SCHEMA, body), EFFECTS_SCHEMA)
+    ``method`` is "moments" or "MLE". ``purity`` is the least |r| within the credible set of each
+    effect at ``coverage``, taken here, where the LD of the locus is at hand."""
+    body = _susie_inf_body(L, VARIANCES[method], maxiter, pip_tol, coverage)
+    return _per_locus(ld_rows, variants, EFFECTS_SCHEMA, body)
 
 
-def susie_rss_fits(inputs: DataFrame, L: int = 10, coverage: float = 0.95,
+def susie_rss_fits(ld_rows: DataFrame, variants: DataFrame, L: int = 10, coverage: float = 0.95,
                    min_abs_corr: float = 0.5) -> DataFrame:
-    return _per_locus(inputs, _guarded(RSS_SCHEMA, _susie_rss_body(L, coverage, min_abs_corr)),
-                      RSS_SCHEMA)
+    """Per-variant PIPs and credible sets of the sum of single effects without a background."""
+    return _per_locus(ld_rows, variants, RSS_SCHEMA, _susie_rss_body(L, coverage, min_abs_corr))
 
 
-def ld_eigen(inputs: DataFrame) -> DataFrame:
-    return _per_locus(inputs, _guarded(EIGEN_SCHEMA, _eigen_body, needs_n=False, needs_z=False), EIGEN_SCHEMA)
+def ld_eigen(ld_rows: DataFrame, variants: DataFrame, complete: bool = True) -> DataFrame:
+    """Eigenpairs of every locus's LD. With ``complete`` all variants take part and a locus with
+    undefined LD has none; without it gaps are treated as in a fit."""
+    return _per_locus(ld_rows, variants, EIGEN_SCHEMA, _eigen_body, complete, needs_n=False, needs_z=False)
 
 
-def ld_shrinkage_test(inputs: DataFrame, tau: float = 0.04) -> DataFrame:
-    return _per_locus(inputs, _guarded(SHRINK_SCHEMA, _shrink_body(tau), needs_n=False), SHRINK_SCHEMA)
+def ld_shrinkage_test(ld_rows: DataFrame, variants: DataFrame, tau: float = 0.04) -> DataFrame:
+    """Shrinkage weight and log Bayes factor of every locus with complete z and LD."""
+    return _per_locus(ld_rows, variants, SHRINK_SCHEMA, _shrink_body(tau), complete=True, needs_n=False)
 
 
 def fit_status(loci: DataFrame, fits: DataFrame) -> DataFrame:
@@ -331,28 +350,15 @@ def credible_sets(effects: DataFrame, coverage: float = 0.9) -> DataFrame:
           .withColumn("rank", F.row_number().over(w).cast("int")))
     df = df.where(F.col("_before").isNull() | (F.col("_before") < coverage))
     return df.select("locus_id", "effect", "variant_id", "idx", "rank", "pip",
-                     (F.coalesce("_before", F.lit(0.0)) + F.col("pip")).alias("cum_pip"))
-
+                     (F.coalesce("_before", F.lit(0.0)) + F.col("pip")).alias("cum_pip"), "purity")
 
-def set_purity(sets: DataFrame, ld_rows: DataFrame, limit: float = 0.1) -> DataFrame:
-    """Least |r| between distinct members of each set (NULL r counts as 0; 1 for a singleton).
 
-    Each member looks up its partners in its own LD row array, so no member pairs are ever
-    materialised as rows.
-    """
-    idxs = sets.groupBy("locus_id", "effect").agg(F.collect_list("idx").alias("_idxs"),
-                                                  F.count("*").alias("n_members"))
-    m = (sets.select("locus_id", "effect", "idx")
-         .join(idxs, ["locus_id", "effect"])
-         .join(ld_rows.select("locus_id", "idx", "r"), ["locus_id", "idx"]))
-    others = F.filter("_idxs", lambda j: j != F.col("idx"))
-    m = m.withColumn("_min", F.array_min(F.transform(
-        others, lambda j: F.abs(F.coalesce(F.get(F.col("r"), j), F.lit(0.0))))))
-    agg = m.groupBy("locus_id", "effect").agg(F.min("_min").alias("_purity"),
-                                              F.first("n_members").alias("n_members"))
-    purity = F.when(F.col("n_members") == 1, F.lit(1.0)).otherwise(F.col("_purity"))
-    return agg.select("locus_id", "effect", F.col("n_members").cast("int").alias("n_members"),
-                      purity.alias("purity"), (purity > limit).alias("passed"))
+def set_purity(sets: DataFrame, limit: float = 0.1) -> DataFrame:
+    """Members, purity (least |r| between two of them, as the fit found it) and whether that is
+    above ``limit``, for every credible set."""
+    return (sets.groupBy("locus_id", "effect")
+            .agg(F.count("*").cast("int").alias("n_members"), F.first("purity").alias("purity"))
+            .withColumn("passed", F.col("purity") > limit))
 
 
 def dedup_sets(sets: DataFrame, purity: DataFrame) -> DataFrame:
@@ -460,6 +466,7 @@ CARMA_SCHEMA = T.StructType([
     T.StructField("cm", T.BooleanType()),
     T.StructField("outlier", T.BooleanType()),
     T.StructField("n_models", T.IntegerType()),
+    T.StructField("converged", T.BooleanType()),
     T.StructField("status", T.StringType()),
 ])
 
@@ -479,19 +486,19 @@ def _carma_body(outliers: bool, seed: int, lam: float):
             "cm": pa.array(fit["cm"], type=pa.bool_()),
             "outlier": pa.array(fit["outlier"], type=pa.bool_()),
             "n_models": pa.array(np.full(p, fit["n_models"], dtype=np.int32), type=pa.int32()),
+            "converged": pa.array(np.full(p, fit["converged"]), type=pa.bool_()),
             "status": pa.array(["fitted"] * p, type=pa.string()),
         })
     return body
 
 
-def carma_fits(inputs: DataFrame, outliers: bool = True, seed: int = 1,
+def carma_fits(ld_rows: DataFrame, variants: DataFrame, outliers: bool = True, seed: int = 1,
                lam: float = 1.0) -> DataFrame:
     """Per-variant CARMA results of every locus (one status row for a locus it cannot fit).
 
     The search needs z and LD only, so a locus without a sample size is still fitted.
     """
-    body = _guarded(CARMA_SCHEMA, _carma_body(outliers, seed, lam), needs_n=False)
-    return _per_locus(inputs, body, CARMA_SCHEMA)
+    return _per_locus(ld_rows, variants, CARMA_SCHEMA, _carma_body(outliers, seed, lam), needs_n=False)
 
 
 def carma_results(rows: DataFrame, fits: DataFrame) -> DataFrame:
@@ -519,14 +526,13 @@ def _eigen_fit(L: int, method: str, maxiter: int, pip_tol: float):
             eig = eig.take(pa.array(np.argsort(eig.column("k").to_numpy(), kind="stable")))
             z = zs.column("z").to_numpy(zero_copy_only=False).astype(np.float64)
             n = zs.column("n_sample")[0].as_py()
-            problem = _problem(z, np.zeros((1, 1)), n)
-            if problem:
-                return _status_table(EFFECTS_SCHEMA, locus, problem)
+            if n is None or n <= 1:
+                return _status_table(EFFECTS_SCHEMA, locus, "skipped: no sample size")
             p = len(z)
             vec = eig.column("vector").combine_chunks()
             V = vec.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, p).T
             lam = eig.column("eigenvalue").to_numpy(zero_copy_only=False).astype(np.float64)
-            body = _susie_inf_body(L, VARIANCES[method], maxiter, pip_tol)
+            body = _susie_inf_body(L, VARIANCES[method], maxiter, pip_tol, coverage=1.0)
             ids = zs.column("variant_id").to_pylist()
             idx = zs.column("idx").to_numpy().astype(np.int32)
             return body(locus, ids, idx, z, (V, float(n) * lam), float(n))
@@ -539,10 +545,10 @@ def susie_inf_from_eigen(eigen: DataFrame, lv: DataFrame, loci: DataFrame, L: in
                          method: str = "moments", maxiter: int = 100,
                          pip_tol: float = 1e-3) -> DataFrame:
     """SuSiE-inf per locus from a stored eigenpair table (locus_id, k, eigenvalue, vector in idx
-    order) and the locus variants' z, without the LD matrix: the eigenpairs and z of a locus
-    meet in one cogrouped Arrow call."""
+    order, over the variants with a finite z) and the locus variants' z, without the LD matrix: the
+    eigenpairs and z of a locus meet in one cogrouped Arrow call. Purity stays unknown."""
     ship_package(eigen.sparkSession)
-    zs = lv.select("locus_id", "idx", "variant_id", "z").join(
+    zs = lv.where(F.abs("z") < float("inf")).select("locus_id", "idx", "variant_id", "z").join(
         loci.select("locus_id", "n_sample"), "locus_id", "left")
     zs = zs.select(F.col("locus_id").alias("z_locus"), "locus_id", "idx", "variant_id", "z",
                    "n_sample")

@@ -69,16 +69,27 @@ def range_join(points: DataFrame, windows: DataFrame, keys: list[str] | None = N
     """
     keys = keys or []
     window_cols = window_cols or ["locus_id"]
+    # Names of their own on the window side, as the points may come from a join with the same windows.
     w = window_bins(windows.select(*set(window_cols + keys + ["chrom", "start", "end"])), bin_size)
-    w = w.withColumnRenamed("chrom", "_wchrom")
+    w = w.select(*[F.col(c).alias(f"_w_{c}") for c in w.columns])
     w = maybe_broadcast(w, max_rows=broadcast_rows, row_bytes=96)
     p = points.withColumn("_bin", F.floor(F.col("pos") / bin_size).cast("bigint"))
-    cond = [(p["chrom"] == w["_wchrom"]), (p["_bin"] == w["_bin"])]
-    cond += [p[k] == w[k] for k in keys]
-    joined = p.join(w, cond, "inner").where(
-        (p["pos"] >= w["start"]) & (p["pos"] <= w["end"]))
-    carried = [w[c] for c in window_cols if c not in keys]
-    return joined.select(*[p[c] for c in points.columns], *carried)
+    cond = [F.col(k) == F.col(f"_w_{k}") for k in ["chrom", "_bin"] + keys]
+    joined = p.join(w, cond, "inner").where(F.col("pos").between(F.col("_w_start"), F.col("_w_end")))
+    return joined.select(*points.columns, *[F.col(f"_w_{c}").alias(c) for c in window_cols if c not in keys])
+
+
+def near_loci(raw: DataFrame, loci: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Raw sumstats rows in a position bin that a locus window of their study touches.
+
+    All raw rows of a variant share its chromosome and position, so the variants inside the windows
+    keep every one of their rows, and the table can be cut before they are reduced to one.
+    """
+    bins = window_bins(loci.select("study_id", "chrom", "start", "end"), bin_size).select(
+        "study_id", F.col("chrom").alias("_chrom"), "_bin").distinct()
+    keyed = raw.withColumns({"_chrom": strip_chr(F.col("hm_chrom")),
+                             "_bin": F.floor(F.col("hm_pos") / bin_size).cast("bigint")})
+    return keyed.join(maybe_broadcast(bins), ["study_id", "_chrom", "_bin"], "left_semi").select(*raw.columns)
 
 
 def extract_loci(loci: DataFrame, sumstats: DataFrame, panel: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """Fine-mapping jobs over a data folder (``(spark, data_dir)`` each).
 
-Stages whose output fans out to several consumers - LD rows (fit input and set purity) and the
-fit itself (sets, combined PIPs, wide table) - are checkpointed to the session's shared folder,
-which both avoids recomputing a fit and cuts lineage so that a lost executor only costs the
-stage that was running.
+Stages whose output fans out to several consumers - LD rows (several fits) and the fit itself
+(sets, combined PIPs, wide table) - are checkpointed to the session's shared folder, which both
+avoids recomputing a fit and cuts lineage so that a lost executor only costs the stage that was
+running.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from locusforge.operators import finemap as fm
+from locusforge.operators import ld as ld_ops
 from locusforge.operators import qc as qc_ops
 from locusforge.plans.workflow import Workflow
-from locusforge.session import checkpoint, path_exists, scratch_path
+from locusforge.session import checkpoint, scratch_path
+from locusforge.sources.result_store import ResultStore
 
 L_EFFECTS = 10
 COVERAGE = 0.9
@@ -25,60 +27,41 @@ PURITY = 0.1
 
 
 class Finemap:
-    """The fit half of the panel workflow, with checkpointed fan-out points.
+    """The fit half of the panel workflow, with checkpointed fan-out points. ``loci`` limits LD and
+    fits to some of the workflow's loci."""
 
-    With ``tolerant`` the variants whose z is missing or infinite are left out of each locus
-    (with their LD row and column, and the rest renumbered) and undefined LD is read as 0
-    before anything is fitted, so a locus with a few gaps is still fine-mapped; without it such
-    a locus is reported as failed, as the production job does.
-    """
-
-    def __init__(self, wf: Workflow, tolerant: bool = False):
+    def __init__(self, wf: Workflow, loci: DataFrame | None = None):
         self.wf = wf
-        self.tolerant = tolerant
-        self._rows = None
-        self._lv = None
+        self.loci = wf.loci if loci is None else loci
+        self.lv = wf.locus_variants if loci is None else wf.locus_variants.join(
+            loci.select("locus_id"), "locus_id", "left_semi")
         self._fits = {}
 
-    def _prepare(self) -> None:
-        rows = self.wf.ld_rows()
-        lv = self.wf.locus_variants
-        if self.tolerant:
-            rows, lv = fm.tolerant_inputs(rows, lv)
-        self._rows = checkpoint(rows, "ld-rows")
-        self._lv = lv
-
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
-        if self._rows is None:
-            self._prepare()
-        return self._rows
+        """LD of each locus, one array row per variant."""
+        members = ld_ops.locus_members(self.lv, self.wf.panel)
+        return checkpoint(ld_ops.ld_rows(members, self.wf.tile_size), "ld-rows")
 
     @property
-    def lv(self) -> DataFrame:
-        """The locus variants the fits see (renumbered when ``tolerant``)."""
-        if self._lv is None:
-            self._prepare()
-        return self._lv
-
-    def inputs(self, loci: DataFrame | None = None) -> DataFrame:
-        inp = fm.fit_input(self.rows, self.lv, self.wf.loci)
-        if loci is not None:
-            inp = inp.join(loci.select("locus_id"), "locus_id", "left_semi")
-        return inp
-
-    def fits(self, method: str = "moments", loci: DataFrame | None = None) -> DataFrame:
-        if method not in self._fits or loci is not None:
-            f = checkpoint(fm.susie_inf_fits(self.inputs(loci), L=L_EFFECTS, method=method))
-            if loci is not None:
-                return f
-            self._fits[method] = f
+    def inputs(self) -> tuple[DataFrame, DataFrame]:
+        return self.rows, fm.fit_variants(self.lv, self.wf.loci)
+
+    def fits(self, method: str = "moments") -> DataFrame:
+        if method not in self._fits:
+            self._fits[method] = checkpoint(fm.susie_inf_fits(
+                *self.inputs, L=L_EFFECTS, method=method, coverage=COVERAGE))
         return self._fits[method]
 
-    def sets(self, effects: DataFrame, coverage: float = COVERAGE, purity: float = PURITY):
-        cs = fm.credible_sets(effects, coverage)
-        pur = fm.set_purity(cs, self.rows, purity)
-        return cs, pur, fm.dedup_sets(cs, pur)
+    def sets(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Credible sets, their purity, and the pure ones without repeats."""
+        return credible_and_pure(_effects(self.fits()))
+
+
+def credible_and_pure(effects: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    cs = fm.credible_sets(effects, COVERAGE)
+    purity = fm.set_purity(cs, PURITY)
+    return cs, purity, fm.dedup_sets(cs, purity)
 
 
 def _effects(fits: DataFrame) -> DataFrame:
@@ -102,21 +85,18 @@ def single_effect_pip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credible_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    fmp = Finemap(Workflow(spark, data_dir))
-    cs = fm.credible_sets(_effects(fmp.fits()), COVERAGE)
+    cs, _, _ = Finemap(Workflow(spark, data_dir)).sets()
     return cs.select("locus_id", "effect", "variant_id", "rank", "pip", "cum_pip")
 
 
 def set_purity(spark: SparkSession, data_dir: str) -> DataFrame:
-    fmp = Finemap(Workflow(spark, data_dir))
-    _, pur, _ = fmp.sets(_effects(fmp.fits()))
-    return pur
+    _, purity, _ = Finemap(Workflow(spark, data_dir)).sets()
+    return purity
 
 
 def dedup_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    fmp = Finemap(Workflow(spark, data_dir))
-    _, _, dd = fmp.sets(_effects(fmp.fits()))
-    return dd
+    _, _, distinct = Finemap(Workflow(spark, data_dir)).sets()
+    return distinct
 
 
 def combine_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,27 +105,25 @@ def combine_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_results(spark: SparkSession, data_dir: str) -> DataFrame:
     fmp = Finemap(Workflow(spark, data_dir))
-    eff = _effects(fmp.fits())
-    _, _, dd = fmp.sets(eff)
-    return fm.wide_results(fmp.lv, eff, dd, L_EFFECTS, fitted_only=False)
+    _, _, distinct = fmp.sets()
+    return fm.wide_results(fmp.lv, _effects(fmp.fits()), distinct, L_EFFECTS, fitted_only=False)
 
 
 def annotate_with_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     fmp = Finemap(Workflow(spark, data_dir))
-    eff = _effects(fmp.fits())
-    _, _, dd = fmp.sets(eff)
-    return fm.annotate_with_sets(fmp.wf.locus_variants, fm.combine_effects(eff), dd)
+    _, _, distinct = fmp.sets()
+    return fm.annotate_with_sets(fmp.lv, fm.combine_effects(fmp.fits()), distinct)
 
 
 def ld_eigen(spark: SparkSession, data_dir: str) -> DataFrame:
     fmp = Finemap(Workflow(spark, data_dir))
-    out = fm.ld_eigen(fmp.inputs())
+    out = fm.ld_eigen(*fmp.inputs)
     return out.where(F.col("k").isNotNull()).select("locus_id", "k", "eigenvalue", "vector")
 
 
 def ld_shrinkage_test(spark: SparkSession, data_dir: str) -> DataFrame:
     fmp = Finemap(Workflow(spark, data_dir))
-    out = fm.ld_shrinkage_test(fmp.inputs())
+    out = fm.ld_shrinkage_test(*fmp.inputs)
     return out.where(F.col("x_hat").isNotNull()).select("locus_id", "x_hat", "lbf")
 
 
@@ -155,61 +133,81 @@ RESULT_COLUMNS = ["locus_id", "variant_id", "prob", "post_mean", "cs", "sigmasq"
                   "converged"]
 
 
+def fit_fingerprints(loci: DataFrame, lv: DataFrame) -> DataFrame:
+    """(locus_id, study_id, fingerprint) of what is fitted in each locus: its variants with a finite
+    z, their z, and the sample size. NULL where there is nothing to fit. Sums of two hashes, so that
+    neither the order of rows nor their partitions matter."""
+    def total(seed: int):
+        return F.sum(F.xxhash64(F.lit(seed), "variant_id", F.col("z") + 0.0).cast("decimal(38,0)"))
+    of_data = (lv.where(F.abs("z") < float("inf")).groupBy("locus_id")
+               .agg(F.concat_ws(":", F.count("*"), total(1), total(2)).alias("_data")))
+    return loci.join(of_data, "locus_id", "left").select("locus_id", "study_id", F.when(
+        F.col("_data").isNotNull() & F.col("n_sample").isNotNull(),
+        F.concat_ws(":", "n_sample", "_data")).alias("fingerprint"))
+
+
+def update_results(wf: Workflow, store: ResultStore) -> str | None:
+    """Bring stored SuSiE-inf results up to the workflow's data: fit the loci whose variants, z or
+    sample size changed since they were stored, or that failed, and leave all others alone. The name of
+    the run, or None if nothing changed. LD is computed for those loci only.
+
+    A store belongs to one panel and one set of fit settings; start a new one when these change.
+    """
+    prints = checkpoint(fit_fingerprints(wf.loci, wf.locus_variants), "fingerprints")
+    todo = checkpoint(store.unsettled(prints), "unsettled")
+    gone = store.vanished(prints)
+    if todo.isEmpty() and gone.isEmpty():
+        return None
+    fmp = Finemap(wf, todo.where("fingerprint is not null"))
+    _, _, distinct = fmp.sets()
+    wide = fm.wide_results(fmp.lv, _effects(fmp.fits()), distinct, L_EFFECTS)
+    statuses = fm.fit_status(todo, fmp.fits()).join(todo.select("locus_id", "fingerprint"), "locus_id")
+    return store.write(wide, statuses.unionByName(
+        gone.withColumns({"status": F.lit("removed: not in the locus list"), "fingerprint": F.lit(None).cast("string")})))
+
+
+def wide_schema(wf: Workflow):
+    """Columns of the wide result table."""
+    effects = wf.spark.createDataFrame([], fm.EFFECTS_SCHEMA)
+    sets = wf.spark.createDataFrame([], "locus_id string, variant_id string, cs int")
+    return fm.wide_results(wf.locus_variants, effects, sets, L_EFFECTS).schema
+
+
+def refresh_results(wf: Workflow, store: ResultStore) -> DataFrame:
+    """Update a store after a delivery of summary statistics; the results, with ``refitted`` true where
+    the delivery changed what is fitted in the locus."""
+    run = update_results(wf, store)
+    return store.results(wide_schema(wf)).select(
+        "locus_id", "variant_id", "prob", "post_mean", "cs", F.col("run").eqNullSafe(F.lit(run)).alias("refitted"))
+
+
 def run_finemap_from_panel(spark: SparkSession, data_dir: str, out_path: str,
                            outlier_method: str | None = "DENTIST",
-                           tolerant: bool = False, dentist_mode: str = "pipeline") -> dict:
+                           dentist_mode: str = "pipeline") -> dict:
     """Panel LD, outlier QC and SuSiE-inf for every locus, written under ``out_path``.
 
-    Writes ``qc`` (partitioned by locus), ``results`` (the wide table, partitioned by locus) and
-    ``status`` (one row per locus per run). Loci already written as fitted are not refitted on
-    a rerun; the result folder is appended to per locus, so a stop between loci loses nothing.
-    ``outlier_method`` picks the QC: "DENTIST" (DENTIST-S in ``dentist_mode``: "pipeline" as
+    Writes ``qc/run=<run>`` (partitioned by locus) and a result store with the wide table and one
+    status per locus. On a rerun over the same folder only loci that are new, changed or failed are
+    computed. ``outlier_method`` picks the QC: "DENTIST" (DENTIST-S in ``dentist_mode``: "pipeline" as
     the production job runs it, "per_variant" for the statistic as the method defines it),
     "CARMA" (outliers of the CARMA search), anything else skips it. Outliers are reported and
-    kept in the fit either way. ``tolerant`` leaves out variants with a missing z and reads
-    undefined LD as 0 (see :class:`Finemap`) instead of failing their locus.
+    kept in the fit either way.
     """
     wf = Workflow(spark, data_dir)
-    fmp = Finemap(wf, tolerant=tolerant)
     method = (outlier_method or "").upper()
     qc = None
     if method == "DENTIST":
         qc = qc_ops.qc_table(wf.lead_context, dentist_mode)
     elif method == "CARMA":
-        qc = fm.carma_fits(fmp.inputs()).where(F.col("variant_id").isNotNull()).select(
+        qc = fm.carma_fits(*Finemap(wf).inputs).where(F.col("variant_id").isNotNull()).select(
             "locus_id", "variant_id", "idx", F.col("outlier").cast("int").alias("carma_outlier"))
-    run = "r" + uuid.uuid4().hex[:12]
     if qc is not None:
-        qc_schema = qc.schema
-        qc.write.mode("errorifexists").partitionBy("locus_id").parquet(f"{out_path}/qc/run={run}")
-
-    # Each run writes its results and then its status under its own run folder; a run counts
-    # only once its status exists, so a stop between the two writes leaves nothing half-done,
-    # and loci already fitted by a counted run are not refitted.
-    status_root = f"{out_path}/status"
-    todo = wf.loci
-    if path_exists(spark, status_root):
-        done = spark.read.parquet(status_root).where(F.col("status") == "fitted")
-        todo = todo.join(done.select("locus_id"), "locus_id", "left_anti")
-    fits = fmp.fits("moments", loci=todo)
-    eff = _effects(fits)
-    _, _, dd = fmp.sets(eff)
-    wide = fm.wide_results(fmp.lv, eff, dd, L_EFFECTS)
-    wide_schema = wide.schema
-    wide.write.mode("errorifexists").partitionBy("locus_id").parquet(
-        f"{out_path}/results/run={run}")
-    fm.fit_status(todo, fits).write.mode("errorifexists").parquet(f"{status_root}/run={run}")
-    run_field = T.StructField("run", T.StringType())
-    status = spark.read.schema(T.StructType([
-        T.StructField("locus_id", T.StringType()), T.StructField("study_id", T.StringType()),
-        T.StructField("status", T.StringType()), run_field])).parquet(status_root)
-    results = (spark.read.schema(T.StructType(wide_schema.fields + [run_field]))
-               .parquet(f"{out_path}/results")
-               .join(status.select("run").distinct(), "run", "left_semi")
-               .select(*wide_schema.fieldNames()))
-    return {"results": results, "status": status,
-            "qc": spark.read.schema(qc_schema).parquet(f"{out_path}/qc/run={run}")
-            if qc is not None else None}
+        qc_path, schema = f"{out_path}/qc/run={uuid.uuid4().hex[:12]}", qc.schema
+        qc.repartition("locus_id").write.mode("errorifexists").partitionBy("locus_id").parquet(qc_path)
+        qc = spark.read.schema(schema).parquet(qc_path)
+    store = ResultStore(spark, out_path)
+    update_results(wf, store)
+    return {"results": store.results(wide_schema(wf)), "status": store.manifest(), "qc": qc}
 
 
 def finemap_from_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,22 +215,12 @@ def finemap_from_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["results"].select(*RESULT_COLUMNS)
 
 
-def finemap_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel job in tolerant mode: variants whose z is missing are left out of each locus
-    and undefined pairwise LD is read as 0 before the fit, so that loci with a few gaps are
-    fine-mapped rather than failed."""
-    out = run_finemap_from_panel(spark, data_dir, scratch_path(spark, "finemap-tolerant"),
-                                 tolerant=True)
-    return out["results"].select(*RESULT_COLUMNS)
-
-
-def run_finemap_from_eigen(spark: SparkSession, data_dir: str, out_path: str,
-                           tolerant: bool = True) -> dict:
+def run_finemap_from_eigen(spark: SparkSession, data_dir: str, out_path: str) -> dict:
     """Write every locus's LD eigenpairs once as a table under ``out_path``, then fit SuSiE-inf
     from that table: refits (other priors, other variance methods) read the eigenpairs instead
     of recomputing LD and decompositions."""
-    fmp = Finemap(Workflow(spark, data_dir), tolerant=tolerant)
-    eigen = fm.ld_eigen(fmp.inputs()).where(F.col("k").isNotNull())
+    fmp = Finemap(Workflow(spark, data_dir))
+    eigen = fm.ld_eigen(*fmp.inputs, complete=False).where(F.col("k").isNotNull())
     schema = eigen.schema
     eigen.write.mode("errorifexists").parquet(f"{out_path}/eigen")
     stored = spark.read.schema(schema).parquet(f"{out_path}/eigen")
@@ -264,7 +252,7 @@ def finemap_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rss(spark: SparkSession, data_dir: str):
     fmp = Finemap(Workflow(spark, data_dir))
-    fits = checkpoint(fm.susie_rss_fits(fmp.inputs(), L=L_EFFECTS, coverage=0.95,
+    fits = checkpoint(fm.susie_rss_fits(*fmp.inputs, L=L_EFFECTS, coverage=0.95,
                                         min_abs_corr=0.5))
     return fmp, fits
 

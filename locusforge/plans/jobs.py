@@ -115,7 +115,7 @@ def locus_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     wf = Workflow(spark, data_dir)
-    out = hz_ops.harmonize_alleles(wf.loci, wf.sumstats, wf.panel, wf.min_maf)
+    out = hz_ops.harmonize_alleles(wf.loci, wf.sumstats_near_loci, wf.panel, wf.min_maf)
     return out.select("locus_id", "variant_id", "swapped", "beta", "z", "maf")
 
 

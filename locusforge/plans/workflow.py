@@ -8,7 +8,7 @@ people.
 The loci and the per-locus variant table are read by many stages of one job (range joins, LD
 tiles, QC windows, fit inputs, reports), so they are persisted (memory, spilling to disk) and
 computed once; both are bounded by the number of loci times the window, never by the whole
-summary-statistics table, which is scanned and aggregated once per job.
+summary-statistics table, which is scanned once per job and cut to the loci before it is shuffled.
 """
 
 from __future__ import annotations
@@ -31,19 +31,27 @@ class Workflow:
     """Cleaned inputs and per-locus frames of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, window: int = loci_ops.DEFAULT_WINDOW,
-                 min_maf: float = loci_ops.MIN_MAF, tile_size: int = ld_ops.DEFAULT_TILE):
+                 min_maf: float = loci_ops.MIN_MAF, tile_size: int = ld_ops.DEFAULT_TILE,
+                 raw_sumstats: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
         self.window = window
         self.min_maf = min_maf
         self.tile_size = tile_size
+        self.raw_sumstats = self.tables.gwas_sumstats if raw_sumstats is None else raw_sumstats
         ship_package(spark)
 
     # -- canonical inputs ---------------------------------------------------------------------
     @cached_property
     def sumstats(self) -> DataFrame:
-        return ss_ops.ingest_sumstats(self.tables.gwas_sumstats)
+        return ss_ops.ingest_sumstats(self.raw_sumstats)
+
+    @cached_property
+    def sumstats_near_loci(self) -> DataFrame:
+        """Canonical sumstats near the loci of their study: raw rows elsewhere are dropped before the
+        shuffle that picks one row per variant."""
+        return ss_ops.ingest_sumstats(loci_ops.near_loci(self.raw_sumstats, self.loci))
 
     @cached_property
     def loci(self) -> DataFrame:
@@ -62,11 +70,11 @@ class Workflow:
     # -- per-locus frames ---------------------------------------------------------------------
     @cached_property
     def extracted(self) -> DataFrame:
-        return loci_ops.extract_loci(self.loci, self.sumstats, self.panel)
+        return loci_ops.extract_loci(self.loci, self.sumstats_near_loci, self.panel)
 
     @cached_property
     def locus_variants(self) -> DataFrame:
-        return loci_ops.locus_variants(self.loci, self.sumstats, self.panel,
+        return loci_ops.locus_variants(self.loci, self.sumstats_near_loci, self.panel,
                                        self.min_maf).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

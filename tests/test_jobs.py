@@ -17,8 +17,8 @@ def test_rerun_of_the_panel_job_refits_nothing_and_repeats_no_row(spark, sf001):
     second = finemap_jobs.run_finemap_from_panel(spark, sf001, out)
     assert second["results"].count() == n1
     assert second["results"].groupBy("locus_id", "variant_id").count().where("count > 1").count() == 0
-    runs = second["status"].groupBy("run").agg(F.count_if(F.col("status") == "fitted").alias("f"))
-    assert sorted(r["f"] for r in runs.collect()) == sorted([fitted, 0])
+    assert second["status"].where(F.col("status") == "fitted").count() == fitted
+    assert second["status"].select("run").distinct().collect() == first["status"].select("run").distinct().collect()
 
 
 def test_combined_probability_bounds(spark, sf001):
@@ -103,7 +103,7 @@ def test_fits_from_stored_eigenpairs_equal_fits_from_ld(spark, sf001):
     from_eigen = finemap_jobs.run_finemap_from_eigen(spark, sf001, f"{out}/e")["fits"]
     from locusforge.plans.workflow import Workflow
 
-    direct = finemap_jobs.Finemap(Workflow(spark, sf001), tolerant=True).fits()
+    direct = finemap_jobs.Finemap(Workflow(spark, sf001)).fits()
     a = from_eigen.where(F.col("effect").isNotNull()).select(
         "locus_id", "effect", "variant_id", F.col("pip").alias("pa"))
     b = direct.where(F.col("effect").isNotNull()).select(
@@ -126,3 +126,51 @@ def test_ingest_counts_add_up_and_are_written(spark, sf001):
     assert c["kept"] == res["table"].count() > 0
     stored = dict(spark.read.parquet(f"{out}_counts").collect())
     assert stored["read"] == c["read"] and stored["kept"] == c["kept"]
+
+
+def test_a_delivery_refits_only_the_loci_it_changes(spark, sf001):
+    import tempfile
+
+    from locusforge.plans.workflow import Workflow
+    from locusforge.session import checkpoint
+    from locusforge.sources.result_store import ResultStore
+    from locusforge.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "gwas_sumstats")
+    wf = Workflow(spark, sf001)
+    stored = [r.locus_id for r in wf.locus_variants.where("z is not null").select("locus_id").distinct().orderBy("locus_id").collect()]
+    changed = wf.locus_variants.where((F.col("locus_id") == stored[0]) & F.col("z").isNotNull()).first()
+    study = wf.loci.where(F.col("locus_id") == stored[0]).first().study_id
+    of_variant = (F.col("study_id") == study) & (F.col("hm_pos") == changed.pos)
+    # The first delivery has another effect at one variant, and other names and frequencies everywhere.
+    before = checkpoint(raw.withColumns({"beta": F.when(of_variant, F.col("beta") * 2).otherwise(F.col("beta")),
+                                         "hm_rsid": F.lit("old"), "hm_effect_allele_frequency": F.lit(0.5)}))
+    store = ResultStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    finemap_jobs.update_results(Workflow(spark, sf001, raw_sumstats=before), store)
+    got = finemap_jobs.refresh_results(wf, store).toPandas()
+    want = finemap_jobs.finemap_from_panel(spark, sf001).toPandas()
+    touched = {r.locus_id for r in wf.locus_variants.where(F.col("pos") == changed.pos).join(
+        wf.loci.where(F.col("study_id") == study), "locus_id", "left_semi").select("locus_id").collect()}
+    assert set(got.loc[got["refitted"], "locus_id"]) == touched and len(touched) < len(stored)
+    both = got.merge(want, on=["locus_id", "variant_id"], how="outer", indicator=True)
+    assert (both["_merge"] == "both").all()
+    assert (both["prob_x"] - both["prob_y"]).abs().max() < 1e-9 and (both["cs_x"] == both["cs_y"]).all()
+    again = finemap_jobs.refresh_results(wf, store)
+    assert again.where("refitted").count() == 0 and again.count() == len(got)
+
+
+def test_a_run_without_its_manifest_changes_nothing(spark):
+    import tempfile
+
+    from locusforge.sources.result_store import ResultStore
+
+    store = ResultStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = lambda v: spark.createDataFrame([("L1", v), ("L2", v)], "locus_id string, value int")
+    states = lambda *loci: spark.createDataFrame(
+        [(x, "S", "fitted", "f") for x in loci], "locus_id string, study_id string, status string, fingerprint string")
+    store.write(rows(1), states("L1", "L2"))
+    # A run that stopped after its rows were written, as a lost cluster would leave it.
+    rows(2).write.partitionBy("locus_id").parquet(f"{store.path}/results/run=stopped")
+    assert {(r.locus_id, r.value) for r in store.results(rows(0).schema).collect()} == {("L1", 1), ("L2", 1)}
+    store.write(rows(3).where("locus_id = 'L2'"), states("L2"))
+    assert {(r.locus_id, r.value) for r in store.results(rows(0).schema).collect()} == {("L1", 1), ("L2", 3)}
