@@ -58,6 +58,7 @@ CUES = {
 }
 CONTEXT = 24
 SAMPLE_TEXTS = 4000
+MOST_EXAMPLES = 100_000  # 26 features of 4 bytes each
 WRONG_SPANS = 6  # counter-examples taken from around one span
 LEAST_PRECISION = 0.98
 
@@ -239,19 +240,20 @@ def examples(text: str, rng: np.random.Generator) -> Iterator[tuple[str, int, li
             yield c[0], 0, features(text, c)
 
 
-def train(rows: list[tuple[str, int, list[float]]], seed: int = 7) -> PiiModel:
-    """Fit the trees of each kind and set its threshold on examples kept out of the fit: the lowest
-    score at which the share of true spans is at least LEAST_PRECISION. A kind with too few
-    examples gets no trees, so only its rules apply."""
+def train(examples_of: dict[str, tuple[np.ndarray, np.ndarray]], seed: int = 7) -> PiiModel:
+    """Fit the trees of each kind to its labels and features, and set its threshold on examples kept out
+    of the fit: the lowest score at which the share of true spans is at least LEAST_PRECISION. A kind
+    with too few examples gets no trees, so only its rules apply."""
     rng = np.random.default_rng(seed)
     model = {}
     for kind in KINDS:
-        own = sorted((r[1], list(r[2])) for r in rows if r[0] == kind)
-        if sum(label for label, _ in own) < 10:
+        y, x = examples_of.get(kind, (np.zeros(0), np.zeros((0, 0))))
+        if y.sum() < 10:
             continue
-        if all(label for label, _ in own):  # nothing else looks like this kind: the format decides
-            own += [(0, [0.0] * len(own[0][1]))] * 20
-        y, x = np.array([label for label, _ in own]), np.array([f for _, f in own], float)
+        order = np.lexsort([*x.T[::-1], y])  # whatever the order of the tasks
+        y, x = y[order], x[order]
+        if y.all():  # nothing else looks like this kind: the format decides
+            y, x = np.append(y, np.zeros(20)), np.vstack([x, np.zeros((20, x.shape[1]))])
         held = rng.random(len(y)) < 0.3
         trees = BoostedTrees().fit(x[~held], y[~held])
         p, truth = trees.probability(x[held]), y[held]
@@ -262,9 +264,9 @@ def train(rows: list[tuple[str, int, list[float]]], seed: int = 7) -> PiiModel:
     return PiiModel(model)
 
 
-def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> PiiModel:
+def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, most_examples: int = MOST_EXAMPLES) -> PiiModel:
     """Train on about ``sample_texts`` whole texts that hold digits or "@"; the tasks turn them
-    into examples, so the driver gets features and no text."""
+    into examples, of which about ``most_examples`` reach the driver, as features and no text."""
     session.ship_package(docs.sparkSession)
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,14 +274,20 @@ def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> PiiModel:
             for part in doc_slices(batch):
                 rows = [r for t in part.column("text").to_pylist()
                         for r in examples(t, np.random.default_rng(len(t)))]
+                values = np.array([r[2] for r in rows], np.float32)
+                offsets = np.arange(len(rows) + 1, dtype=np.int32) * (values.shape[1] if len(rows) else 0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32()),
-                     pa.array([[*map(float, r[2])] for r in rows], pa.list_(pa.float64()))],
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))],
                     ["kind", "label", "features"])
 
     texts = sample(docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")), sample_texts)
-    rows = texts.select("text").mapInArrow(teach, "kind string, label int, features array<double>").collect()
-    return train([tuple(r) for r in rows])
+    taught = session.checkpoint(texts.select("text").mapInArrow(teach, "kind string, label int, features array<float>"), "examples")
+    found = sample(taught, most_examples).toArrow()
+    kinds, labels = found["kind"].to_numpy(), found["label"].to_numpy()
+    features_of = found["features"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1) if len(labels) else None
+    del found
+    return train({k: (labels[kinds == k].astype(float), features_of[kinds == k]) for k in set(kinds)})
 
 
 def all_spans(text: str, model: PiiModel) -> tuple[list[Span], list[Span]]:

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from locusforge import session
 from locusforge.llm.hashing import (SYMBOL_CLASSES, doc_slices, mix, substring_hashes, text_buffers,
                                     token_bounds)
-from locusforge.llm.tables import sample, sum_over_tasks
+from locusforge.llm.tables import labelled_texts, sum_over_tasks
 
 WORD_BITS = 14
 DIMENSIONS = 32
@@ -136,9 +136,9 @@ class QualityModel:
     network: Network
 
 
-def fit(texts: DataFrame, labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> QualityModel:
-    """Word vectors from all of ``texts``; the network from about ``training_texts`` rows of
-    ``labelled`` (doc_id, text, label 0 or 1), whose pooled vectors alone reach the driver."""
+def fit(texts: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> QualityModel:
+    """Word vectors from all of ``texts`` (doc_id, text); the network from about ``training_texts`` of those
+    in ``labels`` (doc_id, label 0 or 1), whose pooled vectors alone reach the driver."""
     vectors = word_vectors(texts)
     shared = texts.sparkSession.sparkContext.broadcast(vectors)
 
@@ -149,10 +149,11 @@ def fit(texts: DataFrame, labelled: DataFrame, training_texts: int = TRAINING_TE
                     [part.column("label"), pa.array([*pool(part, shared.value)], pa.list_(pa.float64()))],
                     ["label", "x"])
 
-    rows = labelled.selectExpr("text", "cast(label as int) as label").where("label is not null").mapInArrow(
-        pooled, "label int, x array<double>")
-    rows = sorted((*r.x, r.label) for r in sample(rows, training_texts).collect())
-    table = np.array(rows, float).reshape(len(rows), DIMENSIONS + 2)
+    rows, _ = labelled_texts(texts, labels, training_texts)
+    found = rows.mapInArrow(pooled, "label int, x array<double>").toArrow()
+    table = np.column_stack([found["x"].combine_chunks().flatten().to_numpy().reshape(len(found), DIMENSIONS + 1),
+                             found["label"].to_numpy()])
+    table = table[np.lexsort(table.T[::-1])]  # whatever the order of the tasks
     return QualityModel(vectors, train(table[:, :-1], table[:, -1]))
 
 

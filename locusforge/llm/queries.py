@@ -13,9 +13,9 @@ from locusforge.llm.tables import read, unlabelled_share
 POSITIVE_FROM = 0.3  # score from which a text counts as labelled 1
 
 
-def with_label(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """doc_id, text and label of the labelled texts."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col(label).alias("label")), "doc_id")
+def labels_of(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """doc_id and one of the labels, as ``label``."""
+    return read(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels is held out of the training."""
     docs = read(spark, data_dir, "documents")
     held = unlabelled_share("doc_id", 5, 0)
-    model = quality.fit(docs, with_label(docs, read(spark, data_dir, "labels"), "quality").where(~held))
+    model = quality.fit(docs, labels_of(spark, data_dir, "quality").where(~held))
     return quality.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= POSITIVE_FROM).cast("int").alias("predicted"))
@@ -52,7 +52,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the labels is held out of the training."""
     docs = read(spark, data_dir, "documents")
     held = unlabelled_share("doc_id", 4, 2)
-    model = toxicity.fit(with_label(docs, read(spark, data_dir, "labels"), "toxic").where(~held))
+    model = toxicity.fit(docs, labels_of(spark, data_dir, "toxic").where(~held))
     return toxicity.score(docs, model).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= POSITIVE_FROM).cast("int").alias("predicted"))
 

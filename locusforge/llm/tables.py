@@ -33,6 +33,26 @@ def sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40)) < int(share * (1 << 40)))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, size: int, balanced: bool = False) -> tuple[DataFrame, float]:
+    """text and label of about ``size`` labelled rows of ``docs``, and the share of label 1 among all labels.
+
+    Rows are chosen from ``labels`` (doc_id, label 0 or 1) alone, by a hash of doc_id. The chosen ids are
+    few enough to send to every task, so each text is read once, where it lies, and none is shuffled. With
+    ``balanced`` both labels get half of the rows, as far as there are as many. Labels that are neither
+    0 nor 1 and ids that are NULL take no part.
+    """
+    labels = labels.selectExpr("doc_id", "cast(label as int) as label").where("label in (0, 1) and doc_id is not null")
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
+    every = max(1, sum(counts.values()))
+    ticket = F.pmod(F.xxhash64(F.lit("training"), "doc_id"), F.lit(1 << 40))
+    chosen = F.lit(False)
+    for label, count in counts.items():
+        part = size / 2 / count if balanced else size / every
+        chosen |= (F.col("label") == label) & (ticket < int(min(part, 1) * (1 << 40)))
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels.where(chosen).distinct()), "doc_id")
+    return rows.select("text", "label"), counts.get(1, 0) / every
+
+
 def sum_over_tasks(rows: DataFrame, width: int,
                    add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
     """Sum arrays of ``width`` numbers over all rows of a table.

@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from locusforge import session
 from locusforge.llm.hashing import doc_slices, mix, substring_hashes, text_buffers, token_bounds
 from locusforge.llm.language import LETTER_CLASSES
-from locusforge.llm.tables import sample
+from locusforge.llm.tables import labelled_texts
 
 SLOT_BITS = 16
 SIZES = (3, 5, 7)       # bytes of an n-gram; a word's first and last n-grams are marked as such
@@ -142,11 +141,11 @@ def calibrate(odds: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return min(options, key=lambda o: np.logaddexp(0, -sign * (o[0] * odds + o[1])).mean())
 
 
-def fit(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Train on about ``training_texts`` rows of ``labelled`` (text, label 0 or 1), half of each
-    label where there are enough; the bias is then set back to the labels' true shares. Tasks turn
+def fit(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Train on about ``training_texts`` rows of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or
+    1) covers, half of each label where there are enough; the bias is then set back to the labels' true shares. Tasks turn
     whole texts into bags of a bounded size, and the driver gets only those."""
-    session.ship_package(labelled.sparkSession)
+    session.ship_package(docs.sparkSession)
 
     def bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,16 +157,13 @@ def fit(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> ToxicityMo
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(weight.astype(np.float32)))],
                     ["label", "slots", "weights"])
 
-    rows = labelled.selectExpr("text", "cast(label as int) as label").where("label is not null")
-    toxic, other = (sample(rows.where(F.col("label") == k), training_texts // 2) for k in (1, 0))
-    table = toxic.union(other).mapInArrow(
-        bagged, "label int, slots array<int>, weights array<float>").toArrow()
+    rows, share = labelled_texts(docs, labels, training_texts, balanced=True)
+    table = rows.mapInArrow(bagged, "label int, slots array<int>, weights array<float>").toArrow()
     y = table["label"].to_numpy().astype(float)
     bag = [(s.values.to_numpy(), w.values.to_numpy()) for s, w in zip(table["slots"], table["weights"], strict=True)]
     order = sorted(range(len(y)), key=lambda i: (len(bag[i][0]), y[i], bag[i][0][:50].tolist(), bag[i][1][:50].tolist()))
     model = train([bag[i] for i in order], y[order])
     if 0 < y.sum() < len(y):
-        share = rows.agg(F.avg("label")).first()[0]
         model.bias += float(np.log(share / (1 - share)) - np.log(y.mean() / (1 - y.mean())))
     return model
 

@@ -214,7 +214,7 @@ def test_classifiers_reach_high_accuracy_on_texts_kept_out(spark):
     model = quality.fit(table, train)
     scored = quality.score(test, model).collect()
     assert np.mean([(r.quality_score >= 0.3) == r.label for r in scored]) > 0.95
-    second = toxicity.fit(train.selectExpr("other as text", "label"))
+    second = toxicity.fit(train.selectExpr("doc_id", "other as text"), train)
     scores = {r.doc_id: r.score for r in toxicity.score(test.selectExpr("doc_id", "other as text"), second).collect()}
     assert np.mean([(s >= 0.3) == labels[i] for i, s in scores.items()]) > 0.9
     odd = docs_of(spark, [None, "", "you scoundrell", "nittwit"])
