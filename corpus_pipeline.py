@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from locusforge import session
 from locusforge.llm import bpe, decontamination, jaccard, pii, quality
-from locusforge.llm.queries import POSITIVE_FROM, with_label
+from locusforge.llm.queries import POSITIVE_FROM, labels_of
 from locusforge.llm.tables import read
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, trained on all labelled ones."""
-    model = quality.fit(docs, with_label(docs, read(spark, data_dir, "labels"), "quality"))
+    model = quality.fit(docs, labels_of(spark, data_dir, "quality"))
     return quality.score(docs, model).where(F.col("quality_score") >= POSITIVE_FROM).select(docs.columns)
 
 
