@@ -82,6 +82,7 @@ def format_conversations(turns: DataFrame, definition: str, trained_role: str =
     """
     session.ship_package(turns.sparkSession)
     start_id, end_id = marks(definition)
+    line_break = np.array(_tokenizer(definition).encode("\n", add_special_tokens=False).ids, np.int32)
     shared = turns.sparkSession.sparkContext.broadcast(definition)
     id_type = turns.schema["conv_id"].dataType.simpleString()
 
@@ -96,7 +97,6 @@ def format_conversations(turns: DataFrame, definition: str, trained_role: str =
                 ["conv_id", "turn", "role", "place", "head", "body"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        line_break = np.array(_tokenizer(shared.value).encode("\n", add_special_tokens=False).ids, np.int32)
         current, piece, segments, masked = None, 0, [], []
 
         def written() -> pa.RecordBatch:

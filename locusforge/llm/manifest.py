@@ -99,9 +99,10 @@ def _words(column: pa.Array) -> np.ndarray:
 
 
 def _to_binary(values: np.ndarray) -> pa.Array:
-    raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)
-    return pa.array(memoryview(raw.tobytes())[i * raw.shape[1]:(i + 1) * raw.shape[1]] for i in range(len(raw))) \
-        if len(raw) else pa.array([], pa.binary())
+    """Rows of an array as a binary column."""
+    size = values[:1].nbytes
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * size
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
 
 def _height(nodes: int, most: int) -> int:
