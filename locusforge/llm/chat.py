@@ -20,6 +20,7 @@ of limited length, in order, so a task never holds a whole one, however long it
 
 from __future__ import annotations
 
+import base64
 import functools
 import hashlib
 import os
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +40,29 @@ TRAINED_ROLE = "assistant"
 PIECE_TOKENS = 1 << 16
 
 
+# Where byte-level tokenizers cut a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def load_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
+    """The merge ranks of a byte-level tokenizer, read where the job starts. The folder defaults to the
+    environment variable TOKENIZER_DIR."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), encoding="ascii") as f:
+        return f.read()
+
+
 @functools.lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> tokenizers.Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = tokenizers.Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
+def _tokenizer(ranks: str) -> tiktoken.Encoding:
+    """The tokenizer, with the first two free ids for the control marks."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    free = max(merges.values()) + 1
+    return tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={START: free, END: free + 1})
 
 
-def marks(definition: str) -> tuple[int, int]:
-    """Ids of the two control marks: the first that the vocabulary leaves free."""
-    free = _tokenizer(definition).get_vocab_size(with_added_tokens=True)
-    return free, free + 1
+def marks(ranks: str) -> tuple[int, int]:
+    """Ids of the two control marks."""
+    tokenizer = _tokenizer(ranks)
+    return tokenizer.encode_single_token(START), tokenizer.encode_single_token(END)
 
 
 def escape(text: F.Column) -> F.Column:
@@ -69,7 +79,7 @@ def _lists(values: list[np.ndarray], dtype: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values) if values else [], dtype))
 
 
-def format_conversations(turns: DataFrame, definition: str, trained_role: str = TRAINED_ROLE,
+def format_conversations(turns: DataFrame, ranks: str, trained_role: str = TRAINED_ROLE,
                          piece_tokens: int = PIECE_TOKENS) -> DataFrame:
     """Token ids of every conversation: conv_id, piece, ids, and the half-open ranges of ids under the
     loss mask as loss_starts and loss_ends.
@@ -78,20 +88,21 @@ def format_conversations(turns: DataFrame, definition: str, trained_role: str =
     equal or NULL by role and a hash of the text. A NULL text or role is empty, and line breaks in a role
     become spaces. Repeated rows stay, and other columns are left out. Nearly all conversations have one
     piece; a new one begins before a turn once ``piece_tokens`` are reached. The pieces of a conversation
-    lie in order in one partition. ``definition`` is that of a byte-level tokenizer.
+    lie in order in one partition. ``ranks`` comes from :func:`load_ranks`.
     """
     session.ship_package(turns.sparkSession)
-    start_id, end_id = marks(definition)
-    line_break = np.array(_tokenizer(definition).encode("\n", add_special_tokens=False).ids, np.int32)
-    shared = turns.sparkSession.sparkContext.broadcast(definition)
+    start_id, end_id = marks(ranks)
+    line_break = np.array(_tokenizer(ranks).encode_ordinary("\n"), np.int32)
+    shared = turns.sparkSession.sparkContext.broadcast(ranks)
     id_type = turns.schema["conv_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
-            heads = tokenizer.encode_batch_fast([r + "\n" for r in batch.column("role").to_pylist()], add_special_tokens=False)
-            texts = tokenizer.encode_batch_fast(batch.column("escaped").to_pylist(), add_special_tokens=False)
-            head_ids, text_ids = ([np.array(e.ids, np.int32) for e in found] for found in (heads, texts))
+            roles = batch.column("role").to_pylist()
+            head_of = {role: np.array(tokenizer.encode_ordinary(role + "\n"), np.int32) for role in set(roles)}
+            head_ids = [head_of[role] for role in roles]
+            text_ids = [np.array(tokenizer.encode_ordinary(text), np.int32) for text in batch.column("escaped").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("conv_id", "turn", "role", "place")), _lists(head_ids, pa.int32()), _lists(text_ids, pa.int32())],
                 ["conv_id", "turn", "role", "place", "head", "body"])
@@ -136,27 +147,32 @@ def format_conversations(turns: DataFrame, definition: str, trained_role: str =
             .mapInArrow(assemble, f"conv_id {id_type}, piece int, ids array<int>, loss_starts array<int>, loss_ends array<int>"))
 
 
-def read_back(formatted: DataFrame, definition: str) -> DataFrame:
+def read_back(formatted: DataFrame, ranks: str) -> DataFrame:
     """The turns that a formatted sequence holds, from its ids alone: conv_id, piece, place (of the turn in
     the piece), role, text, the text under the loss mask (NULL if the mask leaves the turn out), and
     n_chars, the length of the turn in the decoded string with its marks."""
     session.ship_package(formatted.sparkSession)
-    start_id, end_id = marks(definition)
-    shared = formatted.sparkSession.sparkContext.broadcast(definition)
+    start_id, end_id = marks(ranks)
+    shared = formatted.sparkSession.sparkContext.broadcast(ranks)
     id_type = formatted.schema["conv_id"].dataType.simpleString()
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def turns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
-            columns = {name: batch.column(name) for name in ("ids", "loss_starts", "loss_ends")}
             for k in range(batch.num_rows):
-                ids, begins, ends = (c[k].values.to_numpy() for c in columns.values())
+                ids, begins, ends = (batch.column(c)[k].values.to_numpy() for c in ("ids", "loss_starts", "loss_ends"))
                 opened, closed = np.flatnonzero(ids == start_id), np.flatnonzero(ids == end_id)
-                turns = tokenizer.decode_batch([ids[a + 1:b].tolist() for a, b in zip(opened, closed)], skip_special_tokens=False)
-                trained = tokenizer.decode_batch([ids[a:b].tolist() for a, b in zip(begins, ends)], skip_special_tokens=False)
-                after = tokenizer.decode_batch([ids[a + 1:b].tolist() for a, b in zip(closed, [*opened[1:], len(ids)])],
-                                               skip_special_tokens=False)
-                under_mask = dict(zip(np.searchsorted(opened, begins, "right") - 1, trained))
+                ranges = dict(zip((np.searchsorted(opened, begins, "right") - 1).tolist(), zip(begins.tolist(), ends.tolist())))
+                decode = lambda a, b: tokenizer.decode(ids[a:b].tolist())
+                turns, under_mask = [], {}
+                for t, (a, b) in enumerate(zip(opened.tolist(), closed.tolist())):
+                    if t in ranges:  # each id is decoded once
+                        begin, end = ranges[t]
+                        under_mask[t] = decode(begin, end)
+                        turns.append(decode(a + 1, begin) + under_mask[t] + decode(end, b))
+                    else:
+                        turns.append(decode(a + 1, b))
+                after = [decode(a + 1, b) for a, b in zip(closed.tolist(), [*opened[1:].tolist(), len(ids)])]
                 heads = [t.split("\n", 1) for t in turns]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([batch.column(c)[k].as_py()] * len(turns), batch.schema.field(c).type) for c in ("conv_id", "piece")]
@@ -167,7 +183,7 @@ def read_back(formatted: DataFrame, definition: str) -> DataFrame:
                     ["conv_id", "piece", "place", "role", "text", "trained", "n_chars"])
 
     return formatted.select("conv_id", "piece", "ids", "loss_starts", "loss_ends").mapInArrow(
-        decode, f"conv_id {id_type}, piece int, place int, role string, text string, trained string, n_chars long")
+        turns_of, f"conv_id {id_type}, piece int, place int, role string, text string, trained string, n_chars long")
 
 
 def digests(turns: DataFrame) -> DataFrame:
