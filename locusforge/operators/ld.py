@@ -1,19 +1,13 @@
 """Linkage disequilibrium from panel genotypes.
 
-Signed Pearson r of two variants' alt-allele dosages over the people called in both. With
-zero-filled dosages X, Y and called-masks M, N of two tiles of variants:
-
-    n = M N', sx = X N', sy = M Y', sxx = X^2 N', syy = M (Y^2)', sxy = X Y'
-    r = (n sxy - sx sy) / sqrt((n sxx - sx^2)(n syy - sy^2))
-
-All sums are exact integers, so r does not depend on how variants are tiled or partitioned,
-and r(a, b) = r(b, a) exactly. Zero variance, or fewer than two shared calls, gives NULL.
+Signed Pearson r of two variants' alt-allele dosages over the people called in both; zero variance, or
+fewer than two shared calls, gives NULL. Genotypes travel as packed calls (see ``genotypes``).
 
 Layout: a locus is cut into tiles of ``tile_size`` consecutive variants (by idx). Each member
 row is copied once to each tile pair it takes part in, and one Arrow UDF call per
-(locus, tile_a <= tile_b) computes the block with six matrix products. The work of one locus is
-thus spread over up to K(K+1)/2 tasks, and no task holds more than 2 x tile_size variants.
-Nothing is ever materialised as one column per variant.
+(locus, tile_a <= tile_b) computes the block. The work of one locus is thus spread over up to
+K(K+1)/2 tasks, and no task holds more than 2 x tile_size variants. Nearby pairs of a whole panel are
+found the same way, with tiles cut from the order of positions on each chromosome.
 """
 
 from __future__ import annotations
@@ -24,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from locusforge.operators.genotypes import from_bytes, pearson_block, pearson_rows, with_packed_calls
 from locusforge.operators.loci import range_join
-from locusforge.session import DEFAULT_BROADCAST_BYTES, maybe_broadcast, ship_package
+from locusforge.session import DEFAULT_BROADCAST_BYTES, checkpoint, maybe_broadcast
 
 DEFAULT_TILE = 512
 
@@ -46,59 +41,7 @@ SEGMENT_SCHEMA = T.StructType([
 
 
 # ---------------------------------------------------------------------------------------------
-# numpy kernels (run inside tasks)
-
-
-def dosage_matrix(col) -> np.ndarray:
-    """(rows, people) float64 matrix from an Arrow list<int8> column; NaN marks a missing call."""
-    arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
-    rows = len(arr)
-    if rows == 0:
-        return np.zeros((0, 0))
-    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    return flat.reshape(rows, -1)
-
-
-def pearson_block(xa: np.ndarray, xb: np.ndarray) -> np.ndarray:
-    """r between every row of ``xa`` and every row of ``xb`` over pairwise-called people."""
-    ma = ~np.isnan(xa)
-    mb = ~np.isnan(xb)
-    a = np.where(ma, xa, 0.0)
-    b = np.where(mb, xb, 0.0)
-    maf = ma.astype(np.float64)
-    mbf = mb.astype(np.float64)
-    n = maf @ mbf.T
-    sx = a @ mbf.T
-    sy = maf @ b.T
-    sxx = (a * a) @ mbf.T
-    syy = maf @ (b * b).T
-    sxy = a @ b.T
-    num = n * sxy - sx * sy
-    va = n * sxx - sx * sx
-    vb = n * syy - sy * sy
-    ok = (n >= 2) & (va > 0) & (vb > 0)
-    r = np.full(n.shape, np.nan)
-    r[ok] = num[ok] / (np.sqrt(va[ok]) * np.sqrt(vb[ok]))
-    np.clip(r, -1.0, 1.0, out=r)
-    return r
-
-
-def pearson_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """r between row i of ``x`` and row i of ``y`` (pairwise-called people)."""
-    m = ~(np.isnan(x) | np.isnan(y))
-    a = np.where(m, x, 0.0)
-    b = np.where(m, y, 0.0)
-    n = m.sum(axis=1).astype(np.float64)
-    sx, sy = a.sum(axis=1), b.sum(axis=1)
-    sxx, syy, sxy = (a * a).sum(axis=1), (b * b).sum(axis=1), (a * b).sum(axis=1)
-    num = n * sxy - sx * sy
-    va = n * sxx - sx * sx
-    vb = n * syy - sy * sy
-    ok = (n >= 2) & (va > 0) & (vb > 0)
-    r = np.full(n.shape, np.nan)
-    r[ok] = num[ok] / (np.sqrt(va[ok]) * np.sqrt(vb[ok]))
-    np.clip(r, -1.0, 1.0, out=r)
-    return r
+# Blocks of LD (run inside tasks)
 
 
 def _double_array(values: np.ndarray) -> pa.Array:
@@ -111,7 +54,7 @@ def _block_inputs(table: pa.Table):
     tile = table.column("tile").to_numpy()
     idx = table.column("idx").to_numpy()
     ids = np.array(table.column("variant_id").to_pylist(), dtype=object)
-    x = dosage_matrix(table.column("dosages"))
+    x = from_bytes(table.column("calls"))
     sel_a = np.flatnonzero(tile == ta)
     sel_a = sel_a[np.argsort(idx[sel_a], kind="stable")]
     if ta == tb:
@@ -184,18 +127,17 @@ def ld_segments_block(table: pa.Table) -> pa.Table:
     })
 
 
-def pair_r_batches(batches, x_col: str, y_col: str, out_col: str):
-    """mapInArrow body: add r between two dosage-array columns of the same row."""
+def _pair_r(batches):
+    """mapInArrow body: r between the packed calls ``calls`` and ``other_calls`` of each row."""
     for batch in batches:
-        if batch.num_rows == 0:
-            yield batch.drop_columns([x_col, y_col]).append_column(
-                out_col, pa.array([], type=pa.float64()))
-            continue
-        x = dosage_matrix(batch.column(x_col))
-        y = dosage_matrix(batch.column(y_col))
-        r = pearson_rows(x, y)
-        out = batch.drop_columns([x_col, y_col])
-        yield out.append_column(out_col, _double_array(r))
+        r = pearson_rows(from_bytes(batch.column("calls")), from_bytes(batch.column("other_calls")))
+        yield batch.drop_columns(["calls", "other_calls"]).append_column("r", _double_array(r))
+
+
+def with_pair_r(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with r in place of their columns ``calls`` and ``other_calls``."""
+    rest = pairs.drop("calls", "other_calls")
+    return pairs.mapInArrow(_pair_r, T.StructType(rest.schema.fields + [T.StructField("r", T.DoubleType())]))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -203,22 +145,21 @@ def pair_r_batches(batches, x_col: str, y_col: str, out_col: str):
 
 
 def locus_members(lv: DataFrame, panel: DataFrame) -> DataFrame:
-    """(locus_id, idx, variant_id, _size, dosages): each locus variant with its alt-coded
-    dosages and the number of variants of its locus (a window over the locus, which shares
+    """(locus_id, idx, variant_id, _size, calls): each locus variant with its packed alt-allele
+    calls and the number of variants of its locus (a window over the locus, which shares
     the partitioning that numbered the variants)."""
     sized = lv.select("locus_id", "idx", "variant_id",
                       F.count("*").over(Window.partitionBy("locus_id")).alias("_size"))
-    return sized.join(panel.select("variant_id", "dosages"), "variant_id", "inner")
+    return sized.join(with_packed_calls(panel.select("variant_id", "dosages")), "variant_id", "inner")
 
 
 def _tile_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     """Copy each member to every tile pair (ta <= tb) of its locus that involves its tile."""
-    ship_package(members.sparkSession)
     df = members.withColumn("_k", (F.floor((F.col("_size") - 1) / tile_size) + 1).cast("int"))
     df = df.withColumn("tile", (F.floor(F.col("idx") / tile_size)).cast("int"))
     df = df.withColumn("_u", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
     return df.select("locus_id", F.least("tile", "_u").alias("ta"),
-                     F.greatest("tile", "_u").alias("tb"), "tile", "idx", "variant_id", "dosages")
+                     F.greatest("tile", "_u").alias("tb"), "tile", "idx", "variant_id", "calls")
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -271,15 +212,14 @@ def lead_ld(loci: DataFrame, panel: DataFrame, kb: int = 1000, max_variants: int
     shows that some window could hold more than ``max_variants``.
     """
     span = kb * 1000
-    ship_package(loci.sparkSession)
+    calls = with_packed_calls(panel.select("variant_id", "chrom", "pos", "dosages"))
     leads = loci.select("locus_id", "lead_id").join(
-        panel.select(F.col("variant_id").alias("lead_id"), "chrom", F.col("pos").alias("lead_pos"),
-                     F.col("dosages").alias("lead_dosages")), "lead_id", "inner")
+        calls.select(F.col("variant_id").alias("lead_id"), "chrom", F.col("pos").alias("lead_pos"),
+                     F.col("calls").alias("other_calls")), "lead_id", "inner")
     windows = leads.select("locus_id", "lead_id", "chrom", "lead_pos",
                            (F.col("lead_pos") - span).alias("start"),
                            (F.col("lead_pos") + span).alias("end"))
-    pts = range_join(panel.select("variant_id", "chrom", "pos", "dosages"), windows,
-                     window_cols=["locus_id", "lead_id", "lead_pos"])
+    pts = range_join(calls, windows, window_cols=["locus_id", "lead_id", "lead_pos"])
     if max_variants is not None:
         blocks = panel.select("chrom", F.floor(F.col("pos") / span).cast("bigint").alias("blk"))
         if _most_partners(blocks, 1) > max_variants:
@@ -290,16 +230,12 @@ def lead_ld(loci: DataFrame, panel: DataFrame, kb: int = 1000, max_variants: int
                        .where(F.col("_rank") <= max_variants))
             pts = pts.join(nearest.select("locus_id", "variant_id"), ["locus_id", "variant_id"],
                            "left_semi")
-    lead_dos = leads.select("locus_id", "lead_dosages")
-    n_leads, widest = lead_dos.agg(F.count("*"), F.max(F.size("lead_dosages"))).first()
+    of_leads = leads.select("locus_id", "other_calls")
+    n_leads, widest = of_leads.agg(F.count("*"), F.max(F.octet_length("other_calls"))).first()
     if (n_leads or 0) * (64 + (widest or 0)) <= DEFAULT_BROADCAST_BYTES:
-        lead_dos = F.broadcast(lead_dos)
-    base = pts.join(lead_dos, "locus_id").select("locus_id", "variant_id", "lead_id", "dosages",
-                                                  "lead_dosages")
-    out_schema = T.StructType([base.schema["locus_id"], base.schema["variant_id"],
-                               base.schema["lead_id"], T.StructField("r_lead", T.DoubleType())])
-    r = base.mapInArrow(lambda it: pair_r_batches(it, "dosages", "lead_dosages", "r_lead"),
-                        out_schema)
+        of_leads = F.broadcast(of_leads)
+    r = with_pair_r(pts.join(of_leads, "locus_id").select(
+        "locus_id", "variant_id", "lead_id", "calls", "other_calls")).withColumnRenamed("r", "r_lead")
     # The lead with itself is exactly 1 whenever its variance is not zero.
     r = r.withColumn("r_lead", F.when((F.col("variant_id") == F.col("lead_id"))
                                       & F.col("r_lead").isNotNull(), F.lit(1.0))
@@ -318,7 +254,7 @@ def attach_lead_ld(lv: DataFrame, lead: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Banded pairwise LD among a variant subset
+# Nearby pairs among a variant subset
 
 PAIR_R2_SCHEMA = T.StructType([
     T.StructField("id_a", T.StringType()),
@@ -328,69 +264,74 @@ PAIR_R2_SCHEMA = T.StructType([
     T.StructField("R2", T.DoubleType()),
 ])
 
+# Width of the position bins in which variants are counted before they are numbered.
+COUNT_BIN = 100_000
+
+
+def position_tiles(variants: DataFrame, tile_size: int) -> DataFrame:
+    """``variants`` with ``tile``: consecutive runs of at most ``tile_size`` variants of a chromosome, by
+    position and id. Variants are numbered within position bins, and only the bins' counts are summed
+    along the chromosome, so no task sorts a chromosome."""
+    binned = variants.withColumn("_bin", F.floor(F.col("pos") / COUNT_BIN))
+    counts = binned.groupBy("chrom", "_bin").agg(F.count("*").alias("_n"))
+    along = Window.partitionBy("chrom").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("chrom", "_bin", F.coalesce(F.sum("_n").over(along), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("chrom", "_bin").orderBy("pos", "variant_id"))
+    return (binned.withColumn("_at", within).join(maybe_broadcast(before), ["chrom", "_bin"])
+            .withColumn("tile", F.floor((F.col("_before") + F.col("_at") - 1) / tile_size))
+            .drop("_bin", "_at", "_before"))
+
 
-def _band_block(span: int, min_r2: float):
-    """Arrow UDF body for one (chrom, block_a, block_b) group of the banded pair search."""
+def _near_block(span: int, min_r2: float):
+    """Arrow UDF body for the pairs of one (chrom, ta, tb)."""
     def run(table: pa.Table) -> pa.Table:
-        ba = table.column("ba")[0].as_py()
-        bb = table.column("bb")[0].as_py()
-        blk = table.column("blk").to_numpy()
+        ta, tb = table.column("ta")[0].as_py(), table.column("tb")[0].as_py()
+        tile, pos = table.column("tile").to_numpy(), table.column("pos").to_numpy()
         ids = np.array(table.column("variant_id").to_pylist(), dtype=object)
-        pos = table.column("pos").to_numpy()
-        x = dosage_matrix(table.column("dosages"))
-        sa = np.flatnonzero(blk == ba)
-        sb = sa if ba == bb else np.flatnonzero(blk == bb)
-        r = pearson_block(x[sa], x[sb])
-        ia, ib = np.meshgrid(np.arange(len(sa)), np.arange(len(sb)), indexing="ij")
-        ia, ib = ia.ravel(), ib.ravel()
-        ga, gb = sa[ia], sb[ib]
-        keep = np.abs(pos[ga] - pos[gb]) <= span
-        if ba == bb:
-            keep &= ids[ga] < ids[gb]
-        r2 = r.ravel() ** 2
-        keep &= ~np.isnan(r2)
-        keep &= r2 >= min_r2
-        ga, gb, r2 = ga[keep], gb[keep], r2[keep]
-        swap = ids[ga] > ids[gb]
-        lo = np.where(swap, gb, ga)
-        hi = np.where(swap, ga, gb)
+        calls = from_bytes(table.column("calls"))
+        a, b = np.flatnonzero(tile == ta), np.flatnonzero(tile == tb)
+        r2 = pearson_block(calls[a], calls[b]) ** 2
+        keep = (np.abs(pos[a][:, None] - pos[b]) <= span) & (r2 >= min_r2)
+        if ta == tb:
+            keep &= ids[a][:, None] < ids[b]
+        i, j = np.nonzero(keep)
+        swap = ids[a[i]] > ids[b[j]]
+        lo, hi = np.where(swap, b[j], a[i]), np.where(swap, a[i], b[j])
         return pa.table({
             "id_a": pa.array(ids[lo].tolist(), type=pa.string()),
             "id_b": pa.array(ids[hi].tolist(), type=pa.string()),
             "pos_a": pa.array(pos[lo], type=pa.int64()),
             "pos_b": pa.array(pos[hi], type=pa.int64()),
-            "R2": pa.array(r2, type=pa.float64()),
+            "R2": pa.array(r2[i, j], type=pa.float64()),
         })
     return run
 
 
 def pairwise_ld(variants: DataFrame, kb: int = 1000, min_r2: float = 0.2,
-                max_variants: int | None = None, blocks_per_window: int = 2) -> DataFrame:
+                max_variants: int | None = None, tile_size: int = DEFAULT_TILE) -> DataFrame:
     """R2 of every unordered pair (id_a < id_b) of ``variants`` on one chromosome within
     ``kb`` kilobases, kept when R2 >= ``min_r2``; pairs with NULL r are dropped.
 
-    ``variants`` holds (variant_id, chrom, pos, dosages) with alt-coded dosages. Positions are
-    cut into blocks of kb*1000 / ``blocks_per_window`` bases; a pair within the window lies in
-    two blocks at most ``blocks_per_window`` apart, so each block pair is one grouped Arrow call
-    and no task ever holds more than two blocks. ``max_variants`` caps each variant's partners:
-    a pair stays when it is among the ``max_variants`` nearest (by distance, then id) of both
-    its variants. The ranking only runs when a position count shows that some variant could
-    have more partners than that.
+    ``variants`` holds (variant_id, chrom, pos, dosages) with alt-coded dosages. Each chromosome is cut
+    into tiles of ``tile_size`` variants, and every two tiles that come within the distance meet in one
+    grouped Arrow call, so a task's memory does not depend on how dense the variants are.
+    ``max_variants`` caps each variant's partners: a pair stays when it is among the ``max_variants``
+    nearest (by distance, then id) of both its variants. The ranking only runs when a position count
+    shows that some variant could have more partners than that.
     """
     span = kb * 1000
-    ship_package(variants.sparkSession)
-    width = max(span // blocks_per_window, 1)
-    m = -(-span // width)
-    base = variants.select("variant_id", "chrom", "pos", "dosages").withColumn(
-        "blk", F.floor(F.col("pos") / width).cast("bigint"))
-    as_a = base.withColumn("_d", F.explode(F.sequence(F.lit(0), F.lit(m)))).select(
-        "*", F.col("blk").alias("ba"), (F.col("blk") + F.col("_d")).alias("bb"))
-    as_b = base.withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(m)))).select(
-        "*", (F.col("blk") - F.col("_d")).alias("ba"), F.col("blk").alias("bb"))
-    tiles = as_a.unionByName(as_b).drop("_d")
-    pairs = tiles.groupBy("chrom", "ba", "bb").applyInArrow(_band_block(span, min_r2),
-                                                            PAIR_R2_SCHEMA)
-    if max_variants is not None and _most_partners(base, m) > max_variants:
+    plain = variants.select("variant_id", "chrom", "pos", "dosages")
+    tiled = checkpoint(position_tiles(with_packed_calls(plain), tile_size), "position-tiles")
+    reach = tiled.groupBy("chrom", "tile").agg(F.min("pos").alias("pos"), F.max("pos").alias("last"))
+    # A later tile is near if it starts within the distance of this one's end.
+    near = range_join(reach.select("chrom", "pos", F.col("tile").alias("tb")),
+                      reach.select("chrom", F.col("tile").alias("ta"), F.col("pos").alias("start"),
+                                   (F.col("last") + span).alias("end")), window_cols=["ta"]).where("ta <= tb")
+    pairs_of = near.select("chrom", "ta", "tb", F.explode(F.array_distinct(F.array("ta", "tb"))).alias("tile"))
+    copies = spread(tiled.join(maybe_broadcast(pairs_of), ["chrom", "tile"]), ["chrom", "ta", "tb"])
+    pairs = copies.groupBy("chrom", "ta", "tb").applyInArrow(_near_block(span, min_r2), PAIR_R2_SCHEMA)
+    blocks = plain.select("chrom", F.floor(F.col("pos") / span).alias("blk"))
+    if max_variants is not None and _most_partners(blocks, 1) > max_variants:
         ends = (pairs.select(F.col("id_a").alias("v"), F.col("id_b").alias("o"),
                              F.abs(F.col("pos_a") - F.col("pos_b")).alias("dist"))
                 .unionByName(pairs.select(F.col("id_b").alias("v"), F.col("id_a").alias("o"),
@@ -406,10 +347,10 @@ def pairwise_ld(variants: DataFrame, kb: int = 1000, min_r2: float = 0.2,
     return pairs.select("id_a", "id_b", "R2")
 
 
-def _most_partners(base: DataFrame, reach: int) -> int:
+def _most_partners(blocks: DataFrame, reach: int) -> int:
     """An upper bound on any variant's number of partners, from counts of the ``reach`` blocks
     on either side of its own."""
-    counts = base.groupBy("chrom", "blk").agg(F.count("*").alias("c"))
+    counts = blocks.groupBy("chrom", "blk").agg(F.count("*").alias("c"))
     near = counts.withColumn("_d", F.explode(F.sequence(F.lit(-reach), F.lit(reach)))).select(
         "chrom", (F.col("blk") + F.col("_d")).alias("blk"), "c")
     bound = near.groupBy("chrom", "blk").agg(F.sum("c").alias("n")).agg(F.max("n")).first()[0]
@@ -418,21 +359,13 @@ def _most_partners(base: DataFrame, reach: int) -> int:
 
 def pair_ld(pairs: DataFrame, panel: DataFrame) -> DataFrame:
     """R2 (and signed r) for a named list of pairs (id_a, id_b) of panel variants, each pair
-    computed from the two dosage vectors in an Arrow batch; pairs with a variant missing from
+    computed from the calls of its two variants; pairs with a variant missing from
     the panel are dropped."""
-    ship_package(panel.sparkSession)
-    dos = panel.select("variant_id", "dosages")
+    calls = with_packed_calls(panel.select("variant_id", "dosages"))
     both = (pairs.select("id_a", "id_b").distinct()
-            .join(dos.select(F.col("variant_id").alias("id_a"), F.col("dosages").alias("da")),
-                  "id_a")
-            .join(dos.select(F.col("variant_id").alias("id_b"), F.col("dosages").alias("db")),
-                  "id_b"))
-    schema = T.StructType([T.StructField("id_b", T.StringType()),
-                           T.StructField("id_a", T.StringType()),
-                           T.StructField("r", T.DoubleType())])
-    r = both.select("id_b", "id_a", "da", "db").mapInArrow(
-        lambda it: pair_r_batches(it, "da", "db", "r"), schema)
-    return r.select("id_a", "id_b", "r", (F.col("r") * F.col("r")).alias("R2"))
+            .join(calls.withColumnRenamed("variant_id", "id_a"), "id_a")
+            .join(calls.select(F.col("variant_id").alias("id_b"), F.col("calls").alias("other_calls")), "id_b"))
+    return with_pair_r(both).select("id_a", "id_b", "r", (F.col("r") * F.col("r")).alias("R2"))
 
 
 def filter_lead_pairs(pairs: DataFrame, loci: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from locusforge.operators.kernels import susie as K
 from locusforge.operators.kernels import susie_inf as inf
 from locusforge.operators.kernels.optimize import minimize_bounded, minimize_box2
-from locusforge.operators.ld import pearson_block, pearson_rows
+from locusforge.operators.genotypes import pack_calls, pearson_block, pearson_rows
 
 
 def _locus(p=40, people=300, seed=7, causal=(12,), effect=0.25):
@@ -44,7 +44,8 @@ def test_pearson_block_matches_numpy_with_missing_calls():
     X[0, :5] = np.nan
     X[3, 10:20] = np.nan
     X[5] = 1.0  # zero variance
-    r = pearson_block(X, X)
+    packed = pack_calls(np.where(np.isnan(X), 3, X).astype(np.uint8))
+    r = pearson_block(packed, packed)
     for i in range(6):
         for j in range(6):
             m = ~(np.isnan(X[i]) | np.isnan(X[j]))
@@ -54,7 +55,7 @@ def test_pearson_block_matches_numpy_with_missing_calls():
             else:
                 assert abs(r[i, j] - np.corrcoef(a, b)[0, 1]) < 1e-12
     assert np.array_equal(np.nan_to_num(r), np.nan_to_num(r.T))
-    rr = pearson_rows(X[:3], X[3:])
+    rr = pearson_rows(packed[:3], packed[3:])
     assert abs(rr[0] - r[0, 3]) < 1e-12
 
 
