@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from locusforge.operators.kernels import conditional
 from locusforge.operators.kernels import susie as K
 from locusforge.operators.kernels import susie_inf as inf
 from locusforge.operators.qc import lower_median_by
@@ -73,6 +74,16 @@ SHRINK_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+SIGNALS_SCHEMA = T.StructType([
+    T.StructField("locus_id", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("variant_id", T.StringType()),
+    T.StructField("z", T.DoubleType()),
+    T.StructField("cond_z", T.DoubleType()),
+    T.StructField("joint_z", T.DoubleType()),
+    T.StructField("status", T.StringType()),
+])
+
 
 # ---------------------------------------------------------------------------------------------
 # Assembling one locus inside a task
@@ -247,6 +258,22 @@ def _shrink_body(tau):
     return body
 
 
+def _signals_body(p_limit, most_explained):
+    def body(locus, ids, idx, z, R, n):
+        found = conditional.select_signals(R, z, p_limit, most_explained)
+        at = [k for k, _ in found]
+        return pa.table({
+            "locus_id": pa.array([locus] * len(at), type=pa.string()),
+            "rank": pa.array(np.arange(1, len(at) + 1), type=pa.int32()),
+            "variant_id": pa.array([ids[k] for k in at], type=pa.string()),
+            "z": pa.array(z[at], type=pa.float64()),
+            "cond_z": pa.array([c for _, c in found], type=pa.float64()),
+            "joint_z": pa.array(conditional.joint_z(R, z, at) if at else [], type=pa.float64()),
+            "status": pa.array(["fitted"] * len(at), type=pa.string()),
+        })
+    return body
+
+
 # ---------------------------------------------------------------------------------------------
 # Spark operators
 
@@ -308,6 +335,14 @@ def ld_shrinkage_test(ld_rows: DataFrame, variants: DataFrame, tau: float = 0.04
     return _per_locus(ld_rows, variants, SHRINK_SCHEMA, _shrink_body(tau), complete=True, needs_n=False)
 
 
+def independent_signals(ld_rows: DataFrame, variants: DataFrame, p_limit: float = 5e-8,
+                        most_explained: float = 0.9) -> DataFrame:
+    """Signals of every locus by stepwise conditioning: the strongest variant, then the strongest given
+    those already chosen, while its p-value is at most ``p_limit``. Variants whose variance the chosen
+    ones explain beyond ``most_explained`` are passed over. No sample size is needed."""
+    return _per_locus(ld_rows, variants, SIGNALS_SCHEMA, _signals_body(p_limit, most_explained), needs_n=False)
+
+
 def fit_status(loci: DataFrame, fits: DataFrame) -> DataFrame:
     """One status per locus: fitted, failed or skipped with a reason."""
     st = fits.groupBy("locus_id").agg(F.first("status").alias("status"))

@@ -56,9 +56,9 @@ def thin_by_distance(rows: DataFrame, distance: int = DISTANCE) -> DataFrame:
                         F.col("strength.p").alias("p"), (-F.col("strength.weakness")).alias("abs_z"))
 
 
-def lead_list(leads: DataFrame) -> DataFrame:
-    """Leads in the layout of a lead-variant list, keyed chrom:pos:ref:alt with alt the effect allele."""
+def lead_list(leads: DataFrame, method: str = "distance") -> DataFrame:
+    """Leads in the layout of a lead-variant list, found by ``method``, keyed chrom:pos:ref:alt with alt the effect allele."""
     return leads.select(
         "study_id", F.concat_ws(":", "chrom", "pos", "ref", "alt").alias("variant_id"), "chrom", "pos", "ref",
-        "alt", "beta", "se", F.col("p").alias("pval"), F.lit("distance").alias("clump_method"),
+        "alt", "beta", "se", F.col("p").alias("pval"), F.lit(method).alias("clump_method"),
         F.lit("gwas").alias("type"))
