@@ -1,21 +1,22 @@
 """URL filter: fixed rules first, then a path-template tree learnt from the URLs they decide.
 
-Every host has a tree of path templates. Segments that vary (numbers, and names with too many
-siblings) become wildcards, and sibling branches whose labelled shares do not differ measurably
-are merged. A template is blocked when the share of blocked URLs below it, smoothed toward that of
-the levels above, passes a limit. All steps are joins and aggregations of Spark.
+Every host has a tree of path templates as deep as its paths. Segments that vary (those with digits, and
+names that few URLs of the host have in that place) become wildcards, so a name's own support decides,
+however many siblings it has. Sibling branches whose labelled shares do not differ measurably count as
+one. A template is blocked when the share of blocked URLs below it, smoothed toward that of the levels
+above, passes a limit. All steps are joins and aggregations of Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locusforge import session
 
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
          ("com/fr/", "allow"), ("com/de/", "block"))
-MAX_SIBLINGS = 50     # a segment with more sibling names than this is a wildcard
+MIN_SUPPORT = 5       # a name that fewer URLs of its host have in its place is a wildcard
 MERGE_Z = 2.0         # branches closer than this many standard errors are one branch
 PRIOR_WEIGHT = 10.0   # labelled URLs that the level above counts for
 BLOCK_SHARE = 0.5
@@ -45,9 +46,57 @@ def fitting_rule(rules: tuple[tuple[str, str], ...]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def share(above: Column) -> Column:
-    """Blocked share of a level, smoothed toward the share ``above`` it."""
-    return (F.coalesce("blocked", F.lit(0)) + PRIOR_WEIGHT * above) / (F.coalesce("labelled", F.lit(0)) + PRIOR_WEIGHT)
+def path_templates(paths: DataFrame) -> DataFrame:
+    """``paths`` (host, shape, labelled, blocked, n) with ``names``: the segments of shape, those without
+    support as "*"."""
+    steps = paths.select("host", "shape", "n", F.posexplode(F.split("shape", "/")).alias("level", "name"))
+    known = steps.groupBy("host", "level", "name").agg(F.sum("n").alias("support")).where(
+        F.col("support") >= MIN_SUPPORT).select("host", "level", "name", F.col("name").alias("kept"))
+    names = (steps.join(known, ["host", "level", "name"], "left").groupBy("host", "shape")
+             .agg(F.array_sort(F.collect_list(F.struct("level", F.coalesce("kept", F.lit("*")).alias("name")))).alias("steps")))
+    return paths.join(names.select("host", "shape", F.col("steps.name").alias("names")), ["host", "shape"])
+
+
+def merge_siblings(nodes: DataFrame) -> DataFrame:
+    """Nodes (host, above, node, labelled, blocked) with the counts of all siblings that they don't differ
+    from measurably.
+
+    Siblings are lined up by their share, and a new branch starts where two neighbours are more than
+    ``MERGE_Z`` standard errors apart. Siblings with equal counts stand in line once, so a line stays
+    short however many there are. Nodes without labels have nothing to compare and stay as they are.
+    """
+    counts = ["host", "above", "labelled", "blocked"]
+    kinds = nodes.where("labelled > 0").groupBy(*counts).agg(F.count("*").alias("times"))
+    line = Window.partitionBy("host", "above").orderBy(F.col("blocked") / F.col("labelled"), "labelled")
+    before = kinds.withColumns({"n0": F.lag("labelled").over(line), "b0": F.lag("blocked").over(line)})
+    pooled = (F.col("blocked") + F.col("b0")) / (F.col("labelled") + F.col("n0"))
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / F.col("n0")))
+    apart = F.col("blocked") / F.col("labelled") - F.col("b0") / F.col("n0") > MERGE_Z * error
+    branches = before.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("branch", F.sum("apart").over(line))
+    whole = Window.partitionBy("host", "above", "branch")
+    merged = branches.select(*counts, F.sum(F.col("labelled") * F.col("times")).over(whole).alias("all_labelled"),
+                             F.sum(F.col("blocked") * F.col("times")).over(whole).alias("all_blocked"))
+    return nodes.join(merged, counts, "left").select(
+        "host", "node", F.coalesce("all_labelled", "labelled").alias("labelled"), F.coalesce("all_blocked", "blocked").alias("blocked"))
+
+
+def block_shares(paths: DataFrame) -> DataFrame:
+    """(host, shape, template, block_share) of every distinct path shape."""
+    overall = paths.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0)).alias("s")).first().s
+    shapes = session.checkpoint(path_templates(paths).withColumn("template", F.array_join("names", "/")), "templates")
+    templates = shapes.groupBy("host", "template", "names").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    # Every template counts for each node above it. The first name is empty, for the host itself.
+    levels = templates.withColumn("level", F.explode(F.sequence(F.lit(1), F.size("names"))))
+    upto = lambda n: F.array_join(F.slice("names", 1, n), "/")
+    levels = levels.select("host", "template", "level", "labelled", "blocked", upto(F.col("level")).alias("node"),
+                           F.when(F.col("level") > 1, upto(F.col("level") - 1)).otherwise("the host").alias("above"))
+    nodes = levels.groupBy("host", "above", "node").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    counted = levels.select("host", "template", "level", "node").join(merge_siblings(nodes), ["host", "node"])
+    down = counted.groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("level", "labelled", "blocked"))).alias("down"))
+    smoothed = F.aggregate("down", F.lit(float(overall)), lambda above, at: (
+        at["blocked"] + PRIOR_WEIGHT * above) / (at["labelled"] + PRIOR_WEIGHT))
+    return shapes.select("host", "shape", "template").join(
+        down.select("host", "template", smoothed.alias("block_share")), ["host", "template"])
 
 
 def judge(urls: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -58,39 +107,11 @@ def judge(urls: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFr
     URL decided by a rule there is nothing to learn from, and the others are allowed.
     """
     rule, says = fitting_rule(rules)
-    pages = with_host_and_path(urls.select("page_id", "url")).withColumns({"rule": rule, "ruled": says})
-    # The first two path segments; numbers and file names with numbers are wildcards at once.
-    segment = lambda i: F.regexp_replace(F.regexp_extract("path", r"^(?:/[^/]*){%d}/([^/]*)" % i, 1), r"^.*[0-9].*$", "*")
-    pages = pages.withColumns({"first": segment(0), "second": segment(1)})
-
-    counts = session.checkpoint(pages.groupBy("host", "first", "second").agg(
-        F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked")), "paths")
-    sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-
-    # Names with too many siblings are wildcards; the sibling count needs one row per name only.
-    firsts = counts.groupBy("host", "first").agg(F.count("*").alias("seconds"))
-    siblings = firsts.groupBy("host").agg(F.count("*").alias("firsts"))
-    tree = (counts.join(firsts, ["host", "first"]).join(siblings, "host")
-            .withColumns({"branch": F.when(F.col("firsts") > MAX_SIBLINGS, "*").otherwise(F.col("first")),
-                          "leaf": F.when(F.col("seconds") > MAX_SIBLINGS, "*").otherwise(F.col("second"))}))
-
-    overall = counts.agg(*sums).select(F.coalesce(F.try_divide("blocked", "labelled"), F.lit(0.0)).alias("s")).first().s
-    hosts = counts.groupBy("host").agg(*sums).select(
-        "host", F.col("labelled").alias("host_labelled"), share(F.lit(overall)).alias("host_share"))
-    # A branch that no labels set apart from its host is merged with its like siblings.
-    branches = tree.groupBy("host", "branch").agg(*sums).join(hosts, "host")
-    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / F.greatest("labelled", F.lit(1)))
-    own_share = F.coalesce(F.try_divide("blocked", "labelled"), F.col("host_share"))
-    branches = branches.withColumn("group", F.when(
-        (F.col("labelled") > 0) & (F.abs(own_share - F.col("host_share")) > MERGE_Z * error), F.col("branch")).otherwise("*"))
-    merged = branches.groupBy("host", "group").agg(*sums, F.first("host_share").alias("host_share")).select(
-        "host", "group", share(F.col("host_share")).alias("branch_share"))
-    branches = branches.select("host", "branch", "group").join(merged, ["host", "group"])
-    leaves = (tree.groupBy("host", "branch", "leaf").agg(*sums).join(branches, ["host", "branch"])
-              .select("host", "branch", "leaf", "group", share(F.col("branch_share")).alias("block_share")))
-    templates = tree.select("host", "first", "second", "branch", "leaf").join(leaves, ["host", "branch", "leaf"]).select(
-        "host", "first", "second", F.concat_ws("/", "host", "group", "leaf").alias("template"), "block_share")
-
+    pages = with_host_and_path(urls.select("page_id", "url")).withColumns({
+        "rule": rule, "ruled": says, "shape": F.regexp_replace("path", "[^/]*[0-9][^/]*", "*")})
+    paths = session.checkpoint(pages.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked")), "paths")
     learnt = F.when(F.col("block_share") > BLOCK_SHARE, "block").otherwise("allow")
-    return pages.join(templates, ["host", "first", "second"], "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"), "template", "block_share")
+    return pages.join(block_shares(paths), ["host", "shape"], "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"),
+        F.concat("host", "template").alias("template"), "block_share")
