@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from locusforge.operators import finemap as fm
+from locusforge.operators.genotypes import pack_calls
+from locusforge.operators.ld import locus_ld
 
 
 def _effects(spark):
@@ -108,6 +112,20 @@ def test_scenarios_are_fitted_apart_and_a_copy_shares_the_ld_of_its_original(spa
     assert abs(pips["copy", "a"] - 0.5) < 0.05 and abs(pips["copy", "a"] - pips["copy", "a_dup"]) < 1e-6
 
 
+def test_fits_from_genotypes_or_stored_pairs_equal_those_from_the_matrix(spark):
+    calls = np.random.default_rng(3).integers(0, 4, (5, 40)).astype(np.uint8)
+    matrix = locus_ld(pack_calls(calls), tile_size=2)
+    rows, variants = _locus(spark, [6.0, 1.0, 2.0, 0.5, -3.0], matrix.tolist())
+    genotypes = spark.createDataFrame([("L", i, bytearray(c)) for i, c in enumerate(pack_calls(calls))],
+                                      "locus_id string, idx int, calls binary")
+    pairs = spark.createDataFrame([("L", j, i, float(matrix[i, j])) for i in range(5) for j in range(i + 1, 5)],
+                                  "locus_id string, idx int, other_idx int, r double")
+    want = sorted((r.effect, r.idx, r.pip) for r in fm.susie_inf_fits(rows, variants, L=2).collect())
+    assert len(want) == 10
+    for ld in (genotypes, pairs):
+        assert sorted((r.effect, r.idx, r.pip) for r in fm.susie_inf_fits(ld, variants, L=2).collect()) == want
+
+
 def test_annotation_keeps_every_variant(spark):
     lv = spark.createDataFrame([("L1", v) for v in "abcd"] + [("L2", "x")], "locus_id string, variant_id string")
     sets = spark.createDataFrame([("L1", "c", 1), ("L1", "c", 2)], "locus_id string, variant_id string, cs int")

@@ -8,7 +8,8 @@ import io
 
 import pytest
 
-from locusforge.plans import jobs, ld_store_jobs, sensitivity_jobs
+from locusforge.plans import finemap_jobs, jobs, ld_store_jobs, sensitivity_jobs
+from locusforge.plans.workflow import Workflow
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -46,8 +47,6 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_sumstats_are_cut_to_the_loci_before_they_are_reduced_to_one_row_per_variant(spark, sf001):
-    from locusforge.plans.workflow import Workflow
-
     wf = Workflow(spark, sf001)
     optimised = wf.sumstats_near_loci._jdf.queryExecution().optimizedPlan().toString()
     # The deepest operators come last.
@@ -59,3 +58,12 @@ def test_sumstats_are_cut_to_the_loci_before_they_are_reduced_to_one_row_per_var
     got = {r.variant_id for r in near.where((near.study_id == lead.study_id) & (near.chrom == lead.chrom)
                                             & near.pos.between(lead.start, lead.end)).collect()}
     assert got == want and want
+
+
+def test_ld_is_never_shuffled(spark, sf001):
+    """LD grows with the square of a locus, so it is computed from what is shuffled."""
+    for job in (jobs.ld_rows, sensitivity_jobs.carma, finemap_jobs.ld_eigen, jobs.finite_report):
+        exchanged = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        below = [line for line in exchanged.splitlines() if "RepartitionByExpression" in line or "Aggregate" in line]
+        assert below and not [line for line in below if "seg" in line or "_parts" in line or " r#" in line]
+    assert "r" not in finemap_jobs.Finemap(Workflow(spark, sf001)).inputs[0].columns
