@@ -174,3 +174,14 @@ def test_a_run_without_its_manifest_changes_nothing(spark):
     assert {(r.locus_id, r.value) for r in store.results(rows(0).schema).collect()} == {("L1", 1), ("L2", 1)}
     store.write(rows(3).where("locus_id = 'L2'"), states("L2"))
     assert {(r.locus_id, r.value) for r in store.results(rows(0).schema).collect()} == {("L1", 1), ("L2", 3)}
+
+
+def test_fits_read_eigenpairs_in_place(spark, sf001):
+    from locusforge.operators import finemap as fm
+    from locusforge.plans.workflow import Workflow
+
+    wf = Workflow(spark, sf001)
+    stored = finemap_jobs.run_finemap_from_eigen(spark, sf001, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/e")["eigen"]
+    plan = fm.susie_inf_from_eigen(stored, wf.locus_variants, wf.loci)._jdf.queryExecution().executedPlan().toString()
+    # Only the side with z is shuffled.
+    assert "Bucketed: true" in plan and "hashpartitioning(locus_id" not in plan.split("FileScan parquet spark_catalog")[0].split("FlatMapCoGroups")[1]
