@@ -176,6 +176,24 @@ def test_a_run_without_its_manifest_changes_nothing(spark):
     assert {(r.locus_id, r.value) for r in store.results(rows(0).schema).collect()} == {("L1", 1), ("L2", 3)}
 
 
+def test_pairs_of_a_duplicated_lead_come_from_genotypes(spark):
+    import numpy as np
+
+    from locusforge.operators.genotypes import pack_calls
+    from locusforge.operators.ld import locus_ld
+    from locusforge.operators.sensitivity import duplicate_lead_pairs
+
+    planes = pack_calls(np.random.default_rng(5).integers(0, 3, (3, 40), dtype=np.uint8))
+    members = spark.createDataFrame([("L", k, f"v{k}", 3, bytearray(planes[k].tobytes())) for k in range(3)],
+                                    "locus_id string, idx int, variant_id string, _size long, calls binary")
+    lv = members.withColumn("z", F.lit(1.0))
+    loci = spark.createDataFrame([("L", "v1")], "locus_id string, lead_id string")
+    got = {(p.id_a, p.id_b): p.r for p in duplicate_lead_pairs(members, lv, loci, tile_size=2).collect()}
+    names, r = ["v0", "v1", "v2", "v1_dup"], locus_ld(planes)
+    row = [0, 1, 2, 1]
+    assert got == {(a, b): r[row[i], row[j]] for i, a in enumerate(names) for j, b in enumerate(names)}
+
+
 def test_fits_read_eigenpairs_in_place(spark, sf001):
     from locusforge.operators import finemap as fm
     from locusforge.plans.workflow import Workflow
