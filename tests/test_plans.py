@@ -8,7 +8,8 @@ import io
 
 import pytest
 
-from locusforge.plans import finemap_jobs, jobs, ld_store_jobs, sensitivity_jobs
+from locusforge.operators import finemap
+from locusforge.plans import finemap_jobs, jobs, ld_store_jobs, sensitivity_jobs, signal_jobs
 from locusforge.plans.workflow import Workflow
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -62,8 +63,28 @@ def test_sumstats_are_cut_to_the_loci_before_they_are_reduced_to_one_row_per_var
 
 def test_ld_is_never_shuffled(spark, sf001):
     """LD grows with the square of a locus, so it is computed from what is shuffled."""
-    for job in (jobs.ld_rows, sensitivity_jobs.carma, finemap_jobs.ld_eigen, jobs.finite_report):
+    for job in (jobs.ld_rows, sensitivity_jobs.carma, finemap_jobs.ld_eigen, jobs.finite_report, jobs.study_qc_summary):
         exchanged = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         below = [line for line in exchanged.splitlines() if "RepartitionByExpression" in line or "Aggregate" in line]
         assert below and not [line for line in below if "seg" in line or "_parts" in line or " r#" in line]
     assert "r" not in finemap_jobs.Finemap(Workflow(spark, sf001)).inputs[0].columns
+
+
+FITTED = [
+    sensitivity_jobs.carma,
+]
+
+
+class Reached(Exception):
+    """Ends a job at its fit."""
+
+
+@pytest.mark.parametrize("job", FITTED, ids=[j.__name__ for j in FITTED])
+def test_fits_get_genotypes_and_no_ld(spark, sf001, monkeypatch, job):
+    def fit(ld, *rest, **options):
+        raise Reached(ld.columns)
+
+    monkeypatch.setattr(finemap, "_per_locus", fit)
+    with pytest.raises(Reached) as reached:
+        job(spark, sf001)
+    assert "calls" in reached.value.args[0] and "r" not in reached.value.args[0]
