@@ -73,6 +73,7 @@ def test_ld_is_never_shuffled(spark, sf001):
 FITTED = [
     sensitivity_jobs.carma,
     finemap_jobs.combine_effects,
+    finemap_jobs.credible_set_report,
 ]
 
 
