@@ -74,6 +74,7 @@ FITTED = [
     sensitivity_jobs.carma,
     finemap_jobs.combine_effects,
     finemap_jobs.credible_set_report,
+    finemap_jobs.credible_sets,
 ]
 
 
