@@ -75,6 +75,7 @@ FITTED = [
     finemap_jobs.combine_effects,
     finemap_jobs.credible_set_report,
     finemap_jobs.credible_sets,
+    finemap_jobs.dedup_sets,
 ]
 
 
