@@ -76,6 +76,7 @@ FITTED = [
     finemap_jobs.credible_set_report,
     finemap_jobs.credible_sets,
     finemap_jobs.dedup_sets,
+    finemap_jobs.finemap_from_panel,
 ]
 
 
