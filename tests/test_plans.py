@@ -77,6 +77,7 @@ FITTED = [
     finemap_jobs.credible_sets,
     finemap_jobs.dedup_sets,
     finemap_jobs.finemap_from_panel,
+    sensitivity_jobs.finemap_loci_carma,
 ]
 
 
