@@ -78,6 +78,7 @@ FITTED = [
     finemap_jobs.dedup_sets,
     finemap_jobs.finemap_from_panel,
     sensitivity_jobs.finemap_loci_carma,
+    finemap_jobs.ld_shrinkage_test,
 ]
 
 
