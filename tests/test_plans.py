@@ -79,6 +79,7 @@ FITTED = [
     finemap_jobs.finemap_from_panel,
     sensitivity_jobs.finemap_loci_carma,
     finemap_jobs.ld_shrinkage_test,
+    finemap_jobs.susie_inf,
 ]
 
 
