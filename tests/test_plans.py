@@ -80,6 +80,7 @@ FITTED = [
     sensitivity_jobs.finemap_loci_carma,
     finemap_jobs.ld_shrinkage_test,
     finemap_jobs.susie_inf,
+    finemap_jobs.susie_inf_mle,
 ]
 
 
