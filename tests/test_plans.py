@@ -81,6 +81,7 @@ FITTED = [
     finemap_jobs.ld_shrinkage_test,
     finemap_jobs.susie_inf,
     finemap_jobs.susie_inf_mle,
+    finemap_jobs.susie_rss,
 ]
 
 
