@@ -82,6 +82,7 @@ FITTED = [
     finemap_jobs.susie_inf,
     finemap_jobs.susie_inf_mle,
     finemap_jobs.susie_rss,
+    finemap_jobs.wide_results,
 ]
 
 
