@@ -83,6 +83,7 @@ FITTED = [
     finemap_jobs.susie_inf_mle,
     finemap_jobs.susie_rss,
     finemap_jobs.wide_results,
+    signal_jobs.score_people,
 ]
 
 
