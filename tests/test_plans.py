@@ -84,6 +84,7 @@ FITTED = [
     finemap_jobs.susie_rss,
     finemap_jobs.wide_results,
     signal_jobs.score_people,
+    signal_jobs.select_independent_signals,
 ]
 
 
