@@ -85,6 +85,7 @@ FITTED = [
     finemap_jobs.wide_results,
     signal_jobs.score_people,
     signal_jobs.select_independent_signals,
+    finemap_jobs.set_purity,
 ]
 
 
