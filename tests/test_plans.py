@@ -86,6 +86,7 @@ FITTED = [
     signal_jobs.score_people,
     signal_jobs.select_independent_signals,
     finemap_jobs.set_purity,
+    finemap_jobs.annotate_with_sets,
 ]
 
 
