@@ -87,6 +87,7 @@ FITTED = [
     signal_jobs.select_independent_signals,
     finemap_jobs.set_purity,
     finemap_jobs.annotate_with_sets,
+    sensitivity_jobs.carma_results,
 ]
 
 
