@@ -88,6 +88,7 @@ FITTED = [
     finemap_jobs.set_purity,
     finemap_jobs.annotate_with_sets,
     sensitivity_jobs.carma_results,
+    sensitivity_jobs.compare_methods,
 ]
 
 
