@@ -89,6 +89,7 @@ FITTED = [
     finemap_jobs.annotate_with_sets,
     sensitivity_jobs.carma_results,
     sensitivity_jobs.compare_methods,
+    finemap_jobs.finemap_loci_susie_rss,
 ]
 
 
