@@ -90,6 +90,7 @@ FITTED = [
     sensitivity_jobs.carma_results,
     sensitivity_jobs.compare_methods,
     finemap_jobs.finemap_loci_susie_rss,
+    finemap_jobs.finemap_study_summary,
 ]
 
 
