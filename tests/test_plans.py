@@ -107,3 +107,13 @@ def test_fits_get_genotypes_and_no_ld(spark, sf001, monkeypatch, job):
     with pytest.raises(Reached) as reached:
         job(spark, sf001)
     assert "calls" in reached.value.args[0] and "r" not in reached.value.args[0]
+
+
+def test_fits_from_the_store_get_its_pairs_by_place(spark, sf001, monkeypatch):
+    def fit(ld, *rest, **options):
+        raise Reached(ld.dtypes)
+
+    monkeypatch.setattr(finemap, "_per_locus", fit)
+    with pytest.raises(Reached) as reached:
+        ld_store_jobs.finemap_from_ld_store(spark, sf001)
+    assert dict(reached.value.args[0]) == {"locus_id": "string", "idx": "int", "other_idx": "int", "r": "double"}
